@@ -288,3 +288,22 @@ def run_parallel(tasks: Sequence[Callable[[], object]], parallelism: int = 4) ->
         return [t() for t in tasks]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         return list(pool.map(lambda t: t(), tasks))
+
+
+def truncated_scores(model: GBTClassificationModel, df: DataFrame, features: Sequence[str], rounds: int,
+                     out: str = "score", keep: Sequence[str] = (S.ID,)) -> DataFrame:
+    """Probability of class 1 from the model truncated to its first `rounds` trees.
+
+    Each row's reached leaves in trees 1..rounds are summed with a grouped
+    aggregate; the probability is sigmoid(2 · margin).
+    """
+    keep = list(keep)
+    leaves = F.broadcast(leaf_values(model, df.sparkSession).where(F.col("tree") < int(rounds)))
+    frame = VectorAssembler(inputCols=list(features), outputCol="features").transform(
+        df.select(*keep, *[F.col(c).cast("double").alias(c) for c in features]))
+    leafy = model.copy().setLeafCol("_leaves").setPredictionCol("_pred").setProbabilityCol(
+        "_prob").setRawPredictionCol("_raw").transform(frame)
+    exploded = leafy.select(*keep, F.posexplode(vector_to_array("_leaves")).alias("tree", "_leaf")).where(
+        F.col("tree") < int(rounds)).select(*keep, "tree", F.col("_leaf").cast("int").alias("leaf"))
+    margin = exploded.join(leaves, ["tree", "leaf"], "inner").groupBy(*keep).agg(F.sum("value").alias("_m"))
+    return margin.select(*keep, (F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * F.col("_m")))).alias(out))

@@ -76,30 +76,57 @@ DESTINATION_STATS = ["destination_account_te", "destination_account_freq", "dest
 TE_COLUMNS = ["origin_account_te", "destination_account_te", "operation_te"]
 
 
+class AccountStatistics:
+    """Statistics per sender, receiver and operation learned once from a source table.
+
+    `attach` joins them to any target; unseen or NULL keys get the source
+    fraud rate for target encodings and 0 for frequencies and profile values.
+    """
+
+    def __init__(self, source: DataFrame, k: float = SMOOTHING,
+                 keys: Sequence[str] = (S.ORIGIN, S.DESTINATION, S.OPERATION), label: str = S.LABEL):
+        self.keys = tuple(keys)
+        self.rate = source.agg(F.avg(F.col(label).cast("double")).alias("_g_all"))
+        self.tables = {}
+        if S.ORIGIN in keys:
+            self.tables[S.ORIGIN] = origin_statistics(source, k, label)
+        if S.DESTINATION in keys:
+            self.tables[S.DESTINATION] = destination_statistics(source, k, label)
+        if S.OPERATION in keys:
+            self.tables[S.OPERATION] = operation_statistics(source, k, label)
+
+    def materialised(self, persist) -> "AccountStatistics":
+        """Replace each statistics table by `persist(table)` (a checkpoint or a written table)."""
+        self.rate = persist(self.rate)
+        self.tables = {k: persist(v) for k, v in self.tables.items()}
+        return self
+
+    def attach(self, target: DataFrame) -> DataFrame:
+        out = target.crossJoin(F.broadcast(self.rate))
+        fill: dict[str, F.Column] = {}
+        for key, table in self.tables.items():
+            out = out.join(table, key, "left")
+            if key == S.ORIGIN:
+                fill.update({c: F.lit(0.0) for c in ORIGIN_STATS})
+            elif key == S.DESTINATION:
+                fill.update({c: F.lit(0.0) for c in DESTINATION_STATS})
+        fill.update({c: F.col("_g_all") for c in TE_COLUMNS if c in out.columns})
+        out = out.withColumns({c: F.coalesce(F.col(c), v.cast(out.schema[c].dataType)) for c, v in fill.items()
+                               if c in out.columns})
+        return out.drop("_g_all")
+
+
 def attach_account_statistics(target: DataFrame, source: DataFrame, k: float = SMOOTHING,
                               keys: Sequence[str] = (S.ORIGIN, S.DESTINATION, S.OPERATION),
                               label: str = S.LABEL) -> DataFrame:
-    """Attach the statistics of `source` per sender, receiver and operation.
+    """Attach the statistics of `source` per sender, receiver and operation (see AccountStatistics)."""
+    return AccountStatistics(source, k, keys, label).attach(target)
 
-    Unseen or NULL keys get the source fraud rate for target encodings and 0
-    for frequencies and profile values (a one-row group's deviation is 0).
-    """
-    g = source.agg(F.avg(F.col(label).cast("double")).alias("_g_all"))
-    out = target.crossJoin(F.broadcast(g))
-    fill: dict[str, F.Column] = {}
-    if S.ORIGIN in keys:
-        out = out.join(origin_statistics(source, k, label), S.ORIGIN, "left")
-        fill.update({c: F.lit(0.0) for c in ORIGIN_STATS})
-    if S.DESTINATION in keys:
-        out = out.join(destination_statistics(source, k, label), S.DESTINATION, "left")
-        fill.update({c: F.lit(0.0) for c in DESTINATION_STATS})
-    if S.OPERATION in keys:
-        out = out.join(operation_statistics(source, k, label), S.OPERATION, "left")
-    te = {c: F.col("_g_all") for c in TE_COLUMNS}
-    fill.update({c: te[c] for c in TE_COLUMNS if c in out.columns})
-    out = out.withColumns({c: F.coalesce(F.col(c), v.cast(out.schema[c].dataType)) for c, v in fill.items()
-                           if c in out.columns})
-    return out.drop("_g_all")
+
+def ledger_row_features(target: DataFrame) -> DataFrame:
+    """The row features of the ledger recipes (no statistics)."""
+    return L.with_features(target, L.operation_amount_features(), L.balance_change_features(),
+                           L.ledger_error_ratios(), L.no_move_flags_loose(), L.drain_and_empty_signals())
 
 
 def temporal_frames(train: DataFrame, test: DataFrame, cutoff: int = VALIDATION_START
@@ -126,14 +153,21 @@ SELECTED_FEATURES = ["op03_in_range", "origin_account_te", "destination_account_
                      "dest_amount_std", "orig_chg"]
 
 
-def ledger_rows(target: DataFrame, source: DataFrame, k: float = SMOOTHING) -> DataFrame:
+def ledger_rows(target: DataFrame, source: DataFrame, k: float = SMOOTHING,
+                stats: AccountStatistics | None = None) -> DataFrame:
     """Row features and account statistics of the ledger recipes, before zero-filling."""
-    rows = L.with_features(target, L.operation_amount_features(), L.balance_change_features(),
-                           L.ledger_error_ratios(), L.no_move_flags_loose(), L.drain_and_empty_signals())
-    rows = attach_account_statistics(rows, source, k)
+    rows = ledger_row_features(target)
+    rows = (stats or AccountStatistics(source, k)).attach(rows)
     return rows.withColumn("amt_vs_max", L.amount_vs_max())
 
 
+def ledger_scoring_rows(target: DataFrame, stats: AccountStatistics, features: Sequence[str] = None) -> DataFrame:
+    """Ledger features of new rows from statistics learned earlier, NULLs filled with 0."""
+    features = list(features or LEDGER_FEATURES)
+    built = ledger_rows(target, None, stats=stats)
+    return _fill_features(built, features)
+
+
 def _fill_features(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast(df.schema[c].dataType)) for c in features})
 
