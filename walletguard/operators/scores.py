@@ -54,7 +54,8 @@ def precision_recall_curve(labelled: DataFrame, by: Sequence[str] = MODEL, score
     tot = running_totals(labelled, by, score, {"_p": F.col(label).cast("long"), "_c": F.lit(1).cast("long")},
                          descending=True)
     positives = labelled.groupBy(*by).agg(F.sum(F.col(label).cast("long")).alias("_npos"))
-    curve = tot.join(positives, by, "inner").select(
+    joined = tot.join(positives, by, "inner") if by else tot.crossJoin(F.broadcast(positives))
+    curve = joined.select(
         *by,
         (F.col("distinct_before") + 1).cast("int").alias("point"),
         F.col(score).alias("threshold"),
