@@ -97,10 +97,22 @@ def training_frame(df: DataFrame, features: Sequence[str], label: str = S.LABEL,
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(base)
 
 
+# Training rows per partition: boosting runs several small jobs per round, so
+# partitions are sized by row count rather than by the scan's file splits.
+ROWS_PER_PARTITION = 500_000
+
+
+def sized_for_training(frame: DataFrame) -> DataFrame:
+    """Coalesce to about ROWS_PER_PARTITION rows per partition (never more partitions than now)."""
+    rows = frame.count()
+    wanted = max(1, -(-rows // ROWS_PER_PARTITION))
+    return frame.coalesce(wanted) if wanted < frame.rdd.getNumPartitions() else frame
+
+
 def fit_booster(train: DataFrame, features: Sequence[str], family: Preset, seed: int, rounds: int | None = None,
                 pos_weight: float | None = None, label: str = S.LABEL) -> GBTClassificationModel:
     """Fit one class-weighted booster on `train` for `rounds` (default: the preset's maximum)."""
-    frame = training_frame(train, features, label, pos_weight if family.weighted else None)
+    frame = sized_for_training(training_frame(train, features, label, pos_weight if family.weighted else None))
     return family.classifier(rounds or family.max_rounds, seed).fit(frame)
 
 
