@@ -19,11 +19,12 @@ def test_quantiles_interpolate(spark):
     assert out == pytest.approx({0.25: 1.75, 0.5: 3.0, 0.95: 9.1})
 
 
-def test_running_totals_match_brute_force_with_many_buckets(spark):
+@pytest.mark.parametrize("buckets", [None, 7, 300])
+def test_running_totals_match_brute_force_with_many_buckets(spark, buckets):
     rng = random.Random(7)
-    rows = [(rng.choice("xy"), float(rng.randint(0, 50)), rng.randint(0, 1)) for _ in range(600)]
+    rows = [(rng.choice("xy"), float(rng.randint(0, 500)), rng.randint(0, 1)) for _ in range(1500)]
     df = spark.createDataFrame(rows, "g string, v double, y int").repartition(5)
-    tot = O.running_totals(df, ["g"], "v", {"y": df["y"]}, descending=True, buckets=7).collect()
+    tot = O.running_totals(df, ["g"], "v", {"y": df["y"]}, descending=True, buckets=buckets).collect()
     for r in tot:
         want = sum(y for g, v, y in rows if g == r["g"] and v > r["v"])
         assert r["y_before"] == want

@@ -21,29 +21,59 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 200
+DEFAULT_BUCKETS = None
+# Range boundaries are searched in blocks of this many.
+BLOCK = 64
+# Distinct values per range when the number of ranges is chosen from the data.
+VALUES_PER_BUCKET = 1_000_000
+MAX_BUCKETS = BLOCK * BLOCK
 
 
-def _bucketed(distinct: DataFrame, group_cols: Sequence[str], order_col: str, buckets: int) -> DataFrame:
+def choose_buckets(distinct: DataFrame, group_cols: Sequence[str]) -> int:
+    """Ranges per group so that the largest group has about VALUES_PER_BUCKET values per range.
+
+    One aggregate returns a single number, the size of the largest group.
+    """
+    sizes = distinct.groupBy(*group_cols).count() if group_cols else distinct.agg(F.count(F.lit(1)).alias("count"))
+    largest = sizes.agg(F.max("count")).first()[0] or 0
+    return int(min(MAX_BUCKETS, max(1, -(-largest // VALUES_PER_BUCKET))))
+
+
+def _bucketed(distinct: DataFrame, group_cols: Sequence[str], order_col: str, buckets: int | None) -> DataFrame:
     """Tag each distinct (group, value) row with `_bucket`, monotone in the value within its group."""
+    if buckets is None:
+        buckets = choose_buckets(distinct, group_cols)
     if buckets <= 1:
         return distinct.withColumn("_bucket", F.lit(0))
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = distinct.groupBy(*group_cols).agg(
-        F.percentile_approx(F.col(order_col).cast("double"), fractions, 10000).alias("_bounds")
+        F.percentile_approx(F.col(order_col).cast("double"), fractions, max(10000, 10 * buckets)).alias("_bounds")
     )
+    bounds = bounds.withColumn("_coarse", F.filter(F.col("_bounds"), lambda b, i: (i + 1) % BLOCK == 0))
     value = F.col(order_col).cast("double")
-    bucket = F.size(F.filter(F.col("_bounds"), lambda b: b < value))
+    bucket = _count_below(value)
     if group_cols:
         tagged = distinct.join(bounds, list(group_cols), "inner")
     else:
         tagged = distinct.crossJoin(F.broadcast(bounds))
-    return tagged.withColumn("_bucket", bucket).drop("_bounds")
+    return tagged.withColumn("_bucket", bucket).drop("_bounds", "_coarse")
+
+
+def _count_below(value: Column) -> Column:
+    """Number of elements of the sorted array `_bounds` strictly below `value`.
+
+    Two-level search: whole blocks of BLOCK boundaries whose last element is
+    below the value (`_coarse` holds those last elements), then the one block
+    that straddles it; at most about 2·BLOCK comparisons per row.
+    """
+    blocks = F.size(F.filter(F.col("_coarse"), lambda b: b < value))
+    inside = F.slice(F.col("_bounds"), blocks * BLOCK + 1, BLOCK)
+    return blocks * BLOCK + F.size(F.filter(inside, lambda b: b < value))
 
 
 def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
                    sums: dict[str, Column], descending: bool = False,
-                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Totals per distinct (group, value) and running totals before it.
 
     Returns one row per distinct non-null `order_col` value of each group with
@@ -92,7 +122,7 @@ def seeded_hash(seed: int, key: str) -> Column:
 
 
 def seeded_positions(df: DataFrame, group_cols: Sequence[str], key: str, seed: int,
-                     out: str = "position", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                     out: str = "position", buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Add `out`: the 0-based position of each row within its group in a seeded random order.
 
     The order is by a seeded hash of `key`, ties broken by `key`, so positions
@@ -108,7 +138,7 @@ def seeded_positions(df: DataFrame, group_cols: Sequence[str], key: str, seed: i
 
 
 def average_ranks(df: DataFrame, group_cols: Sequence[str], score: str, out: str = "rank_score",
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                  buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Normalised average rank of `score` within each group: (below + (equal + 1) / 2) / n.
 
     Rows with a NULL score are dropped.  Ties share their mean rank, so
@@ -125,7 +155,7 @@ def average_ranks(df: DataFrame, group_cols: Sequence[str], score: str, out: str
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, qs: Sequence[float],
-                    out: str = "quantile_value", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    out: str = "quantile_value", buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Linearly interpolated quantiles of the non-null `value` per group, computed exactly.
 
     The q quantile of n sorted values sits at position q·(n − 1), counted from
@@ -161,7 +191,7 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, qs: Se
 
 
 def wide_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, qs: dict[str, float],
-                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """`exact_quantiles` pivoted to one row per group with one column per name in `qs`, plus n."""
     group_cols = list(group_cols)
     long = exact_quantiles(df, group_cols, value, list(qs.values()), "_qv", buckets)
