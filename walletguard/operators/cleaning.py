@@ -51,3 +51,24 @@ def stage_clean_transfers(train: DataFrame, test: DataFrame, max_levels: int = 1
         S.ID, "split", S.PERIOD, "operation_code", S.AMOUNT, S.ORIGIN, S.OB, S.OA, S.DESTINATION, S.DB, S.DA,
         *[f"{b}_is_negative" for b in S.BALANCES], F.col(S.LABEL).cast("int").alias(S.LABEL),
     )
+
+
+NON_FEATURES = (S.ID, S.LABEL, S.ORIGIN, S.DESTINATION)
+
+
+def drop_non_features(df: DataFrame, cols: Sequence[str] = NON_FEATURES) -> DataFrame:
+    """Separate the model inputs from the id, the label and the raw account keys."""
+    return df.drop(*cols)
+
+
+def columns_by_type(df: DataFrame) -> tuple[list[str], list[str]]:
+    """(categorical, numeric) column names from the schema."""
+    categorical = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    numeric = [f.name for f in df.schema.fields if f.dataType.typeName() in
+               ("double", "float", "integer", "long", "short", "decimal")]
+    return categorical, numeric
+
+
+def filter_segment(df: DataFrame, predicate) -> DataFrame:
+    """Keep one class, operation or flagged subset."""
+    return df.where(predicate)

@@ -27,16 +27,26 @@ BLOCK = 64
 # Distinct values per range when the number of ranges is chosen from the data.
 VALUES_PER_BUCKET = 1_000_000
 MAX_BUCKETS = BLOCK * BLOCK
+# Typical ratio of in-memory to on-disk size of columnar files.
+COMPRESSION = 4
 
 
-def choose_buckets(distinct: DataFrame, group_cols: Sequence[str]) -> int:
-    """Ranges per group so that the largest group has about VALUES_PER_BUCKET values per range.
+def estimated_rows(df: DataFrame) -> int:
+    """Rows of `df` estimated from the optimizer's size statistics (no job runs).
 
-    One aggregate returns a single number, the size of the largest group.
+    Catalyst's size estimate bounds filters and aggregates by their input,
+    but a file scan reports compressed bytes, so the estimate is scaled by
+    COMPRESSION to err towards more rows.
     """
-    sizes = distinct.groupBy(*group_cols).count() if group_cols else distinct.agg(F.count(F.lit(1)).alias("count"))
-    largest = sizes.agg(F.max("count")).first()[0] or 0
-    return int(min(MAX_BUCKETS, max(1, -(-largest // VALUES_PER_BUCKET))))
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    widths = {"string": 20, "integer": 4, "boolean": 1, "short": 2, "byte": 1}
+    width = max(8, sum(widths.get(f.dataType.typeName(), 8) for f in df.schema.fields))
+    return COMPRESSION * size // width
+
+
+def choose_buckets(distinct: DataFrame, group_cols: Sequence[str]) -> int:
+    """Ranges per group so that even a group holding every row has about VALUES_PER_BUCKET values per range."""
+    return int(min(MAX_BUCKETS, max(1, -(-estimated_rows(distinct) // VALUES_PER_BUCKET))))
 
 
 def _bucketed(distinct: DataFrame, group_cols: Sequence[str], order_col: str, buckets: int | None) -> DataFrame:

@@ -508,3 +508,34 @@ def approx_amount_quantiles(df: DataFrame, qs: Sequence[float] = APPROX_QUANTILE
                       F.posexplode("_v").alias("_i", "amount")).select(
         S.OPERATION, label, F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("_i") + 1).alias("quantile"),
         "amount", "n")
+
+
+def distinct_values(df: DataFrame, col: str, limit: int | None = None) -> DataFrame:
+    """The levels of a column in ascending order (optionally the first `limit`, a preview)."""
+    out = df.select(col).distinct().orderBy(col)
+    return out.limit(limit) if limit else out
+
+
+def preview(df: DataFrame, n: int = 5, from_end: bool = False, key: str = S.ID) -> DataFrame:
+    """First or last `n` rows by id (a top-k over the key, not a sample)."""
+    order = F.col(key).desc() if from_end else F.col(key).asc()
+    return df.orderBy(order).limit(n)
+
+
+def same_id_set(left: DataFrame, right: DataFrame, key: str = S.ID) -> bool:
+    """Whether two tables hold the same set of ids (anti joins both ways)."""
+    a = left.select(key).distinct()
+    b = right.select(key).distinct()
+    return a.join(b, key, "left_anti").limit(1).count() == 0 and b.join(a, key, "left_anti").limit(1).count() == 0
+
+
+def segment_drilldown(df: DataFrame, op: str = S.FRAUD_OPERATION, bins: int = 50,
+                      label: str = S.LABEL) -> dict[str, DataFrame]:
+    """Within one operation: amount histogram and quantiles per class, and fraud rate per period."""
+    seg = df.where(F.col(S.OPERATION) == op)
+    typed = seg.withColumn(label, F.col(label).cast("int"))
+    return {
+        "amount_histogram": histogram(typed, S.AMOUNT, bins, [label], density=True),
+        "amount_quantiles": amount_quantiles_by_class(typed, label),
+        "rate_by_period": rate_by_period(seg, label),
+    }

@@ -506,3 +506,44 @@ def wide_feature_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The 75 label-free features of the wide recipe over stacked train and test rows, with labels."""
     train, test = train_test(spark, folder)
     return M.wide_feature_tables(train, test)
+
+
+_LEDGER_ROW_COLUMNS = ("id, fraud_flag, period, operation, amount, origin_account, destination_account, "
+                       "origin_balance_before AS ob, origin_balance_after AS oa, destination_balance_before AS db")
+LEDGER_FEATURE_MATRIX_SQL = f"""
+WITH src AS (SELECT 'early' AS v, * FROM train_transfers WHERE period < 90
+             UNION ALL SELECT 'all' AS v, * FROM train_transfers),
+g AS (SELECT v, AVG(fraud_flag * 1.0) AS g, COUNT(origin_account) AS n_o FROM src GROUP BY v),
+o AS (SELECT v, origin_account, COUNT(*) AS n, SUM(fraud_flag) AS s, COUNT(DISTINCT destination_account) AS nd,
+        MAX(amount) AS mx FROM src WHERE origin_account IS NOT NULL GROUP BY v, origin_account),
+d AS (SELECT v, destination_account, AVG(amount) AS m, stddev_samp(amount) AS sd FROM src
+      WHERE destination_account IS NOT NULL GROUP BY v, destination_account),
+p AS (SELECT v, operation, COUNT(*) AS n, SUM(fraud_flag) AS s FROM src WHERE operation IS NOT NULL
+      GROUP BY v, operation),
+r AS (SELECT CASE WHEN period < 90 THEN 'fit' ELSE 'valid' END AS split, 'early' AS v, {_LEDGER_ROW_COLUMNS}
+      FROM train_transfers WHERE period IS NOT NULL
+      UNION ALL SELECT 'refit', 'all', {_LEDGER_ROW_COLUMNS} FROM train_transfers
+      UNION ALL SELECT 'test', 'all', id, CAST(NULL AS INT), period, operation, amount, origin_account,
+        destination_account, origin_balance_before, origin_balance_after, destination_balance_before
+      FROM test_transfers),
+f AS (SELECT r.*, COALESCE((o.s + 100 * g.g) / (o.n + 100), g.g) AS origin_account_te,
+        COALESCE((p.s + 100 * g.g) / (p.n + 100), g.g) AS operation_te, COALESCE(o.mx, 0) AS orig_amount_max,
+        COALESCE(o.nd, 0) AS orig_n_dest, COALESCE(o.n * 1.0 / g.n_o, 0) AS origin_account_freq,
+        COALESCE(o.n, 0) AS orig_n_tx, COALESCE(d.m, 0) AS dest_amount_mean, COALESCE(d.sd, 0) AS dest_amount_std
+      FROM r JOIN g ON r.v = g.v
+      LEFT JOIN o ON r.v = o.v AND r.origin_account = o.origin_account
+      LEFT JOIN d ON r.v = d.v AND r.destination_account = d.destination_account
+      LEFT JOIN p ON r.v = p.v AND r.operation = p.operation)
+SELECT id, split, fraud_flag,
+  CAST(COALESCE(operation = 'op_03' AND amount BETWEEN 19000 AND 600000, false) AS INT) AS op03_in_range,
+  origin_account_te, operation_te, orig_amount_max, CAST(COALESCE(operation = 'op_03', false) AS INT) AS is_op03,
+  COALESCE(CASE WHEN amount > -1 THEN ln(1 + amount) END, 0) AS amount_log, COALESCE(amount, 0) AS amount,
+  COALESCE(sqrt(CASE WHEN amount < 0 THEN 0 ELSE amount END), 0) AS amount_sqrt, dest_amount_mean, orig_n_dest,
+  COALESCE(amount / (abs(ob) + 1e-6), 0) AS amt_to_orig, COALESCE(amount / (abs(db) + 1e-6), 0) AS amt_to_dest,
+  origin_account_freq, orig_n_tx, dest_amount_std, COALESCE(oa - ob, 0) AS orig_chg,
+  COALESCE(abs((oa - ob) + amount) / NULLIF(amount + 1e-6, 0), 0) AS orig_error_ratio,
+  CAST(COALESCE(abs((oa - ob) + amount) / NULLIF(amount + 1e-6, 0) > 0.01, false) AS INT) AS has_orig_error,
+  CAST(COALESCE(abs(oa - ob) < 1, false) AS INT) AS orig_no_move,
+  COALESCE(amount / (orig_amount_max + 1e-6), 0) AS amt_vs_max
+FROM f
+"""

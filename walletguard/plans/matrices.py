@@ -76,24 +76,41 @@ DESTINATION_STATS = ["destination_account_te", "destination_account_freq", "dest
 TE_COLUMNS = ["origin_account_te", "destination_account_te", "operation_te"]
 
 
+VERSION = "_version"
+
+
 class AccountStatistics:
     """Statistics per sender, receiver and operation learned once from a source table.
 
+    `sources` is one table, or a dict of named source tables (for example the
+    early periods and all labelled rows); with a dict every statistics table
+    carries a `_version` column and targets pick their source by the same
+    column, so rows needing different sources share one join per key.
     `attach` joins them to any target; unseen or NULL keys get the source
     fraud rate for target encodings and 0 for frequencies and profile values.
     """
 
-    def __init__(self, source: DataFrame, k: float = SMOOTHING,
+    def __init__(self, sources: DataFrame | dict[str, DataFrame], k: float = SMOOTHING,
                  keys: Sequence[str] = (S.ORIGIN, S.DESTINATION, S.OPERATION), label: str = S.LABEL):
         self.keys = tuple(keys)
-        self.rate = source.agg(F.avg(F.col(label).cast("double")).alias("_g_all"))
-        self.tables = {}
-        if S.ORIGIN in keys:
-            self.tables[S.ORIGIN] = origin_statistics(source, k, label)
-        if S.DESTINATION in keys:
-            self.tables[S.DESTINATION] = destination_statistics(source, k, label)
-        if S.OPERATION in keys:
-            self.tables[S.OPERATION] = operation_statistics(source, k, label)
+        self.versioned = isinstance(sources, dict)
+        named = sources if self.versioned else {None: sources}
+        builders = {S.ORIGIN: origin_statistics, S.DESTINATION: destination_statistics,
+                    S.OPERATION: operation_statistics}
+
+        def tag(df: DataFrame, version) -> DataFrame:
+            return df.withColumn(VERSION, F.lit(version)) if self.versioned else df
+
+        def stack(parts: list[DataFrame]) -> DataFrame:
+            out = parts[0]
+            for p in parts[1:]:
+                out = out.unionByName(p)
+            return out
+
+        self.rate = stack([tag(src.agg(F.avg(F.col(label).cast("double")).alias("_g_all")), v)
+                           for v, src in named.items()])
+        self.tables = {key: stack([tag(builders[key](src, k, label), v) for v, src in named.items()])
+                       for key in keys}
 
     def materialised(self, persist) -> "AccountStatistics":
         """Replace each statistics table by `persist(table)` (a checkpoint or a written table)."""
@@ -102,10 +119,14 @@ class AccountStatistics:
         return self
 
     def attach(self, target: DataFrame) -> DataFrame:
-        out = target.crossJoin(F.broadcast(self.rate))
+        # The rate table has one row per source version, so broadcasting it is bounded.
+        if self.versioned:
+            out = target.join(F.broadcast(self.rate), VERSION, "inner")
+        else:
+            out = target.crossJoin(F.broadcast(self.rate))
         fill: dict[str, F.Column] = {}
         for key, table in self.tables.items():
-            out = out.join(table, key, "left")
+            out = out.join(table, [key, VERSION] if self.versioned else [key], "left")
             if key == S.ORIGIN:
                 fill.update({c: F.lit(0.0) for c in ORIGIN_STATS})
             elif key == S.DESTINATION:
@@ -129,14 +150,6 @@ def ledger_row_features(target: DataFrame) -> DataFrame:
                            L.ledger_error_ratios(), L.no_move_flags_loose(), L.drain_and_empty_signals())
 
 
-def temporal_frames(train: DataFrame, test: DataFrame, cutoff: int = VALIDATION_START
-                    ) -> list[tuple[str, DataFrame, DataFrame]]:
-    """(split, rows, statistics source) for the four splits of an out-of-time recipe."""
-    fit = train.where(F.col(S.PERIOD) < cutoff)
-    valid = train.where(F.col(S.PERIOD) >= cutoff)
-    return [("fit", fit, fit), ("valid", valid, fit), ("refit", train, train), ("test", test, train)]
-
-
 # ------------------------------------------------------------------ ledger
 
 LEDGER_FEATURES = ["op03_in_range", "origin_account_te", "operation_te", "orig_amount_max", "is_op03",
@@ -179,23 +192,37 @@ def _stack(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def versioned_rows(train: DataFrame, test: DataFrame, cutoff: int = VALIDATION_START, refresh: bool = True,
+                   label: str = S.LABEL) -> tuple[DataFrame, AccountStatistics | dict]:
+    """The four splits stacked with the statistics source each one uses.
+
+    'fit' and 'valid' rows use the periods before `cutoff`; 'refit' and
+    'test' rows use all labelled rows (or the early periods too when
+    `refresh` is False).  Returns the rows and the named sources.
+    """
+    early = train.where(F.col(S.PERIOD) < cutoff)
+    late_version = "all" if refresh else "early"
+    sources = {"early": early, "all": train} if refresh else {"early": early}
+    split = F.when(F.col(S.PERIOD) < cutoff, "fit").otherwise("valid")
+    rows = (train.where(F.col(S.PERIOD).isNotNull()).withColumns({"split": split, VERSION: F.lit("early")})
+            .unionByName(train.withColumns({"split": F.lit("refit"), VERSION: F.lit(late_version)}))
+            .unionByName(test.withColumns({label: F.lit(None).cast("int"), "split": F.lit("test"),
+                                           VERSION: F.lit(late_version)})))
+    return rows, sources
+
+
 def feature_matrix(train: DataFrame, test: DataFrame, features: Sequence[str], k: float = SMOOTHING,
                    cutoff: int = VALIDATION_START, refresh: bool = True, label: str = S.LABEL) -> DataFrame:
     """id, split, label and `features` for the four splits, NULL features filled with 0.
 
-    With `refresh` False every split takes its statistics from the periods
-    before `cutoff` only (no refresh for the refit and the test rows).
+    Row features are computed once over the stacked splits and each key's
+    statistics of both sources are attached with one join.  With `refresh`
+    False every split takes its statistics from the periods before `cutoff`.
     """
-    parts = []
-    fit_source = train.where(F.col(S.PERIOD) < cutoff)
-    for split, rows, source in temporal_frames(train, test, cutoff):
-        src = source if refresh else fit_source
-        if label not in rows.columns:
-            rows = rows.withColumn(label, F.lit(None).cast("int"))
-        built = ledger_rows(rows, src, k)
-        parts.append(_fill_features(built, features).select(
-            S.ID, F.lit(split).alias("split"), F.col(label).cast("int").alias(label), *features))
-    return _stack(parts)
+    rows, sources = versioned_rows(train, test, cutoff, refresh, label)
+    built = ledger_rows(rows, None, k, stats=AccountStatistics(sources, k, label=label))
+    return _fill_features(built, features).select(
+        S.ID, "split", F.col(label).cast("int").alias(label), *features)
 
 
 def ledger_feature_matrix(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -217,22 +244,14 @@ TEMPORAL_ACCOUNT_FEATURES = ["origin_account_freq", "destination_account_freq",
 TEMPORAL_FEATURES = TEMPORAL_ROW_FEATURES + TEMPORAL_ACCOUNT_FEATURES
 
 
-def temporal_rows(target: DataFrame, source: DataFrame, k: float = SMOOTHING) -> DataFrame:
-    rows = L.with_features(target, L.operation_amount_features(), L.balance_change_features(),
-                           L.no_move_flags_strict(), L.ledger_mismatch_flags())
-    return attach_account_statistics(rows, source, k)
-
-
 def temporal_feature_matrix(train: DataFrame, test: DataFrame, label: str = S.LABEL) -> DataFrame:
     """41 features (26 row, 15 account) over the four splits of the out-of-time recipe."""
-    parts = []
-    for split, rows, source in temporal_frames(train, test):
-        if label not in rows.columns:
-            rows = rows.withColumn(label, F.lit(None).cast("int"))
-        built = temporal_rows(rows, source)
-        parts.append(_fill_features(built, TEMPORAL_FEATURES).select(
-            S.ID, F.lit(split).alias("split"), F.col(label).cast("int").alias(label), *TEMPORAL_FEATURES))
-    return _stack(parts)
+    rows, sources = versioned_rows(train, test, label=label)
+    rows = L.with_features(rows, L.operation_amount_features(), L.balance_change_features(),
+                           L.no_move_flags_strict(), L.ledger_mismatch_flags())
+    built = AccountStatistics(sources, SMOOTHING, label=label).attach(rows)
+    return _fill_features(built, TEMPORAL_FEATURES).select(
+        S.ID, "split", F.col(label).cast("int").alias(label), *TEMPORAL_FEATURES)
 
 
 # --------------------------------------------------------------- wide (75)

@@ -62,41 +62,50 @@ def _matrix(df: DataFrame) -> DataFrame:
     return materialise(df)
 
 
+def _family(name: str, overrides: dict | None) -> B.Preset:
+    """A preset, with fields replaced by `overrides` (used to run the recipes' machinery quickly in tests)."""
+    return B.preset(name, **(overrides or {}))
+
+
 # ----------------------------------------------------------- single model
 
 FIXED_ROUNDS = 300
 
 
-def fit_and_score_booster(spark: SparkSession, folder: str, seed: int = 42, rounds: int = FIXED_ROUNDS) -> DataFrame:
+def fit_and_score_booster(spark: SparkSession, folder: str, seed: int = 42, rounds: int = FIXED_ROUNDS,
+                          overrides: dict | None = None) -> DataFrame:
     """One class-weighted booster fitted on periods 0-89 for a fixed number of rounds; validation scores."""
     train, test = train_test(spark, folder)
     m = _matrix(M.ledger_feature_matrix(train, test))
     fit, valid = m.where(F.col("split") == "fit"), m.where(F.col("split") == "valid")
-    model = B.fit_booster(fit, M.LEDGER_FEATURES, B.preset("leafwise_seeded"), seed, rounds, B.positive_weight(fit))
+    model = B.fit_booster(fit, M.LEDGER_FEATURES, _family("leafwise_seeded", overrides), seed, rounds,
+                          B.positive_weight(fit))
     return B.score(model, valid, M.LEDGER_FEATURES)
 
 
-def early_stopping_curve(spark: SparkSession, folder: str, seed: int = 42) -> B.StoppingResult:
+def early_stopping_curve(spark: SparkSession, folder: str, seed: int = 42,
+                         overrides: dict | None = None) -> B.StoppingResult:
     train, test = train_test(spark, folder)
     m = _matrix(M.ledger_feature_matrix(train, test))
     fit, valid = m.where(F.col("split") == "fit"), m.where(F.col("split") == "valid")
-    return B.early_stopping(fit, valid, M.LEDGER_FEATURES, B.preset("leafwise_seeded"), seed, B.positive_weight(fit))
+    return B.early_stopping(fit, valid, M.LEDGER_FEATURES, _family("leafwise_seeded", overrides), seed,
+                            B.positive_weight(fit))
 
 
-def early_stopping_round(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+def early_stopping_round(spark: SparkSession, folder: str, seed: int = 42, overrides: dict | None = None) -> DataFrame:
     """Validation AP of the model truncated to each round, up to `patience` rounds after the best."""
-    res = early_stopping_curve(spark, folder, seed)
+    res = early_stopping_curve(spark, folder, seed, overrides)
     log.info("best round %d", res.best)
     rows = [(int(r), v, int(r) == res.best) for r, v in res.rounds]
     return spark.createDataFrame(rows, "round int, ap double, is_best boolean")
 
 
-def refit_full_and_score(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+def refit_full_and_score(spark: SparkSession, folder: str, seed: int = 42, overrides: dict | None = None) -> DataFrame:
     """Refit on all labelled rows with floor(best · 105 / 90) rounds (fit-period class weight); test scores."""
     train, test = train_test(spark, folder)
     m = _matrix(M.ledger_feature_matrix(train, test))
     fit, valid = m.where(F.col("split") == "fit"), m.where(F.col("split") == "valid")
-    family = B.preset("leafwise_seeded")
+    family = _family("leafwise_seeded", overrides)
     weight = B.positive_weight(fit)
     res = B.early_stopping(fit, valid, M.LEDGER_FEATURES, family, seed, weight)
     rounds = B.refit_rounds(res.best, REFIT_SCALE, 1)
@@ -114,18 +123,26 @@ class Family:
     refit_floor: int = 1
 
 
-SEED_FAMILIES = (Family("primary", B.preset("leafwise_seeded")), Family("secondary", B.preset("depth6_sampled")))
-SIGNAL_FAMILIES = (Family("primary", B.preset("leafwise_seeded"), 100),
-                   Family("secondary", B.preset("depth6_sampled_logloss"), 100))
+def seed_families(overrides: dict | None = None) -> tuple[Family, Family]:
+    """Leaf-wise primary and sampled depth-6 secondary, both stopped by AP with patience 150."""
+    return (Family("primary", _family("leafwise_seeded", overrides)),
+            Family("secondary", _family("depth6_sampled", overrides)))
+
+
+def signal_families(overrides: dict | None = None) -> tuple[Family, Family]:
+    """As `seed_families`, but the secondary stops on log-loss (patience 200); refits use at least 100 rounds."""
+    return (Family("primary", _family("leafwise_seeded", overrides), 100),
+            Family("secondary", _family("depth6_sampled_logloss", overrides), 100))
 
 
-def seed_ensemble(matrix: DataFrame, features: list[str], families=SEED_FAMILIES, seeds=SEEDS,
+def seed_ensemble(matrix: DataFrame, features: list[str], families=None, seeds=SEEDS,
                   parallelism: int = 5) -> tuple[DataFrame, dict]:
     """Per (family, seed): stop early on 'valid', refit on 'refit' with scaled rounds, score.
 
     Returns the long score table (model_family, seed, split, id, score) and
     the validation AP and best round of every model.
     """
+    families = families or seed_families()
     fit, valid = matrix.where(F.col("split") == "fit"), matrix.where(F.col("split") == "valid")
     refit, test = matrix.where(F.col("split") == "refit"), matrix.where(F.col("split") == "test")
     weight = B.positive_weight(fit)
@@ -155,11 +172,11 @@ def seed_ensemble(matrix: DataFrame, features: list[str], families=SEED_FAMILIES
     return scores.select("model_family", "seed", "split", S.ID, "score"), {"models": [r[1] for r in results]}
 
 
-def seed_ensemble_scores(spark: SparkSession, folder: str) -> DataFrame:
+def seed_ensemble_scores(spark: SparkSession, folder: str, seeds=SEEDS, overrides: dict | None = None) -> DataFrame:
     """Validation and test scores of both families under five seeds, as one long table."""
     train, test = train_test(spark, folder)
     m = _matrix(M.ledger_feature_matrix(train, test))
-    scores, _ = seed_ensemble(m, M.LEDGER_FEATURES)
+    scores, _ = seed_ensemble(m, M.LEDGER_FEATURES, seed_families(overrides), seeds)
     return scores
 
 
@@ -175,10 +192,11 @@ def _blend_valid_ap(scores: DataFrame, matrix: DataFrame) -> float | None:
     return _ap(blended.join(labels, S.ID).withColumnRenamed(S.TARGET, "score"))
 
 
-def seed_rank_recipe(spark: SparkSession, folder: str, out_path: str | None = None) -> RecipeResult:
+def seed_rank_recipe(spark: SparkSession, folder: str, out_path: str | None = None, seeds=SEEDS,
+                     overrides: dict | None = None) -> RecipeResult:
     train, test = train_test(spark, folder)
     m = _matrix(M.ledger_feature_matrix(train, test))
-    scores, metrics = seed_ensemble(m, M.LEDGER_FEATURES)
+    scores, metrics = seed_ensemble(m, M.LEDGER_FEATURES, seed_families(overrides), seeds)
     scores = materialise(scores)
     metrics["blend_valid_ap"] = _blend_valid_ap(scores, m)
     sub = _submit(spark, folder, _rank_blend_test(scores), out_path)
@@ -190,10 +208,11 @@ def seed_rank_ensemble(spark: SparkSession, folder: str) -> DataFrame:
     return seed_rank_recipe(spark, folder).scores
 
 
-def signal_recipe(spark: SparkSession, folder: str, out_path: str | None = None) -> RecipeResult:
+def signal_recipe(spark: SparkSession, folder: str, out_path: str | None = None, seeds=SIGNAL_SEEDS,
+                  overrides: dict | None = None) -> RecipeResult:
     train, test = train_test(spark, folder)
     m = _matrix(M.feature_matrix(train, test, M.SIGNAL_FEATURES, refresh=False))
-    scores, metrics = seed_ensemble(m, M.SIGNAL_FEATURES, SIGNAL_FAMILIES, SIGNAL_SEEDS)
+    scores, metrics = seed_ensemble(m, M.SIGNAL_FEATURES, signal_families(overrides), seeds)
     scores = materialise(scores)
     metrics["blend_valid_ap"] = _blend_valid_ap(scores, m)
     sub = _submit(spark, folder, _rank_blend_test(scores), out_path)
@@ -208,11 +227,11 @@ def binary_signal_ensemble(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------- two-model mean blends
 
 def _two_model_mean(spark: SparkSession, folder: str, matrix: DataFrame, features: list[str], scale: float,
-                    seed: int = 42, out_path: str | None = None) -> RecipeResult:
+                    seed: int = 42, out_path: str | None = None, overrides: dict | None = None) -> RecipeResult:
     fit, valid = matrix.where(F.col("split") == "fit"), matrix.where(F.col("split") == "valid")
     refit, test = matrix.where(F.col("split") == "refit"), matrix.where(F.col("split") == "test")
     weight = B.positive_weight(fit)
-    families = [B.preset("leafwise_regularised"), B.preset("depth6")]
+    families = [_family("leafwise_regularised", overrides), _family("depth6", overrides)]
 
     def task(family: B.Preset):
         def run():
@@ -234,25 +253,26 @@ def _two_model_mean(spark: SparkSession, folder: str, matrix: DataFrame, feature
     return RecipeResult(_submit(spark, folder, tmean, out_path), metrics)
 
 
-def ledger_feature_scoring(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_feature_scoring(spark: SparkSession, folder: str, overrides: dict | None = None) -> DataFrame:
     """20 ledger-aware features; mean of two boosted models refitted with scaled round counts."""
     train, test = train_test(spark, folder)
     m = _matrix(M.ledger_feature_matrix(train, test))
-    return _two_model_mean(spark, folder, m, M.LEDGER_FEATURES, REFIT_SCALE).scores
+    return _two_model_mean(spark, folder, m, M.LEDGER_FEATURES, REFIT_SCALE, overrides=overrides).scores
 
 
-def selected_feature_blend(spark: SparkSession, folder: str) -> DataFrame:
+def selected_feature_blend(spark: SparkSession, folder: str, overrides: dict | None = None) -> DataFrame:
     """17 selected features; equal mean of a leaf-wise and a depth-6 model refitted with their best rounds."""
     train, test = train_test(spark, folder)
     m = _matrix(M.feature_matrix(train, test, M.SELECTED_FEATURES))
-    return _two_model_mean(spark, folder, m, M.SELECTED_FEATURES, 1.0).scores
+    return _two_model_mean(spark, folder, m, M.SELECTED_FEATURES, 1.0, overrides=overrides).scores
 
 
-def temporal_recipe(spark: SparkSession, folder: str, seed: int = 42, out_path: str | None = None) -> RecipeResult:
+def temporal_recipe(spark: SparkSession, folder: str, seed: int = 42, out_path: str | None = None,
+                    overrides: dict | None = None) -> RecipeResult:
     train, test = train_test(spark, folder)
     m = _matrix(M.temporal_feature_matrix(train, test))
     fit, valid = m.where(F.col("split") == "fit"), m.where(F.col("split") == "valid")
-    family = B.preset("leafwise_regularised")
+    family = _family("leafwise_regularised", overrides)
     weight = B.positive_weight(fit)
     res = B.early_stopping(fit, valid, M.TEMPORAL_FEATURES, family, seed, weight)
     v = B.truncated_scores(res.model, valid, M.TEMPORAL_FEATURES, res.best, keep=(S.ID, S.LABEL))
@@ -301,11 +321,12 @@ def oof_matrix(train: DataFrame, test: DataFrame, k: int = 5, seed: int = 42) ->
             .unionByName(te.withColumn("split", F.lit("test")).withColumns(fill).select(*cols, "split", *OOF_FEATURES)))
 
 
-def cross_validate(matrix: DataFrame, k: int = 5, seed: int = 42, parallelism: int = 5) -> dict:
+def cross_validate(matrix: DataFrame, k: int = 5, seed: int = 42, parallelism: int = 5,
+                   overrides: dict | None = None) -> dict:
     """Per fold: fit on the other folds, stop early on the fold's AP, score it and the test rows."""
     train = matrix.where(F.col("split") == "train")
     test = matrix.where(F.col("split") == "test")
-    family = B.preset("leafwise_fold")
+    family = _family("leafwise_fold", overrides)
     weight = B.positive_weight(train)
 
     def task(fold: int):
@@ -332,17 +353,17 @@ def cross_validate(matrix: DataFrame, k: int = 5, seed: int = 42, parallelism: i
             "importances": [r[3] for r in results]}
 
 
-def cross_validate_booster(spark: SparkSession, folder: str) -> DataFrame:
+def cross_validate_booster(spark: SparkSession, folder: str, overrides: dict | None = None) -> DataFrame:
     """Out-of-fold scores of five stratified fold models for every labelled transfer."""
     train, test = train_test(spark, folder)
-    cv = cross_validate(_matrix(oof_matrix(train, test)))
+    cv = cross_validate(_matrix(oof_matrix(train, test)), overrides=overrides)
     return cv["oof"].select(S.ID, "fold", F.col("score").alias("oof_score"))
 
 
-def booster_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+def booster_feature_importance(spark: SparkSession, folder: str, overrides: dict | None = None) -> DataFrame:
     """Split counts per feature in the five fold models, averaged over folds."""
     train, test = train_test(spark, folder)
-    cv = cross_validate(_matrix(oof_matrix(train, test)))
+    cv = cross_validate(_matrix(oof_matrix(train, test)), overrides=overrides)
     rows = []
     for f in OOF_FEATURES:
         counts = [imp[f] for imp in cv["importances"]]
@@ -350,9 +371,10 @@ def booster_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, mean_importance double, n_folds_used int")
 
 
-def oof_recipe(spark: SparkSession, folder: str, out_path: str | None = None) -> RecipeResult:
+def oof_recipe(spark: SparkSession, folder: str, out_path: str | None = None,
+               overrides: dict | None = None) -> RecipeResult:
     train, test = train_test(spark, folder)
-    cv = cross_validate(_matrix(oof_matrix(train, test)))
+    cv = cross_validate(_matrix(oof_matrix(train, test)), overrides=overrides)
     imp_rows = [(i, f, float(c)) for i, imp in enumerate(cv["importances"]) for f, c in imp.items()]
     spark.createDataFrame(imp_rows, "fold int, feature string, importance double").write.mode("overwrite").parquet(
         scratch_path(spark, "fold-importances"))
@@ -390,9 +412,10 @@ def starter_features(target: DataFrame, source: DataFrame) -> DataFrame:
     return E.one_hot_encode(tgt, source, S.OPERATION, S.OPERATION_LEVELS)
 
 
-def starter_recipe(spark: SparkSession, folder: str, seed: int = 42, out_path: str | None = None) -> RecipeResult:
+def starter_recipe(spark: SparkSession, folder: str, seed: int = 42, out_path: str | None = None,
+                   overrides: dict | None = None) -> RecipeResult:
     train, test = train_test(spark, folder)
-    family = B.preset("starter")
+    family = _family("starter", overrides)
     fit, valid = train.where(F.col(S.PERIOD) < 90), train.where(F.col(S.PERIOD) >= 90)
     vfit = materialise(starter_features(fit, fit))
     vval = starter_features(valid, fit)
@@ -412,14 +435,15 @@ def starter_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------- wide recipe
 
-def wide_recipe(spark: SparkSession, folder: str, seed: int = 42, out_path: str | None = None) -> RecipeResult:
+def wide_recipe(spark: SparkSession, folder: str, seed: int = 42, out_path: str | None = None,
+                overrides: dict | None = None) -> RecipeResult:
     train, test = train_test(spark, folder)
     wide = materialise(M.wide_feature_tables(train, test))
     stage = scratch_path(spark, "wide-stage")
     wide.write.mode("overwrite").partitionBy("split").parquet(stage)
     labelled = stratified_holdout(wide.where(F.col("split") == "train"), 0.2, seed)
     fit, hold = labelled.where(~F.col("holdout")), labelled.where(F.col("holdout"))
-    family = B.preset("leafwise_wide")
+    family = _family("leafwise_wide", overrides)
     weight = B.positive_weight(fit)
     res = B.early_stopping(fit, hold, M.WIDE_FEATURES, family, seed, weight)
     hold_ap = _ap(B.truncated_scores(res.model, hold, M.WIDE_FEATURES, res.best, keep=(S.ID, S.LABEL)))
@@ -453,11 +477,13 @@ def permutation_importance(model, valid: DataFrame, features: list[str], seed: i
     return out
 
 
-def permutation_feature_selection(spark: SparkSession, folder: str, seed: int = 42, rounds: int = 100) -> DataFrame:
+def permutation_feature_selection(spark: SparkSession, folder: str, seed: int = 42, rounds: int = 100,
+                                  overrides: dict | None = None) -> DataFrame:
     """Permutation importance of the 20 ledger features on periods 90-105; kept when positive."""
     train, test = train_test(spark, folder)
     m = _matrix(M.ledger_feature_matrix(train, test))
     fit, valid = m.where(F.col("split") == "fit"), m.where(F.col("split") == "valid")
-    model = B.fit_booster(fit, M.LEDGER_FEATURES, B.preset("leafwise_seeded"), seed, rounds, B.positive_weight(fit))
+    model = B.fit_booster(fit, M.LEDGER_FEATURES, _family("leafwise_seeded", overrides), seed, rounds,
+                          B.positive_weight(fit))
     imp = permutation_importance(model, valid, M.LEDGER_FEATURES, seed)
     return spark.createDataFrame([(f, v, v > 0) for f, v in imp], "feature string, importance double, kept boolean")

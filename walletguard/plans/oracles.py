@@ -36,6 +36,7 @@ REFERENCE_SQL = {
     "class_weight": FJ.CLASS_WEIGHT_SQL,
     "amount_vs_sender_max": FJ.AMOUNT_VS_SENDER_MAX_SQL,
     "profile_interactions": FJ.PROFILE_INTERACTIONS_SQL,
+    "ledger_feature_matrix": FJ.LEDGER_FEATURE_MATRIX_SQL,
     "table_overview": RJ.TABLE_OVERVIEW_SQL,
     "describe_numeric": RJ.DESCRIBE_NUMERIC_SQL,
     "column_cardinalities": RJ.COLUMN_CARDINALITIES_SQL,
