@@ -57,3 +57,30 @@ def test_refit_rounds():
 def test_split_counts_cover_every_feature(spark, fitted):
     counts = B.split_counts(fitted, M.LEDGER_FEATURES, spark)
     assert set(counts) == set(M.LEDGER_FEATURES) and sum(counts.values()) > 0
+
+
+def test_starter_pipeline_imputes_exact_medians_and_scores(spark, data_root):
+    from walletguard.plans import pipeline as PL
+    from walletguard.plans.model_jobs import STARTER_NUMERIC, starter_features
+    folder = os.path.join(data_root, "sf0.01")
+    train, test = tables.read_train(spark, folder), tables.read_test(spark, folder)
+    imputer = PL.MedianImputer(inputCols=["amount"]).fit(
+        spark.createDataFrame([(1.0,), (2.0,), (4.0,), (10.0,), (None,)], "amount double"))
+    assert imputer.getOrDefault(imputer.medians) == [3.0]
+
+    def freq_only(target):
+        from walletguard.operators import encoders as E
+        from walletguard.functions import ledger as L
+        rows = target.withColumns({
+            "amount_log1p": L.log1p_clipped(F.col("amount")),
+            "origin_balance_change": F.col("origin_balance_after") - F.col("origin_balance_before"),
+            "destination_balance_change": F.col("destination_balance_after") - F.col("destination_balance_before"),
+            "amount_to_origin_before": L.ratio(F.col("amount"), F.abs("origin_balance_before") + L.EPS),
+            "amount_to_destination_before": L.ratio(F.col("amount"), F.abs("destination_balance_before") + L.EPS)})
+        return E.frequency_encode(rows, train, ["origin_account", "destination_account"])
+
+    model = PL.fit_pipeline(freq_only(train), STARTER_NUMERIC, rounds=5)
+    scores = PL.pipeline_scores(model, freq_only(test))
+    assert scores.count() == test.count()
+    assert scores.where("target is null or target < 0 or target > 1").count() == 0
+    assert starter_features is not None

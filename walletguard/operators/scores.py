@@ -124,16 +124,25 @@ def rank_blend(scores: DataFrame, weights: Mapping[str, float] = RANK_BLEND_WEIG
     )
 
 
-def compare_models(scores: DataFrame, train: DataFrame) -> DataFrame:
-    """Validation AP of every model, of the mean blend and of the rank blend, with the best flagged."""
-    valid = scores.where(F.col("split") == "valid")
-    per_model = average_precision(labelled_validation(valid, train)).select(
+def compare_models(scores: DataFrame, train: DataFrame, persist=None) -> DataFrame:
+    """Validation AP of every model, of the mean blend and of the rank blend, with the best flagged.
+
+    The labelled validation scores feed five aggregates; `persist` (for
+    example a checkpoint) may materialise them once so the label join is not
+    repeated per branch.
+    """
+    lab = labelled_validation(scores.where(F.col("split") == "valid"), train)
+    if persist is not None:
+        lab = persist(lab)
+    per_model = average_precision(lab).select(
         F.concat_ws("_", "model_family", F.col("model_run").cast("string")).alias("model"),
         "n_scored", "n_positive", "average_precision")
+    labels = lab.select(S.ID, "label").distinct()
+    unlabelled = lab.drop("label")
     blends = []
-    for name, blended in (("mean_blend", mean_blend(valid)), ("rank_blend", rank_blend(valid))):
-        lab = labelled_validation(blended.select("split", S.ID, F.col(S.TARGET).alias("score")), train)
-        blends.append(average_precision(lab.withColumn("model", F.lit(name)), by=["model"]))
+    for name, blended in (("mean_blend", mean_blend(unlabelled)), ("rank_blend", rank_blend(unlabelled))):
+        scored = blended.select(S.ID, F.col(S.TARGET).alias("score")).join(labels, S.ID, "inner")
+        blends.append(average_precision(scored.withColumn("model", F.lit(name)), by=["model"]))
     allm = per_model.unionByName(blends[0]).unionByName(blends[1])
     best = allm.agg(F.max("average_precision").alias("_best"))
     return allm.crossJoin(F.broadcast(best)).withColumn(

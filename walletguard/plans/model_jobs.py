@@ -281,7 +281,8 @@ def temporal_recipe(spark: SparkSession, folder: str, seed: int = 42, out_path:
     importances = B.split_counts(model, M.TEMPORAL_FEATURES, spark)
     metrics = {"best": res.best, "valid_ap": _ap(v), "importances": importances}
     log.info("temporal recipe: best %d, validation AP %s", res.best, metrics["valid_ap"])
-    imp = spark.createDataFrame(sorted(importances.items()), "feature string, importance double")
+    imp = spark.createDataFrame([(f, float(c)) for f, c in sorted(importances.items())],
+                                "feature string, importance double")
     imp.write.mode("overwrite").parquet(scratch_path(spark, "importances"))
     scored = clip_scores(B.score(model, m.where(F.col("split") == "test"), M.TEMPORAL_FEATURES, out=S.TARGET))
     return RecipeResult(_submit(spark, folder, scored, out_path), metrics)
@@ -327,11 +328,11 @@ def cross_validate(matrix: DataFrame, k: int = 5, seed: int = 42, parallelism: i
     train = matrix.where(F.col("split") == "train")
     test = matrix.where(F.col("split") == "test")
     family = _family("leafwise_fold", overrides)
-    weight = B.positive_weight(train)
 
     def task(fold: int):
         def run():
             inside, held = train.where(F.col("fold") != fold), train.where(F.col("fold") == fold)
+            weight = B.positive_weight(inside)
             res = B.early_stopping(inside, held, OOF_FEATURES, family, seed, weight)
             model = res.model
             oof = materialise(B.truncated_scores(model, held, OOF_FEATURES, res.best, keep=(S.ID, "fold", S.LABEL)))

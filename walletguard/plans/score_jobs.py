@@ -95,7 +95,8 @@ def rank_blend(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """Validation AP of every model, of the mean blend and of the rank blend."""
-    return SC.compare_models(_scores(spark, folder), tables.read_train(spark, folder))
+    from walletguard.session import materialise
+    return SC.compare_models(_scores(spark, folder), tables.read_train(spark, folder), persist=materialise)
 
 
 def score_summary(spark: SparkSession, folder: str) -> DataFrame:
