@@ -13,12 +13,25 @@ def test_average_ranks_share_ties(spark):
     assert sorted(r["rank_score"] for r in O.average_ranks(df, [], "score").collect()) == [0.25, 0.625, 0.625, 1.0]
 
 
-def test_quantiles_interpolate(spark):
+@pytest.mark.parametrize("buckets", [None, 1, 3])
+def test_quantiles_interpolate(spark, buckets):
     df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (10.0,)], "v double")
-    out = {r["quantile"]: r["quantile_value"] for r in O.exact_quantiles(df, [], "v", [0.25, 0.5, 0.95]).collect()}
+    out = {r["quantile"]: r["quantile_value"]
+           for r in O.exact_quantiles(df, [], "v", [0.25, 0.5, 0.95], buckets=buckets).collect()}
     assert out == pytest.approx({0.25: 1.75, 0.5: 3.0, 0.95: 9.1})
 
 
+def test_distributed_and_buffered_quantiles_agree(spark):
+    rng = random.Random(11)
+    rows = [(rng.choice("abc"), float(rng.randint(0, 300))) for _ in range(2000)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    qs = [0.0, 0.05, 0.33, 0.5, 0.9, 1.0]
+    a = {(r["g"], r["quantile"]): r["quantile_value"] for r in O.exact_quantiles(df, ["g"], "v", qs).collect()}
+    b = {(r["g"], r["quantile"]): r["quantile_value"]
+         for r in O.exact_quantiles(df, ["g"], "v", qs, buckets=5).collect()}
+    assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k]) for k in a)
+
+
 @pytest.mark.parametrize("buckets", [None, 7, 300])
 def test_running_totals_match_brute_force_with_many_buckets(spark, buckets):
     rng = random.Random(7)

@@ -26,11 +26,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+import logging
+
 from walletguard.operators.scores import average_precision
 from walletguard.session import scratch_path
 from walletguard.sources import schema as S
 
 
+log = logging.getLogger("walletguard.boosting")
+
+
 @dataclass(frozen=True)
 class Preset:
     """Hyper-parameters of one booster family."""
@@ -267,7 +272,7 @@ def _stop_point(values: list[tuple[int, float | None]], patience: int, higher_be
 def early_stopping(fit: DataFrame, valid: DataFrame, features: Sequence[str], family: Preset, seed: int,
                    pos_weight: float | None, label: str = S.LABEL, first_chunk: int | None = None
                    ) -> StoppingResult:
-    """Fit, judge every round on `valid`, and stop `patience` rounds after the best.
+    """Fit, score every round on `valid`, and stop `patience` rounds after the best.
 
     Fits grow geometrically (patience + 100 rounds, then doubled) until the
     patience runs out or the preset's maximum is reached; only rounds up to
@@ -283,6 +288,7 @@ def early_stopping(fit: DataFrame, valid: DataFrame, features: Sequence[str], fa
         else:
             values = staged_log_loss(model, valid, features, label)
         best, stop = _stop_point(values, family.patience, higher, family.max_rounds)
+        log.info("%s seed %d: %d rounds fitted, best so far %d, stopped at %s", family.name, seed, rounds, best, stop)
         if stop is not None or rounds >= family.max_rounds:
             last = stop if stop is not None else rounds
             return StoppingResult([(r, v) for r, v in values if r <= last], best, model, family.stop_metric)
