@@ -118,3 +118,20 @@ def test_approximate_quantiles_within_rank_error(spark, data_root, train):
         n, q = len(v), r["quantile"]
         assert (v < r["amount"]).sum() <= q * n + 0.01 * n
         assert (v <= r["amount"]).sum() >= q * n - 0.01 * n
+
+
+def test_correlation_of_constant_or_short_columns_is_null(spark):
+    df = spark.createDataFrame([(1.0, 5.0, 1.0), (2.0, 5.0, None), (3.0, 5.0, 2.0)],
+                               "amount double, origin_balance_before double, fraud_flag double")
+    out = {(r["column_a"], r["column_b"]): r for r in
+           R.correlation_matrix(df, ["amount", "origin_balance_before", "fraud_flag"]).collect()}
+    assert out[("origin_balance_before", "amount")]["correlation"] is None
+    assert out[("fraud_flag", "amount")]["correlation"] == pytest.approx(1.0)
+    assert out[("fraud_flag", "amount")]["n_pairs"] == 2
+
+
+def test_histogram_of_a_constant_series_puts_everything_in_bin_zero(spark):
+    df = spark.createDataFrame([(7.0,)] * 5, "v double")
+    out = sorted(R.histogram(df, "v", 4, density=True).collect(), key=lambda r: r["bin"])
+    assert [r["n"] for r in out] == [5, 0, 0, 0]
+    assert out[0]["bin_low"] == 7.0 and out[0]["bin_high"] == 7.0 and out[0]["density"] is None

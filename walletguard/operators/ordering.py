@@ -47,9 +47,19 @@ def estimated_rows(df: DataFrame) -> int:
     return COMPRESSION * size // width
 
 
+def row_bound(df: DataFrame, threshold: int) -> int:
+    """The optimizer's row estimate when it is at most `threshold`, else the exact count.
+
+    Estimates of joins and checkpointed tables can be far too large, so a
+    large estimate is replaced by one counting job; small inputs cost nothing.
+    """
+    est = estimated_rows(df)
+    return est if est <= threshold else df.count()
+
+
 def choose_buckets(distinct: DataFrame, group_cols: Sequence[str]) -> int:
     """Ranges per group so that even a group holding every row has about VALUES_PER_BUCKET values per range."""
-    return int(min(MAX_BUCKETS, max(1, -(-estimated_rows(distinct) // VALUES_PER_BUCKET))))
+    return int(min(MAX_BUCKETS, max(1, -(-row_bound(distinct, VALUES_PER_BUCKET) // VALUES_PER_BUCKET))))
 
 
 def _bucketed(distinct: DataFrame, group_cols: Sequence[str], order_col: str, buckets: int | None) -> DataFrame:
@@ -182,7 +192,7 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, qs: Se
     """
     group_cols = list(group_cols)
     vals = df.where(F.col(value).isNotNull()).select(*group_cols, F.col(value).cast("double").alias("_v"))
-    if buckets is None and estimated_rows(vals) <= BUFFERED_QUANTILE_ROWS:
+    if buckets is None and row_bound(vals, BUFFERED_QUANTILE_ROWS) <= BUFFERED_QUANTILE_ROWS:
         return _buffered_quantiles(vals, group_cols, qs, out)
     totals = running_totals(vals, group_cols, "_v", {"_c": F.lit(1)}, buckets=buckets)
     sizes = totals.groupBy(*group_cols).agg(F.sum("_c").alias("n"))

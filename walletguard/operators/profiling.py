@@ -286,7 +286,12 @@ def box_stats(df: DataFrame, value: Column, by: Sequence[str]) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:
-    """Lower-triangle Pearson correlations over pairwise non-null rows, NULL for constant columns."""
+    """Lower-triangle Pearson correlations over pairwise non-null rows, NULL for constant columns.
+
+    One aggregate computes every pair as covariance / (deviation · deviation)
+    with `try_divide`, so a constant column gives NULL (the built-in `corr`
+    raises a division by zero under ANSI mode).
+    """
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[:i]]
     aggs = []
     for a, b in pairs:
@@ -294,14 +299,14 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS)
         xa = F.when(both, F.col(a).cast("double"))
         xb = F.when(both, F.col(b).cast("double"))
         aggs.append(F.struct(
-            F.corr(xa, xb).alias("r"), F.count_if(both).alias("n"),
-            F.stddev_pop(xa).alias("sa"), F.stddev_pop(xb).alias("sb")).alias(f"{a}__{b}"))
+            F.try_divide(F.covar_samp(xa, xb), F.stddev_samp(xa) * F.stddev_samp(xb)).alias("r"),
+            F.count_if(both).alias("n")).alias(f"{a}__{b}"))
     row = df.agg(*aggs)
     items = []
     for a, b in pairs:
         k = f"`{a}__{b}`"
         r = F.col(f"{k}.r")
-        ok = (F.col(f"{k}.n") >= 2) & (F.col(f"{k}.sa") > 0) & (F.col(f"{k}.sb") > 0) & ~F.isnan(r)
+        ok = (F.col(f"{k}.n") >= 2) & ~F.isnan(r) & (F.abs(r) <= 1.0 + 1e-9)
         items.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
                               F.when(ok, r).alias("correlation"), F.col(f"{k}.n").cast("long").alias("n_pairs")))
     return row.select(F.explode(F.array(*items)).alias("r")).select("r.*")
