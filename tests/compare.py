@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import decimal
 import math
 import os
@@ -24,6 +25,8 @@ def duck(folder: str, sql: str):
 
 
 def _norm(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, float):

@@ -547,3 +547,28 @@ SELECT id, split, fraud_flag,
   COALESCE(amount / (orig_amount_max + 1e-6), 0) AS amt_vs_max
 FROM f
 """
+
+
+STAGE_CLEAN_TRANSFERS_SQL = """
+WITH u AS (SELECT id, 'train' AS split, period, operation, amount, origin_account, origin_balance_before,
+             origin_balance_after, destination_account, destination_balance_before, destination_balance_after,
+             fraud_flag FROM train_transfers
+           UNION ALL
+           SELECT id, 'test', period, operation, amount, origin_account, origin_balance_before, origin_balance_after,
+             destination_account, destination_balance_before, destination_balance_after, CAST(NULL AS INT)
+           FROM test_transfers),
+lv AS (SELECT lvl, CAST(row_number() OVER (ORDER BY lvl) - 1 AS INT) AS code
+       FROM (SELECT DISTINCT COALESCE(operation, 'nan') AS lvl FROM u) d)
+SELECT id, split, period, lv.code AS operation_code, amount, origin_account,
+  CASE WHEN origin_balance_before < 0 THEN 0 ELSE origin_balance_before END AS origin_balance_before,
+  CASE WHEN origin_balance_after < 0 THEN 0 ELSE origin_balance_after END AS origin_balance_after,
+  destination_account,
+  CASE WHEN destination_balance_before < 0 THEN 0 ELSE destination_balance_before END AS destination_balance_before,
+  CASE WHEN destination_balance_after < 0 THEN 0 ELSE destination_balance_after END AS destination_balance_after,
+  CAST(COALESCE(origin_balance_before < 0, false) AS INT) AS origin_balance_before_is_negative,
+  CAST(COALESCE(origin_balance_after < 0, false) AS INT) AS origin_balance_after_is_negative,
+  CAST(COALESCE(destination_balance_before < 0, false) AS INT) AS destination_balance_before_is_negative,
+  CAST(COALESCE(destination_balance_after < 0, false) AS INT) AS destination_balance_after_is_negative,
+  fraud_flag
+FROM u JOIN lv ON COALESCE(u.operation, 'nan') = lv.lvl
+"""

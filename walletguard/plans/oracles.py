@@ -9,6 +9,7 @@ from __future__ import annotations
 from walletguard.plans import feature_jobs as FJ
 from walletguard.plans import report_jobs as RJ
 from walletguard.plans import score_jobs as SJ
+from walletguard.plans import stream_jobs as TJ
 
 REFERENCE_SQL = {
     "operation_amount_features": FJ.OPERATION_AMOUNT_FEATURES_SQL,
@@ -37,6 +38,9 @@ REFERENCE_SQL = {
     "amount_vs_sender_max": FJ.AMOUNT_VS_SENDER_MAX_SQL,
     "profile_interactions": FJ.PROFILE_INTERACTIONS_SQL,
     "ledger_feature_matrix": FJ.LEDGER_FEATURE_MATRIX_SQL,
+    "stage_clean_transfers": FJ.STAGE_CLEAN_TRANSFERS_SQL,
+    "parse_transfer_feed": TJ.PARSE_TRANSFER_FEED_SQL,
+    "upsert_feed_transfers": TJ.UPSERT_FEED_TRANSFERS_SQL,
     "table_overview": RJ.TABLE_OVERVIEW_SQL,
     "describe_numeric": RJ.DESCRIBE_NUMERIC_SQL,
     "column_cardinalities": RJ.COLUMN_CARDINALITIES_SQL,
