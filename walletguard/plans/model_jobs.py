@@ -136,7 +136,7 @@ def signal_families(overrides: dict | None = None) -> tuple[Family, Family]:
 
 
 def seed_ensemble(matrix: DataFrame, features: list[str], families=None, seeds=SEEDS,
-                  parallelism: int = 5) -> tuple[DataFrame, dict]:
+                  parallelism: int = 8) -> tuple[DataFrame, dict]:
     """Per (family, seed): stop early on 'valid', refit on 'refit' with scaled rounds, score.
 
     Returns the long score table (model_family, seed, split, id, score) and

@@ -41,6 +41,8 @@ REFERENCE_SQL = {
     "stage_clean_transfers": FJ.STAGE_CLEAN_TRANSFERS_SQL,
     "parse_transfer_feed": TJ.PARSE_TRANSFER_FEED_SQL,
     "upsert_feed_transfers": TJ.UPSERT_FEED_TRANSFERS_SQL,
+    "feed_quarantine_report": TJ.FEED_QUARANTINE_REPORT_SQL,
+    "account_behaviour_drift": RJ.ACCOUNT_BEHAVIOUR_DRIFT_SQL,
     "table_overview": RJ.TABLE_OVERVIEW_SQL,
     "describe_numeric": RJ.DESCRIBE_NUMERIC_SQL,
     "column_cardinalities": RJ.COLUMN_CARDINALITIES_SQL,

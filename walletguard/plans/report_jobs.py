@@ -461,3 +461,51 @@ def eda_report_index(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def account_behaviour_drift(spark: SparkSession, folder: str, cutoff: int = 90) -> DataFrame:
+    """Senders active both before and from the validation start: how their behaviour moved.
+
+    Per origin account with rows in periods < cutoff and >= cutoff: transfers,
+    mean amount, empty-receiver share (receiver balance before < 1) and fraud
+    rate in each window, and the late-minus-early differences.  One grouped
+    aggregate with conditional statistics; no join.
+    """
+    train = tables.read_train(spark, folder)
+    early = F.col(S.PERIOD) < cutoff
+    late = F.col(S.PERIOD) >= cutoff
+    y = F.col(S.LABEL).cast("double")
+    empty = F.coalesce(F.col(S.DB) < 1, F.lit(False)).cast("double")
+    agg = train.where(F.col(S.ORIGIN).isNotNull()).groupBy(S.ORIGIN).agg(
+        F.count_if(early).alias("early_n_tx"), F.count_if(late).alias("late_n_tx"),
+        F.avg(F.when(early, F.col(S.AMOUNT))).alias("early_amount_mean"),
+        F.avg(F.when(late, F.col(S.AMOUNT))).alias("late_amount_mean"),
+        F.avg(F.when(early, empty)).alias("early_empty_dest_rate"),
+        F.avg(F.when(late, empty)).alias("late_empty_dest_rate"),
+        F.avg(F.when(early, y)).alias("early_fraud_rate"), F.avg(F.when(late, y)).alias("late_fraud_rate"))
+    both = agg.where((F.col("early_n_tx") > 0) & (F.col("late_n_tx") > 0))
+    return both.withColumns({
+        "amount_mean_change": F.col("late_amount_mean") - F.col("early_amount_mean"),
+        "empty_dest_rate_change": F.col("late_empty_dest_rate") - F.col("early_empty_dest_rate"),
+        "fraud_rate_change": F.col("late_fraud_rate") - F.col("early_fraud_rate"),
+    })
+
+
+ACCOUNT_BEHAVIOUR_DRIFT_SQL = """
+WITH a AS (
+  SELECT origin_account,
+    COUNT(*) FILTER (WHERE period < 90) AS early_n_tx, COUNT(*) FILTER (WHERE period >= 90) AS late_n_tx,
+    AVG(CASE WHEN period < 90 THEN amount END) AS early_amount_mean,
+    AVG(CASE WHEN period >= 90 THEN amount END) AS late_amount_mean,
+    AVG(CASE WHEN period < 90 THEN CAST(COALESCE(destination_balance_before < 1, false) AS DOUBLE) END)
+      AS early_empty_dest_rate,
+    AVG(CASE WHEN period >= 90 THEN CAST(COALESCE(destination_balance_before < 1, false) AS DOUBLE) END)
+      AS late_empty_dest_rate,
+    AVG(CASE WHEN period < 90 THEN fraud_flag * 1.0 END) AS early_fraud_rate,
+    AVG(CASE WHEN period >= 90 THEN fraud_flag * 1.0 END) AS late_fraud_rate
+  FROM train_transfers WHERE origin_account IS NOT NULL GROUP BY origin_account)
+SELECT *, late_amount_mean - early_amount_mean AS amount_mean_change,
+  late_empty_dest_rate - early_empty_dest_rate AS empty_dest_rate_change,
+  late_fraud_rate - early_fraud_rate AS fraud_rate_change
+FROM a WHERE early_n_tx > 0 AND late_n_tx > 0
+"""
