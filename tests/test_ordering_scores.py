@@ -85,3 +85,13 @@ def test_rank_blend_weights_families(spark):
     out = {r["id"]: r["target"] for r in SC.rank_blend(df).collect()}
     assert out["a"] == pytest.approx(0.6 * 0.5 + 0.4 * 1.0)
     assert out["b"] == pytest.approx(0.6 * 1.0 + 0.4 * 0.5)
+
+
+@pytest.mark.parametrize("buckets", [None, 1, 100])
+def test_seeded_positions_are_a_permutation(spark, buckets):
+    df = spark.createDataFrame([(f"k{i}", i % 3) for i in range(900)], "id string, g int").repartition(4)
+    pos = O.seeded_positions(df, ["g"], "id", 42, buckets=buckets).collect()
+    for g in range(3):
+        assert sorted(r["position"] for r in pos if r["g"] == g) == list(range(300))
+    again = {r["id"]: r["position"] for r in O.seeded_positions(df.coalesce(1), ["g"], "id", 42, buckets=buckets).collect()}
+    assert again == {r["id"]: r["position"] for r in pos}

@@ -96,7 +96,7 @@ def _count_below(value: Column) -> Column:
 
 def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
                    sums: dict[str, Column], descending: bool = False,
-                   buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
+                   buckets: int | None = DEFAULT_BUCKETS, bucket_of: Column | None = None) -> DataFrame:
     """Totals per distinct (group, value) and running totals before it.
 
     Returns one row per distinct non-null `order_col` value of each group with
@@ -109,7 +109,10 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
     distinct = (df.where(F.col(order_col).isNotNull())
                 .groupBy(*group_cols, order_col)
                 .agg(*[F.sum(e).alias(n) for n, e in sums.items()]))
-    tagged = _bucketed(distinct, group_cols, order_col, buckets)
+    if bucket_of is not None:
+        tagged = distinct.withColumn("_bucket", bucket_of)
+    else:
+        tagged = _bucketed(distinct, group_cols, order_col, buckets)
 
     bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
     value_order = F.col(order_col).desc() if descending else F.col(order_col).asc()
@@ -153,7 +156,11 @@ def seeded_positions(df: DataFrame, group_cols: Sequence[str], key: str, seed: i
     """
     group_cols = list(group_cols)
     hashed = df.withColumn("_h", seeded_hash(seed, key))
-    totals = running_totals(hashed, group_cols, "_h", {"_n": F.lit(1)}, buckets=buckets)
+    # Hashes are uniform, so their top bits cut the order into equal ranges without sampling.
+    bits = 0 if buckets == 1 else max(0, min(16, (buckets or -(-row_bound(df, VALUES_PER_BUCKET)
+                                                          // VALUES_PER_BUCKET)).bit_length()))
+    bucket = F.shiftright(F.col("_h"), 64 - bits) if bits else F.lit(0)
+    totals = running_totals(hashed, group_cols, "_h", {"_n": F.lit(1)}, bucket_of=bucket)
     tie = Window.partitionBy(*group_cols, "_h").orderBy(F.col(key))
     joined = hashed.join(totals, [*group_cols, "_h"], "inner")
     return joined.withColumn(out, (F.col("_n_before") + F.row_number().over(tie) - 1).cast("long")).drop(
