@@ -496,16 +496,36 @@ def ledger_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return M.ledger_feature_matrix(train, test)
 
 
-def stage_clean_transfers(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned train and test rows: negative balances flagged and clipped, operation coded."""
+def stage_clean_transfers(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Cleaned train and test rows: negative balances flagged and clipped, operation coded.
+
+    The cleaned train and test rows are written as two staged tables under
+    `out_dir` (by default a fresh folder below the checkpoint folder), and
+    the returned table reads them back.
+    """
+    from walletguard.session import scratch_path
+    from walletguard.sources.sinks import write_stage
     train, test = train_test(spark, folder)
-    return stage_clean(train, test)
+    staged = stage_clean(train, test)
+    out_dir = out_dir or scratch_path(spark, "clean-stage")
+    for split in ("train", "test"):
+        write_stage(staged.where(F.col("split") == split), f"{out_dir}/{split}_clean")
+    return spark.read.parquet(f"{out_dir}/train_clean", f"{out_dir}/test_clean").select(*staged.columns)
 
 
-def wide_feature_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The 75 label-free features of the wide recipe over stacked train and test rows, with labels."""
+def wide_feature_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The 75 label-free features of the wide recipe over stacked train and test rows, saved with the labels.
+
+    Written partitioned by split under `out_dir` (default: a fresh folder
+    below the checkpoint folder); the returned table reads the saved rows.
+    """
+    from walletguard.session import scratch_path
+    from walletguard.sources.sinks import write_stage
     train, test = train_test(spark, folder)
-    return M.wide_feature_tables(train, test)
+    table = M.wide_feature_tables(train, test)
+    out_dir = out_dir or scratch_path(spark, "wide-features")
+    write_stage(table, out_dir, partition_by="split")
+    return spark.read.parquet(out_dir).select(*table.columns)
 
 
 _LEDGER_ROW_COLUMNS = ("id, fraud_flag, period, operation, amount, origin_account, destination_account, "
