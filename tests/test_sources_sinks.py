@@ -48,3 +48,22 @@ def test_stage_round_trip(spark, data_root):
     write_stage(train, os.path.join(work, "train"), partition_by="period")
     back = spark.read.parquet(os.path.join(work, "train")).select(*train.columns)
     assert back.exceptAll(train).count() == 0 and train.exceptAll(back).count() == 0
+
+
+def test_blended_submission_is_not_written_when_a_check_fails(spark, data_root):
+    from walletguard.operators.scores import SubmissionRejected
+    from walletguard.plans import score_jobs as SJ
+    src = os.path.join(data_root, "sf0.01")
+    work = tempfile.mkdtemp(prefix="wg-badsub-", dir="/tmp")
+    # Made-up broken input: the stored test scores lose every id starting with 'tx_0'.
+    ms = tables.read_model_scores(spark, src).where(~F.col("id").startswith("tx_0"))
+    ms.write.parquet(os.path.join(work, "model_scores.parquet"))
+    for name in ("test_transfers", "score_template", "train_transfers"):
+        spark.read.parquet(os.path.join(src, f"{name}.parquet")).write.parquet(os.path.join(work, f"{name}.parquet"))
+    out = os.path.join(work, "out", "submission.csv")
+    with pytest.raises(SubmissionRejected):
+        SJ.write_blended_submission(spark, work, out)
+    assert not os.path.exists(out)
+    good = os.path.join(work, "good.csv")
+    SJ.write_blended_submission(spark, src, good)
+    assert os.path.exists(good)
