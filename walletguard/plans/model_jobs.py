@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from walletguard.functions import ledger as L
 from walletguard.operators import encoders as E
 from walletguard.operators.cleaning import clip_scores
+from walletguard.operators.ordering import seeded_positions
 from walletguard.operators.scores import assert_valid_submission, average_precision, rank_blend
 from walletguard.operators.splits import stratified_folds, stratified_holdout
 from walletguard.plans import boosting as B
@@ -43,7 +44,7 @@ class RecipeResult:
     metrics: dict = field(default_factory=dict)
 
 
-def _ap(scored: DataFrame, score: str = "score", label: str = S.LABEL) -> float | None:
+def scored_average_precision(scored: DataFrame, score: str = "score", label: str = S.LABEL) -> float | None:
     lab = scored.select(F.col(score).alias("score"), F.col(label).cast("int").alias("label"))
     return average_precision(lab, by=[]).first()["average_precision"]
 
@@ -151,7 +152,7 @@ def seed_ensemble(matrix: DataFrame, features: list[str], families=None, seeds=S
         def run():
             res = B.early_stopping(fit, valid, features, fam.preset, seed, weight)
             v = B.truncated_scores(res.model, valid, features, res.best, keep=(S.ID, S.LABEL))
-            ap = _ap(v)
+            ap = scored_average_precision(v)
             rounds = B.refit_rounds(res.best, REFIT_SCALE, fam.refit_floor)
             final = B.fit_booster(refit, features, fam.preset, seed, rounds, weight)
             t = B.score(final, test, features)
@@ -189,7 +190,7 @@ def _blend_valid_ap(scores: DataFrame, matrix: DataFrame) -> float | None:
     as_models = scores.select(S.ID, "split", "model_family", F.col("seed").alias("model_run"), "score")
     blended = rank_blend(as_models.where(F.col("split") == "valid"))
     labels = matrix.where(F.col("split") == "valid").select(S.ID, S.LABEL)
-    return _ap(blended.join(labels, S.ID).withColumnRenamed(S.TARGET, "score"))
+    return scored_average_precision(blended.join(labels, S.ID).withColumnRenamed(S.TARGET, "score"))
 
 
 def seed_rank_recipe(spark: SparkSession, folder: str, out_path: str | None = None, seeds=SEEDS,
@@ -240,13 +241,13 @@ def _two_model_mean(spark: SparkSession, folder: str, matrix: DataFrame, feature
             rounds = B.refit_rounds(res.best, scale, 1)
             t = B.score(B.fit_booster(refit, features, family, seed, rounds, weight), test, features)
             return materialise(v), materialise(t), {"family": family.name, "best": res.best, "refit": rounds,
-                                                     "valid_ap": _ap(v)}
+                                                     "valid_ap": scored_average_precision(v)}
         return run
 
     (v1, t1, m1), (v2, t2, m2) = B.run_parallel([task(f) for f in families], 2)
     vmean = v1.join(v2.withColumnRenamed("score", "s2").drop(S.LABEL), S.ID).withColumn(
         "score", (F.col("score") + F.col("s2")) / 2)
-    metrics = {"models": [m1, m2], "mean_valid_ap": _ap(vmean)}
+    metrics = {"models": [m1, m2], "mean_valid_ap": scored_average_precision(vmean)}
     log.info("two-model blend: %s", metrics)
     tmean = clip_scores(t1.join(t2.withColumnRenamed("score", "s2"), S.ID).select(
         S.ID, ((F.col("score") + F.col("s2")) / 2).alias(S.TARGET)))
@@ -279,7 +280,7 @@ def temporal_recipe(spark: SparkSession, folder: str, seed: int = 42, out_path:
     model = B.fit_booster(m.where(F.col("split") == "refit"), M.TEMPORAL_FEATURES, family, seed,
                           B.refit_rounds(res.best), weight)
     importances = B.split_counts(model, M.TEMPORAL_FEATURES, spark)
-    metrics = {"best": res.best, "valid_ap": _ap(v), "importances": importances}
+    metrics = {"best": res.best, "valid_ap": scored_average_precision(v), "importances": importances}
     log.info("temporal recipe: best %d, validation AP %s", res.best, metrics["valid_ap"])
     imp = spark.createDataFrame([(f, float(c)) for f, c in sorted(importances.items())],
                                 "feature string, importance double")
@@ -338,7 +339,7 @@ def cross_validate(matrix: DataFrame, k: int = 5, seed: int = 42, parallelism: i
             oof = materialise(B.truncated_scores(model, held, OOF_FEATURES, res.best, keep=(S.ID, "fold", S.LABEL)))
             tst = materialise(B.truncated_scores(model, test, OOF_FEATURES, res.best))
             counts = B.split_counts(model, OOF_FEATURES, matrix.sparkSession)
-            return oof, tst, {"fold": fold, "best": res.best, "ap": _ap(oof)}, counts
+            return oof, tst, {"fold": fold, "best": res.best, "ap": scored_average_precision(oof)}, counts
         return run
 
     results = B.run_parallel([task(f) for f in range(k)], parallelism)
@@ -348,7 +349,7 @@ def cross_validate(matrix: DataFrame, k: int = 5, seed: int = 42, parallelism: i
         oof = oof.unionByName(r[0])
         tst = tst.unionByName(r[1])
     test_mean = tst.groupBy(S.ID).agg((F.sum("score") / F.lit(float(k))).alias(S.TARGET))
-    pooled = _ap(oof)
+    pooled = scored_average_precision(oof)
     log.info("out-of-fold AP per fold %s, pooled %s", [r[2] for r in results], pooled)
     return {"oof": oof, "test": clip_scores(test_mean), "folds": [r[2] for r in results], "pooled_ap": pooled,
             "importances": [r[3] for r in results]}
@@ -421,7 +422,7 @@ def starter_recipe(spark: SparkSession, folder: str, seed: int = 42, out_path: s
     vfit = materialise(starter_features(fit, fit))
     vval = starter_features(valid, fit)
     vmodel = B.fit_booster(vfit, STARTER_FEATURES, family, seed)
-    valid_ap = _ap(B.score(vmodel, vval, STARTER_FEATURES, keep=(S.ID, S.LABEL)))
+    valid_ap = scored_average_precision(B.score(vmodel, vval, STARTER_FEATURES, keep=(S.ID, S.LABEL)))
     full = materialise(starter_features(train, train))
     model = B.fit_booster(full, STARTER_FEATURES, family, seed)
     scored = clip_scores(B.score(model, starter_features(test, train), STARTER_FEATURES, out=S.TARGET))
@@ -447,7 +448,7 @@ def wide_recipe(spark: SparkSession, folder: str, seed: int = 42, out_path: str
     family = _family("leafwise_wide", overrides)
     weight = B.positive_weight(fit)
     res = B.early_stopping(fit, hold, M.WIDE_FEATURES, family, seed, weight)
-    hold_ap = _ap(B.truncated_scores(res.model, hold, M.WIDE_FEATURES, res.best, keep=(S.ID, S.LABEL)))
+    hold_ap = scored_average_precision(B.truncated_scores(res.model, hold, M.WIDE_FEATURES, res.best, keep=(S.ID, S.LABEL)))
     scored = clip_scores(B.truncated_scores(res.model, wide.where(F.col("split") == "test"), M.WIDE_FEATURES,
                                             res.best, out=S.TARGET))
     log.info("wide recipe: best %d, holdout AP %s", res.best, hold_ap)
@@ -464,8 +465,7 @@ def wide_feature_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 def permutation_importance(model, valid: DataFrame, features: list[str], seed: int = 42) -> list[tuple[str, float]]:
     """AP drop on `valid` when one feature's values are re-paired with other rows (seeded, exact shuffle)."""
-    from walletguard.operators.ordering import seeded_positions
-    base = _ap(B.score(model, valid, features, keep=(S.ID, S.LABEL)))
+    base = scored_average_precision(B.score(model, valid, features, keep=(S.ID, S.LABEL)))
     out = []
     pos = seeded_positions(valid, [], S.ID, seed, "_to")
     pos = seeded_positions(pos, [], S.ID, seed + 1, "_from")
@@ -473,7 +473,7 @@ def permutation_importance(model, valid: DataFrame, features: list[str], seed: i
     for f in features:
         donor = pos.select(F.col("_from").alias("_to"), F.col(f).alias("_donor"))
         shuffled = pos.join(donor, "_to").withColumn(f, F.col("_donor")).drop("_donor")
-        ap = _ap(B.score(model, shuffled, features, keep=(S.ID, S.LABEL)))
+        ap = scored_average_precision(B.score(model, shuffled, features, keep=(S.ID, S.LABEL)))
         out.append((f, (base or 0.0) - (ap or 0.0)))
     return out
 
