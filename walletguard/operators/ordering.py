@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from walletguard.session import materialise
+
 DEFAULT_BUCKETS = None
 # Range boundaries are searched in blocks of this many.
 BLOCK = 64
@@ -79,7 +81,9 @@ def _bucketed(distinct: DataFrame, group_cols: Sequence[str], order_col: str, bu
         tagged = distinct.join(bounds, list(group_cols), "inner")
     else:
         tagged = distinct.crossJoin(F.broadcast(bounds))
-    return tagged.withColumn("_bucket", bucket).drop("_bounds", "_coarse")
+    tagged = tagged.withColumn("_bucket", bucket).drop("_bounds", "_coarse")
+    # Sampled boundaries may differ if a lost stage is recomputed; pin one assignment for every branch.
+    return materialise(tagged)
 
 
 def _count_below(value: Column) -> Column:
