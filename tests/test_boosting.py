@@ -84,3 +84,16 @@ def test_starter_pipeline_imputes_exact_medians_and_scores(spark, data_root):
     assert scores.count() == test.count()
     assert scores.where("target is null or target < 0 or target > 1").count() == 0
     assert starter_features is not None
+
+
+def test_speculative_stopping_matches_sequential(spark, matrix):
+    fit, valid = matrix.where(F.col("split") == "fit"), matrix.where(F.col("split") == "valid")
+    family = B.preset("leafwise_seeded", patience=2, max_rounds=24)
+    weight = B.positive_weight(fit)
+    plain = B.early_stopping(fit, valid, M.LEDGER_FEATURES, family, 42, weight, first_chunk=3)
+    fast = B.early_stopping(fit, valid, M.LEDGER_FEATURES, family, 42, weight, first_chunk=3, speculate=True)
+    assert fast.best == plain.best
+    assert [r for r, _ in fast.rounds] == [r for r, _ in plain.rounds]
+    assert [v for _, v in fast.rounds] == pytest.approx([v for _, v in plain.rounds])
+    # No speculative job is left running once the result is returned.
+    assert not spark.sparkContext.statusTracker().getActiveJobsIds()

@@ -15,8 +15,10 @@ average precision.  Only the model itself, never data, reaches the driver.
 
 from __future__ import annotations
 
+import logging
 import math
-from concurrent.futures import ThreadPoolExecutor
+import uuid
+from concurrent.futures import ThreadPoolExecutor, TimeoutError
 from dataclasses import dataclass, replace
 from collections.abc import Callable, Sequence
 
@@ -26,8 +28,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-import logging
-
 from walletguard.operators.scores import average_precision
 from walletguard.session import scratch_path
 from walletguard.sources import schema as S
@@ -270,29 +270,60 @@ def _stop_point(values: list[tuple[int, float | None]], patience: int, higher_be
 
 
 def early_stopping(fit: DataFrame, valid: DataFrame, features: Sequence[str], family: Preset, seed: int,
-                   pos_weight: float | None, label: str = S.LABEL, first_chunk: int | None = None
-                   ) -> StoppingResult:
+                   pos_weight: float | None, label: str = S.LABEL, first_chunk: int | None = None,
+                   speculate: bool = False) -> StoppingResult:
     """Fit, score every round on `valid`, and stop `patience` rounds after the best.
 
     Fits grow geometrically (patience + 100 rounds, then doubled) until the
     patience runs out or the preset's maximum is reached; only rounds up to
     the stopping point are reported.  Boosting is deterministic for a seed,
-    so a longer fit repeats the shorter one's first trees.
+    so a longer fit repeats the shorter one's first trees.  With `speculate`
+    the next, doubled fit already runs while the current one is judged, and
+    is cancelled (by its Spark job group) when it is not needed.
     """
     higher = family.stop_metric == "ap"
     rounds = min(family.max_rounds, first_chunk or (family.patience + 100))
-    while True:
-        model = fit_booster(fit, features, family, seed, rounds, pos_weight, label)
-        if higher:
-            values = staged_average_precision(model, valid, features, label)
-        else:
-            values = staged_log_loss(model, valid, features, label)
-        best, stop = _stop_point(values, family.patience, higher, family.max_rounds)
-        log.info("%s seed %d: %d rounds fitted, best so far %d, stopped at %s", family.name, seed, rounds, best, stop)
-        if stop is not None or rounds >= family.max_rounds:
-            last = stop if stop is not None else rounds
-            return StoppingResult([(r, v) for r, v in values if r <= last], best, model, family.stop_metric)
-        rounds = min(family.max_rounds, rounds * 2)
+    sc = fit.sparkSession.sparkContext
+    tag = uuid.uuid4().hex[:12]
+
+    def fit_rounds(n: int) -> GBTClassificationModel:
+        if speculate:
+            sc.setJobGroup(f"{tag}-{n}", f"boosting {family.name} for {n} rounds", True)
+        return fit_booster(fit, features, family, seed, n, pos_weight, label)
+
+    pool = ThreadPoolExecutor(max_workers=2) if speculate else None
+    futures = {}
+    try:
+        while True:
+            following = min(family.max_rounds, rounds * 2)
+            if speculate:
+                for n in (rounds, following):
+                    if n not in futures:
+                        futures[n] = pool.submit(fit_rounds, n)
+                model = futures[rounds].result()
+            else:
+                model = fit_rounds(rounds)
+            if higher:
+                values = staged_average_precision(model, valid, features, label)
+            else:
+                values = staged_log_loss(model, valid, features, label)
+            best, stop = _stop_point(values, family.patience, higher, family.max_rounds)
+            log.info("%s seed %d: %d rounds fitted, best so far %d, stopped at %s", family.name, seed, rounds, best,
+                     stop)
+            if stop is not None or rounds >= family.max_rounds:
+                last = stop if stop is not None else rounds
+                return StoppingResult([(r, v) for r, v in values if r <= last], best, model, family.stop_metric)
+            rounds = following
+    finally:
+        if pool is not None:
+            for n, fut in futures.items():
+                while not fut.done():
+                    sc.cancelJobGroup(f"{tag}-{n}")
+                    try:
+                        fut.exception(timeout=0.5)
+                    except TimeoutError:
+                        pass
+            pool.shutdown(wait=True)
 
 
 def refit_rounds(best: int, scale: float = 1.0, floor: int = 1) -> int:

@@ -90,7 +90,7 @@ def early_stopping_curve(spark: SparkSession, folder: str, seed: int = 42,
     m = _matrix(M.ledger_feature_matrix(train, test))
     fit, valid = m.where(F.col("split") == "fit"), m.where(F.col("split") == "valid")
     return B.early_stopping(fit, valid, M.LEDGER_FEATURES, _family("leafwise_seeded", overrides), seed,
-                            B.positive_weight(fit))
+                            B.positive_weight(fit), speculate=True)
 
 
 def early_stopping_round(spark: SparkSession, folder: str, seed: int = 42, overrides: dict | None = None) -> DataFrame:
@@ -108,7 +108,7 @@ def refit_full_and_score(spark: SparkSession, folder: str, seed: int = 42, overr
     fit, valid = m.where(F.col("split") == "fit"), m.where(F.col("split") == "valid")
     family = _family("leafwise_seeded", overrides)
     weight = B.positive_weight(fit)
-    res = B.early_stopping(fit, valid, M.LEDGER_FEATURES, family, seed, weight)
+    res = B.early_stopping(fit, valid, M.LEDGER_FEATURES, family, seed, weight, speculate=True)
     rounds = B.refit_rounds(res.best, REFIT_SCALE, 1)
     model = B.fit_booster(m.where(F.col("split") == "refit"), M.LEDGER_FEATURES, family, seed, rounds, weight)
     scored = B.score(model, m.where(F.col("split") == "test"), M.LEDGER_FEATURES, out=S.TARGET)
@@ -236,7 +236,7 @@ def _two_model_mean(spark: SparkSession, folder: str, matrix: DataFrame, feature
 
     def task(family: B.Preset):
         def run():
-            res = B.early_stopping(fit, valid, features, family, seed, weight)
+            res = B.early_stopping(fit, valid, features, family, seed, weight, speculate=True)
             v = B.truncated_scores(res.model, valid, features, res.best, keep=(S.ID, S.LABEL))
             rounds = B.refit_rounds(res.best, scale, 1)
             t = B.score(B.fit_booster(refit, features, family, seed, rounds, weight), test, features)
@@ -275,7 +275,7 @@ def temporal_recipe(spark: SparkSession, folder: str, seed: int = 42, out_path:
     fit, valid = m.where(F.col("split") == "fit"), m.where(F.col("split") == "valid")
     family = _family("leafwise_regularised", overrides)
     weight = B.positive_weight(fit)
-    res = B.early_stopping(fit, valid, M.TEMPORAL_FEATURES, family, seed, weight)
+    res = B.early_stopping(fit, valid, M.TEMPORAL_FEATURES, family, seed, weight, speculate=True)
     v = B.truncated_scores(res.model, valid, M.TEMPORAL_FEATURES, res.best, keep=(S.ID, S.LABEL))
     model = B.fit_booster(m.where(F.col("split") == "refit"), M.TEMPORAL_FEATURES, family, seed,
                           B.refit_rounds(res.best), weight)
@@ -447,7 +447,7 @@ def wide_recipe(spark: SparkSession, folder: str, seed: int = 42, out_path: str
     fit, hold = labelled.where(~F.col("holdout")), labelled.where(F.col("holdout"))
     family = _family("leafwise_wide", overrides)
     weight = B.positive_weight(fit)
-    res = B.early_stopping(fit, hold, M.WIDE_FEATURES, family, seed, weight)
+    res = B.early_stopping(fit, hold, M.WIDE_FEATURES, family, seed, weight, speculate=True)
     hold_ap = scored_average_precision(B.truncated_scores(res.model, hold, M.WIDE_FEATURES, res.best, keep=(S.ID, S.LABEL)))
     scored = clip_scores(B.truncated_scores(res.model, wide.where(F.col("split") == "test"), M.WIDE_FEATURES,
                                             res.best, out=S.TARGET))
