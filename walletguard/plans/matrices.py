@@ -31,10 +31,18 @@ def _te(k: float) -> F.Column:
     return F.try_divide(F.col("_s") + F.lit(k) * F.col("_g"), F.col("_n") + F.lit(k))
 
 
-def origin_statistics(source: DataFrame, k: float = SMOOTHING, label: str = S.LABEL) -> DataFrame:
+def source_totals(source: DataFrame, label: str = S.LABEL) -> DataFrame:
+    """One row per source: fraud rate and non-null sender and receiver counts, in one scan."""
+    return source.agg(F.avg(F.col(label).cast("double")).alias("_g"),
+                      F.count(F.col(S.ORIGIN)).alias("_total_origin"),
+                      F.count(F.col(S.DESTINATION)).alias("_total_destination"))
+
+
+def origin_statistics(source: DataFrame, k: float = SMOOTHING, label: str = S.LABEL,
+                      totals: DataFrame | None = None) -> DataFrame:
     """Per sender in `source`: target encoding, frequency and profile in one aggregate."""
-    g = source.agg(F.avg(F.col(label).cast("double")).alias("_g"),
-                   F.count(F.col(S.ORIGIN)).alias("_total"))
+    g = (totals if totals is not None else source_totals(source, label)).select(
+        "_g", F.col("_total_origin").alias("_total"))
     agg = source.where(F.col(S.ORIGIN).isNotNull()).groupBy(S.ORIGIN).agg(
         F.count(F.lit(1)).alias("_n"), F.sum(F.col(label).cast("double")).alias("_s"),
         F.count_distinct(S.PERIOD).alias("orig_n_periods"),
@@ -48,10 +56,11 @@ def origin_statistics(source: DataFrame, k: float = SMOOTHING, label: str = S.LA
         "orig_amount_mean", "orig_amount_std", "orig_amount_max")
 
 
-def destination_statistics(source: DataFrame, k: float = SMOOTHING, label: str = S.LABEL) -> DataFrame:
+def destination_statistics(source: DataFrame, k: float = SMOOTHING, label: str = S.LABEL,
+                           totals: DataFrame | None = None) -> DataFrame:
     """Per receiver in `source`: target encoding, frequency and profile in one aggregate."""
-    g = source.agg(F.avg(F.col(label).cast("double")).alias("_g"),
-                   F.count(F.col(S.DESTINATION)).alias("_total"))
+    g = (totals if totals is not None else source_totals(source, label)).select(
+        "_g", F.col("_total_destination").alias("_total"))
     agg = source.where(F.col(S.DESTINATION).isNotNull()).groupBy(S.DESTINATION).agg(
         F.count(F.lit(1)).alias("_n"), F.sum(F.col(label).cast("double")).alias("_s"),
         F.count_distinct(S.ORIGIN).alias("dest_n_orig"),
@@ -62,8 +71,10 @@ def destination_statistics(source: DataFrame, k: float = SMOOTHING, label: str =
         F.col("_n").alias("dest_n_tx"), "dest_n_orig", "dest_amount_mean", "dest_amount_std")
 
 
-def operation_statistics(source: DataFrame, k: float = SMOOTHING, label: str = S.LABEL) -> DataFrame:
-    g = source.agg(F.avg(F.col(label).cast("double")).alias("_g"))
+def operation_statistics(source: DataFrame, k: float = SMOOTHING, label: str = S.LABEL,
+                         totals: DataFrame | None = None) -> DataFrame:
+    """Per operation in `source`: smoothed target encoding."""
+    g = (totals if totals is not None else source_totals(source, label)).select("_g")
     agg = source.where(F.col(S.OPERATION).isNotNull()).groupBy(S.OPERATION).agg(
         F.count(F.lit(1)).alias("_n"), F.sum(F.col(label).cast("double")).alias("_s"))
     return agg.crossJoin(F.broadcast(g)).select(S.OPERATION, _te(k).alias("operation_te"))
@@ -107,9 +118,9 @@ class AccountStatistics:
                 out = out.unionByName(p)
             return out
 
-        self.rate = stack([tag(src.agg(F.avg(F.col(label).cast("double")).alias("_g_all")), v)
-                           for v, src in named.items()])
-        self.tables = {key: stack([tag(builders[key](src, k, label), v) for v, src in named.items()])
+        totals = {v: source_totals(src, label) for v, src in named.items()}
+        self.rate = stack([tag(totals[v].select(F.col("_g").alias("_g_all")), v) for v in named])
+        self.tables = {key: stack([tag(builders[key](src, k, label, totals[v]), v) for v, src in named.items()])
                        for key in keys}
 
     def materialised(self, persist) -> "AccountStatistics":
