@@ -135,3 +135,13 @@ def test_histogram_of_a_constant_series_puts_everything_in_bin_zero(spark):
     out = sorted(R.histogram(df, "v", 4, density=True).collect(), key=lambda r: r["bin"])
     assert [r["n"] for r in out] == [5, 0, 0, 0]
     assert out[0]["bin_low"] == 7.0 and out[0]["bin_high"] == 7.0 and out[0]["density"] is None
+
+
+def test_eda_report_names_every_table(spark, data_root):
+    reports = RJ.eda_report(spark, os.path.join(data_root, "sf0.001"))
+    assert len(reports) == 26
+    for name in ("class_balance", "rate_by_amount_quantile", "box_stats_by_operation_class", "top_fraud_destinations",
+                 "test_accounts_seen_in_train", "sample_per_class", "numeric_density_curves"):
+        assert reports[name].count() > 0
+    index = RJ.eda_report_index(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert {r["table_name"] for r in index} == set(reports)
