@@ -289,28 +289,26 @@ def box_stats(df: DataFrame, value: Column, by: Sequence[str]) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Lower-triangle Pearson correlations over pairwise non-null rows, NULL for constant columns.
 
-    One aggregate computes every pair as covariance / (deviation · deviation)
-    with `try_divide`, so a constant column gives NULL (the built-in `corr`
-    raises a division by zero under ANSI mode).
+    Each row becomes one (pair, x, y) row per pair with both values present,
+    and one grouped aggregate computes covariance / (deviation · deviation)
+    per pair with `try_divide`, so a constant column gives NULL (the
+    built-in `corr` raises a division by zero under ANSI mode).  Pairs with no
+    complete row still appear, with n_pairs 0.
     """
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[:i]]
-    aggs = []
-    for a, b in pairs:
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        xa = F.when(both, F.col(a).cast("double"))
-        xb = F.when(both, F.col(b).cast("double"))
-        aggs.append(F.struct(
-            F.try_divide(F.covar_samp(xa, xb), F.stddev_samp(xa) * F.stddev_samp(xb)).alias("r"),
-            F.count_if(both).alias("n")).alias(f"{a}__{b}"))
-    row = df.agg(*aggs)
-    items = []
-    for a, b in pairs:
-        k = f"`{a}__{b}`"
-        r = F.col(f"{k}.r")
-        ok = (F.col(f"{k}.n") >= 2) & ~F.isnan(r) & (F.abs(r) <= 1.0 + 1e-9)
-        items.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                              F.when(ok, r).alias("correlation"), F.col(f"{k}.n").cast("long").alias("n_pairs")))
-    return row.select(F.explode(F.array(*items)).alias("r")).select("r.*")
+    items = [F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(a).cast("double").alias("x"),
+                      F.col(b).cast("double").alias("y")) for a, b in pairs]
+    long = (df.select(F.explode(F.array(*items)).alias("p")).select("p.*")
+            .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
+    stats = long.groupBy("column_a", "column_b").agg(
+        F.try_divide(F.covar_samp("x", "y"), F.stddev_samp("x") * F.stddev_samp("y")).alias("r"),
+        F.count(F.lit(1)).alias("n"))
+    names = df.sparkSession.createDataFrame(pairs, "column_a string, column_b string")
+    r = F.col("r")
+    ok = (F.coalesce(F.col("n"), F.lit(0)) >= 2) & ~F.isnan(r) & (F.abs(r) <= 1.0 + 1e-9)
+    return names.join(stats, ["column_a", "column_b"], "left").select(
+        "column_a", "column_b", F.when(ok, r).alias("correlation"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n_pairs"))
 
 
 class RepeatedEdges(ValueError):
