@@ -9,6 +9,7 @@ words with a failing pair are merged step by step.
 from __future__ import annotations
 
 import heapq
+import itertools
 import json
 from collections.abc import Iterator
 
@@ -18,13 +19,14 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from walletguard.llm.chunk_cache import ChunkCache, slices
 
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Below this code point the pattern above and the tokenizers library agree on every character's class.
 COMMON_CHARACTERS_END = "Ԁ"
-TEXT_SLICE = 4_000_000
+TEXT_SLICE = 1_000_000
 SHORT_WORD = 64
 NEVER = 1 << 31
 
@@ -75,7 +77,10 @@ class MergeTable:
         for t, x, y, ok in zip(made.tolist(), a.tolist(), b.tolist(), sound.tolist()):
             keeps[t] = ok and keeps[x] and keeps[y]
         self.proposals = {self.token_bytes[i]: i for i in vocab.values() if keeps[i]}
-        self.longest = max(map(len, self.proposals))
+        # The longest token that starts with the same two bytes bounds the search.
+        self.longest: dict[bytes, int] = {}
+        for token in self.proposals:
+            self.longest[token[:2]] = max(len(token), self.longest.get(token[:2], 1))
         self.pattern = regex.compile(PIECE)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
@@ -108,9 +113,11 @@ class MergeTable:
 
     def propose(self, word: bytes) -> list[int]:
         """The longest known token at each place, from left to right."""
-        out, at, end, known = [], 0, len(word), self.proposals
+        out, at, end, known, longest = [], 0, len(word), self.proposals, self.longest
         while at < end:
-            stop = min(end, at + self.longest)
+            stop = at + longest.get(word[at:at + 2], 1)
+            if stop > end:
+                stop = end
             while (token := known.get(word[at:stop])) is None:
                 stop -= 1
             out.append(token)
@@ -144,7 +151,7 @@ class MergeTable:
         at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
         return np.where(self.pair_keys[at] == key, self.pair_order[at], NEVER)
 
-    def merge_together(self, words: list[bytes]) -> list[list[int]]:
+    def merge_together(self, words: list[bytes]) -> list[bytes]:
         """Exact merging of many short words side by side: each round does the next merge of every word."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         ids = self.byte_tokens[np.frombuffer(b"".join(words), np.uint8)]
@@ -152,15 +159,16 @@ class MergeTable:
         ranks = np.full(len(ids), NEVER)
         inside = np.flatnonzero(owner[1:] == owner[:-1])
         ranks[inside] = self.pair_ranks(ids[inside], ids[inside + 1])
-        out: list[list[int]] = [[]] * len(words)
+        out = [b""] * len(words)
         while len(ids):
             first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
             size = np.diff(np.r_[first, len(ids)])
             # The order and the place in one number: the least is the leftmost of the earliest merges.
             least = np.minimum.reduceat(ranks * len(ids) + np.arange(len(ids)), first)
             ended = least >= NEVER * len(ids)
+            packed = ids.astype("<u4").tobytes()
             for at, n, w in zip(first[ended].tolist(), size[ended].tolist(), owner[first[ended]].tolist()):
-                out[w] = ids[at:at + n].tolist()
+                out[w] = packed[4 * at:4 * (at + n)]
             at = least[~ended] % len(ids)
             ids[at] = self.made[ranks[at]]
             stays = np.repeat(~ended, size)
@@ -174,23 +182,25 @@ class MergeTable:
             ranks[joined] = self.pair_ranks(ids[joined], ids[joined + 1])
         return out
 
-    def encode_words(self, words: list[bytes]) -> list[list[int]]:
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word: proposed for all, checked together, merged where the check fails."""
         proposed = [self.propose(w) for w in words]
         counts = np.fromiter(map(len, proposed), dtype=np.int64, count=len(words))
-        flat = np.fromiter((i for p in proposed for i in p), dtype=np.int64, count=int(counts.sum()))
+        flat = np.fromiter(itertools.chain.from_iterable(proposed), dtype=np.int64, count=int(counts.sum()))
         owner = np.repeat(np.arange(len(words)), counts)
         inside = np.flatnonzero(owner[1:] == owner[:-1])
         pairs, at = np.unique(flat[inside] * self.size + flat[inside + 1], return_inverse=True)
         apart = self.stays_apart(pairs // self.size, pairs % self.size)[at]
+        packed, ends = flat.astype("<u4").tobytes(), (4 * np.cumsum(counts)).tolist()
+        found = [packed[a:b] for a, b in zip([0, *ends], ends)]
         failed = np.unique(owner[inside[~apart]]).tolist()
         short = [i for i in failed if len(words[i]) <= SHORT_WORD]
         for i, ids in zip(short, self.merge_together([words[i] for i in short]), strict=True):
-            proposed[i] = ids
+            found[i] = ids
         for i in failed:
             if len(words[i]) > SHORT_WORD:
-                proposed[i] = self.merge(words[i])
-        return proposed
+                found[i] = np.array(self.merge(words[i]), "<u4").tobytes()
+        return found
 
     def pieces(self, text: str) -> list[str]:
         """The text cut at special tokens and into the pieces that merging never leaves."""
@@ -206,12 +216,13 @@ class MergeTable:
 
     def encode_chunks(self, chunks: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each chunk."""
-        cut = [self.pieces(c) for c in chunks]
-        words = list({p for pieces in cut for p in pieces if p not in self.special})
-        packed = {s: np.array([i], "<u4").tobytes() for s, i in self.special.items()}
-        found = self.encode_words([w.encode() for w in words])
-        packed.update((w, np.array(ids, "<u4").tobytes()) for w, ids in zip(words, found, strict=True))
-        return [b"".join([packed[p] for p in pieces]) for pieces in cut]
+        whole = "".join(chunks)
+        plain = not (self.specials and self.specials.search(whole)) and max(whole, default="") < COMMON_CHARACTERS_END
+        cut = list(map(self.pattern.findall if plain else self.pieces, chunks))
+        words = list({*itertools.chain.from_iterable(cut)} - self.special.keys())
+        packed = dict(zip(words, self.encode_words([w.encode() for w in words]), strict=True))
+        packed |= {s: np.array([i], "<u4").tobytes() for s, i in self.special.items()}
+        return [packed[pieces[0]] if len(pieces) == 1 else b"".join([packed[p] for p in pieces]) for pieces in cut]
 
     def decode(self, ids: bytes) -> str:
         """The text of little-endian unsigned 32-bit ids, special tokens included."""
@@ -237,24 +248,31 @@ def table_of(path: str) -> tuple[MergeTable, ChunkCache]:
     return _tables[path]
 
 
-def encode_text(text: Column, tokenizer_file: str) -> Column:
-    """Token ids of a text column as a binary of little-endian unsigned 32-bit integers.
+def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text", to: str = "token_ids", decoded: str | None = None) -> DataFrame:
+    """`docs` with the token ids of each whole text in column `to`: a binary of little-endian unsigned 32-bit integers.
 
     Null counts as the empty text, whose ids are the empty binary.  Text that
     spells a special token gets that token's id.  `tokenizer_file` is a byte-level
-    BPE file of the tokenizers library that every worker can read.
+    BPE file of the tokenizers library that every worker can read.  With
+    `decoded`, a column of that name gets the text that the ids decode to.  New columns
+    replace those that had their names.
     """
+    new = {to: "binary"} | ({decoded: "string"} if decoded else {})
+    kept = [f for f in docs.schema.fields if f.name not in new]
+    schema = T.StructType([*kept, *(T.StructField(n, T.BinaryType() if k == "binary" else T.StringType()) for n, k in new.items())])
 
-    @F.arrow_udf("binary")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        _, cache = table_of(tokenizer_file)
-        for texts in batches:
-            found: list[bytes] = []
-            for a, b in slices(pc.binary_length(texts).to_pylist(), TEXT_SLICE):
-                found += cache.encode(texts[a:b].to_pylist())
-            yield pa.array(found, pa.binary())
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, cache = table_of(tokenizer_file)
+        for batch in batches:
+            texts = batch[text]
+            for a, b in slices(pc.fill_null(pc.binary_length(texts), 0).to_pylist(), TEXT_SLICE):
+                ids = cache.encode([t or "" for t in texts[a:b].to_pylist()])
+                columns = [batch[f.name][a:b] for f in kept] + [pa.array(ids, pa.binary())]
+                if decoded:
+                    columns.append(pa.array([table.decode(x) for x in ids], pa.string()))
+                yield pa.record_batch(columns, names=schema.names)
 
-    return encode(F.coalesce(text, F.lit("")))
+    return docs.mapInArrow(encode, schema)
 
 
 def decode_ids(ids: Column, tokenizer_file: str) -> Column:
@@ -269,11 +287,6 @@ def decode_ids(ids: Column, tokenizer_file: str) -> Column:
     return decode(ids)
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text", to: str = "token_ids") -> DataFrame:
-    """`docs` with the token ids of each whole text in column `to`, which replaces a column of that name."""
-    return docs.withColumn(to, encode_text(F.col(text), tokenizer_file))
-
-
 def round_trip_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Encode every document, decode the ids again and give digests of both.
 
@@ -282,9 +295,8 @@ def round_trip_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     tells whether the decoded text is the original one.  One row per input row;
     null text counts as empty.
     """
-    coded = encode_documents(docs.select("doc_id", "text"), tokenizer_file)
-    back = coded.withColumn("decoded", decode_ids(F.col("token_ids"), tokenizer_file))
-    return back.select(
+    coded = encode_documents(docs.select("doc_id", "text"), tokenizer_file, decoded="decoded")
+    return coded.select(
         "doc_id",
         F.expr("cast(octet_length(token_ids) div 4 as bigint)").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -20,11 +20,12 @@ class ChunkCache:
     """Encode texts to little-endian unsigned 32-bit ids through a bounded memory of chunks.
 
     `encode_chunks` turns a list of chunks into one ids `bytes` each.  The memory
-    is emptied when it holds more than `capacity` chunks, so it never grows with
-    the corpus; an emptied memory costs time, never a different result.
+    forgets what the latest texts don't use when it holds more than `capacity`
+    chunks, so it never grows with the corpus; forgetting costs time, never a
+    different result.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]], capacity: int = 800_000):
+    def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]], capacity: int = 300_000):
         self.encode_chunks, self.capacity = encode_chunks, capacity
         self.whole: dict[str, bytes] = {}
         self.spaced: dict[str, bytes] = {}  # chunks that follow a space, or begin with a line feed
@@ -35,8 +36,6 @@ class ChunkCache:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        if len(self.whole) + len(self.spaced) > self.capacity:
-            self.whole, self.spaced = {}, {}
         cut: list[tuple[list[str], list[str]]] = []
         whole: set[str] = set()
         spaced: set[str] = set()
@@ -49,6 +48,9 @@ class ChunkCache:
             whole.update(first)
             spaced.update(rest)
             cut.append((first, rest))
+        if len(self.whole) + len(self.spaced) > self.capacity:
+            self.whole = {c: self.whole[c] for c in whole if c in self.whole}
+            self.spaced = {c: self.spaced[c] for c in spaced if c in self.spaced}
         self._learn(self.whole, whole, str)
         self._learn(self.spaced, spaced, lambda c: c if c[:1] == "\n" else " " + c)
         of_whole, of_spaced = self.whole.__getitem__, self.spaced.__getitem__

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.sql import Window as W
 from walletguard.llm.chunk_cache import ChunkCache, slices
 from walletguard.llm.staging import staged
 
-TEXT_SLICE = 4_000_000
+TEXT_SLICE = 1_000_000
 BLOCK_BYTES = 1 << 20
 DICTIONARY_BYTES = 64 << 10
 #: The dictionary is fitted on this many documents, none longer than so many characters.
@@ -52,7 +53,7 @@ def encoder_of(path: str) -> ChunkCache:
         tokenizer.no_padding()
 
         def encode_chunks(chunks: list[str]) -> list[bytes]:
-            return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+            return [struct.pack(f"<{len(e)}I", *e.ids) for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
         _encoders[path] = ChunkCache(encode_chunks)
     return _encoders[path]
