@@ -31,6 +31,9 @@ from walletguard.llm.chunk_cache import ChunkCache, slices
 from walletguard.llm.staging import staged
 
 TEXT_SLICE = 1_000_000
+CHUNKS_AT_ONCE = 200
+#: What byte-level vocabularies write for a space and for a line feed.
+SPACE_LETTERS = "\u0120\u010a"
 BLOCK_BYTES = 1 << 20
 DICTIONARY_BYTES = 64 << 10
 #: The dictionary is fitted on this many documents, none longer than so many characters.
@@ -52,9 +55,28 @@ def encoder_of(path: str) -> ChunkCache:
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
-        def encode_chunks(chunks: list[str]) -> list[bytes]:
+        starts = np.zeros(tokenizer.get_vocab_size(), bool)
+        starts[[i for token, i in tokenizer.get_vocab().items() if token[0] in SPACE_LETTERS]] = True
+
+        def encode_one_by_one(chunks: list[str]) -> list[bytes]:
             return [struct.pack(f"<{len(e)}I", *e.ids) for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
+        def encode_chunks(chunks: list[str]) -> list[bytes]:
+            """Chunks that begin with their only space are encoded as one text, whose ids are cut where a space begins."""
+            found: list[bytes] = []
+            for i in range(0, len(chunks), CHUNKS_AT_ONCE):
+                some = chunks[i:i + CHUNKS_AT_ONCE]
+                text = "".join(some)
+                if text.count(" ") + text.count("\n") == len(some) and all(c[:1] in (" ", "\n") for c in some):
+                    ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+                    cuts = (4 * np.flatnonzero(starts[ids])).tolist()
+                    if len(cuts) == len(some):
+                        packed = ids.tobytes()
+                        found += [packed[a:b] for a, b in zip(cuts, [*cuts[1:], len(packed)])]
+                        continue
+                found += encode_one_by_one(some)
+            return found
+
         _encoders[path] = ChunkCache(encode_chunks)
     return _encoders[path]
 
@@ -70,12 +92,13 @@ def encode_batch(texts: pa.Array, path: str, end_id: int) -> Iterator[bytes]:
 def train_dictionary(docs: DataFrame, tokenizer_file: str, end_id: int) -> bytes:
     """A zstandard dictionary fitted on the ids of a bounded sample of short documents.
 
-    The sample holds the documents whose ids hash lowest.  Too few of them to fit
+    The sample holds the documents whose ids hash lowest; only these send their texts.  Too few of them to fit
     tables on serve as plain shared content.
     """
-    sample = (docs.where(F.length("text") <= DICTIONARY_TEXT)
-              .select(F.xxhash64("doc_id").alias("order"), "text").orderBy("order", "text").limit(DICTIONARY_SAMPLE))
-    ids = list(encode_batch(pa.array([r.text for r in sample.collect()], pa.string()), tokenizer_file, end_id))
+    short = docs.where(F.length("text") <= DICTIONARY_TEXT)
+    lowest = [r.doc_id for r in short.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(DICTIONARY_SAMPLE).collect()]
+    sample = short.where(F.col("doc_id").isin([i for i in lowest if i is not None])).select("text").limit(DICTIONARY_SAMPLE).collect()
+    ids = list(encode_batch(pa.array(sorted(r.text for r in sample), pa.string()), tokenizer_file, end_id))
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, ids).as_bytes()
     except zstandard.ZstdError:
@@ -98,7 +121,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int)
     spark.createDataFrame([(name, content)], "dictionary_hash string, dictionary binary").write.parquet(f"{folder}/dictionary")
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor(level=3, dict_data=zstd_dictionary(content), write_dict_id=False)
+        packer = zstandard.ZstdCompressor(level=1, dict_data=zstd_dictionary(content), write_dict_id=False)
         for batch in batches:
             counts, frames = [], []
             for ids in encode_batch(batch["text"], tokenizer_file, end_id):
