@@ -26,7 +26,7 @@ BLOCK_DOCUMENTS, MOST_BLOCKS = 256, 1 << 16
 SHARD_WORDS = 1 << 24
 #: Documents tried at most to fill the gap that whole documents in hash order leave below a source's target.
 GAP_FILLERS = 8
-#: The part of the last block's share that is filled by size, the largest document that fits first.
+#: The part of the last block's share that is filled by size, the largest document that fits first; half as many of the largest at most.
 FILLED_LAST = 0.25
 BROADCAST_CHARACTERS = 32 << 20
 PLAN = ("array<struct<source: string, source_size: bigint, target: double, blocks: bigint, passes: int, whole: bigint, "
@@ -109,7 +109,7 @@ def plan_mix(docs: DataFrame, weights=cyclic_weights, seed: int = 17) -> tuple[D
     listed = placed.groupBy("source").agg(F.first("block").alias("whole"), F.first("gap").alias("gap"), F.array_sort(F.collect_list(F.struct("place", "size"))).alias("docs"))
     prefix = listed.withColumn("taken", F.expr(
         "aggregate(docs, named_struct('until', cast(null as bigint), 'left', gap, 'open', true), (a, d) -> "
-        f"if(a.open and d.size <= a.left - {FILLED_LAST} * gap, named_struct('until', d.place, 'left', a.left - d.size, 'open', true), named_struct('until', a.until, 'left', a.left, 'open', false)))"))
+        f"if(a.open and d.size <= a.left - least({FILLED_LAST} * gap, {GAP_FILLERS / 2} * array_max(transform(docs, x -> x.size))), named_struct('until', d.place, 'left', a.left - d.size, 'open', true), named_struct('until', a.until, 'left', a.left, 'open', false)))"))
     filled = prefix.withColumn("fill", F.expr(
         f"aggregate(sequence(1, {GAP_FILLERS}), named_struct('left', taken.left, 'ids', cast(array() as array<bigint>)), (a, i) -> "
         "transform(array(array_max(transform(filter(docs, d -> d.size > 0 and d.size <= a.left and (taken.until is null or d.place > taken.until) and not array_contains(a.ids, d.place)), "

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from walletguard.llm.chunk_cache import slices
 
 PASSAGE_BYTES = 512
-TEXT_SLICE = 2_000_000
+TEXT_SLICE = 400_000
 #: The model is fitted on at most so many labelled documents, none longer than so many characters.
 TRAINING_DOCUMENTS, TRAINING_TEXT = 2_000, 50_000
 FOLDS, CUTOFF = 5, 0.3
