@@ -29,7 +29,7 @@ EXPECTED_COLUMNS = {
                                "origin_balance_before_is_negative", "origin_balance_after_is_negative",
                                "destination_balance_before_is_negative", "destination_balance_after_is_negative",
                                "fraud_flag"],
-    SJ.rank_blend: ["split", "id", "n_models", "target"],
+    SJ.rank_blend: ["split", "id", "primary_rank", "secondary_rank", "target"],
     SJ.compare_models: ["model", "n_scored", "n_positive", "average_precision", "is_best"],
     TJ.parse_transfer_feed: ["source_file", "line_no", "ingested_at", "id", "period", "operation", "amount",
                              "origin_account", "origin_balance_before", "origin_balance_after", "destination_account",

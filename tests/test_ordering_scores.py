@@ -95,3 +95,11 @@ def test_seeded_positions_are_a_permutation(spark, buckets):
         assert sorted(r["position"] for r in pos if r["g"] == g) == list(range(300))
     again = {r["id"]: r["position"] for r in O.seeded_positions(df.coalesce(1), ["g"], "id", 42, buckets=buckets).collect()}
     assert again == {r["id"]: r["position"] for r in pos}
+
+
+def test_rank_blend_ignores_other_families_and_keeps_single_ones(spark):
+    rows = [("valid", "a", "primary", 1, 0.1), ("valid", "b", "primary", 1, 0.9), ("valid", "b", "secondary", 1, 0.5),
+            ("valid", "a", "third", 1, 0.7), ("valid", "c", "third", 1, 0.2)]
+    df = spark.createDataFrame(rows, "split string, id string, model_family string, model_run int, score double")
+    out = {r["id"]: (r["primary_rank"], r["secondary_rank"], round(r["target"], 9)) for r in SC.rank_blend(df).collect()}
+    assert out == {"a": (0.5, None, 0.5), "b": (1.0, 1.0, 1.0)}

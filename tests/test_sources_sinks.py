@@ -67,3 +67,11 @@ def test_blended_submission_is_not_written_when_a_check_fails(spark, data_root):
     good = os.path.join(work, "good.csv")
     SJ.write_blended_submission(spark, src, good)
     assert os.path.exists(good)
+
+
+def test_score_file_at_a_uri(spark, tmp_path):
+    from walletguard.sources.sinks import write_submission
+
+    path = write_submission(spark.createDataFrame([("a", 0.5)], "id string, target double"), f"file:{tmp_path}/new/scores.csv")
+    assert (tmp_path / "new/scores.csv").read_text().splitlines() == ["id,target", "a,0.5"]
+    assert spark.read.option("header", True).csv(path).count() == 1

@@ -145,3 +145,15 @@ def test_eda_report_names_every_table(spark, data_root):
         assert reports[name].count() > 0
     index = RJ.eda_report_index(spark, os.path.join(data_root, "sf0.001")).collect()
     assert {r["table_name"] for r in index} == set(reports)
+
+
+def test_groups_without_amounts_keep_their_rows(spark):
+    from walletguard.operators import profiling
+
+    df = spark.createDataFrame([(1.0, None, 0), (3.0, None, 0), (None, None, 1)], "amount double, other double, fraud_flag int")
+    told = {r["column_name"]: (r["n"], r["q50"]) for r in profiling.describe_numeric(df, ["amount", "other"]).collect()}
+    assert told == {"amount": (2, 2.0), "other": (0, None)}
+    by_class = {r["fraud_flag"]: (r["n"], r["q50"]) for r in profiling.amount_quantiles_by_class(df).collect()}
+    assert by_class == {0: (2, 2.0), 1: (0, None)}
+    curves = profiling.density_curves(df, ["amount", "other"], points=5).where("column_name = 'other'").collect()
+    assert len(curves) == 5 and all(r["density"] is None for r in curves)

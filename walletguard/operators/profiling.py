@@ -51,7 +51,7 @@ def table_overview(train: DataFrame, test: DataFrame, label: str = S.LABEL) -> D
 
 def describe_numeric(df: DataFrame, cols: Sequence[str] = DESCRIBE_COLUMNS) -> DataFrame:
     """Per column: n, mean, sample std, min, interpolated quartiles and max over non-null values."""
-    long = _long_form(df, cols).where(F.col("value").isNotNull())
+    long = _long_form(df, cols)
     moments = long.groupBy("column_name").agg(
         F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"))
@@ -191,10 +191,9 @@ def amount_quantiles_by_class(df: DataFrame, label: str = S.LABEL,
                               qs: dict[str, float] | None = None) -> DataFrame:
     """Per class: n, min, interpolated quantiles and max of the non-null amounts."""
     qs = qs or {"q05": 0.05, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q95": 0.95}
-    ext = df.where(F.col(S.AMOUNT).isNotNull()).groupBy(label).agg(
-        F.min(S.AMOUNT).alias("min"), F.max(S.AMOUNT).alias("max"))
-    q = wide_quantiles(df, [label], S.AMOUNT, qs)
-    return q.join(ext, label, "inner").select(
+    ext = df.groupBy(label).agg(F.min(S.AMOUNT).alias("min"), F.max(S.AMOUNT).alias("max"), F.count(S.AMOUNT).alias("n"))
+    q = wide_quantiles(df, [label], S.AMOUNT, qs).drop("n")
+    return ext.join(q, label, "left").select(
         F.col(label).cast("int").alias(label), "n", "min", *qs.keys(), "max")
 
 
@@ -250,7 +249,7 @@ def density_curves(df: DataFrame, cols: Sequence[str] = S.NUMERIC_INPUTS, points
     contributes to the fixed grid; the grid (len(cols) × points rows) is the
     only broadcast side.
     """
-    long = _long_form(df, cols).where(F.col("value").isNotNull())
+    long = _long_form(df, cols)
     stats = long.groupBy("column_name").agg(
         F.count("value").alias("_n"), F.stddev_samp("value").alias("_s"),
         F.min("value").alias("_lo"), F.max("value").alias("_hi"))
@@ -258,7 +257,7 @@ def density_curves(df: DataFrame, cols: Sequence[str] = S.NUMERIC_INPUTS, points
     grid = stats.withColumn("_h", h).select(
         "column_name", "_n", "_h", "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     grid = grid.withColumn("x", F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("point") / F.lit(points - 1))
-    distinct = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_m"))
+    distinct = long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_m"))
     z = (F.col("x") - F.col("value")) / F.col("_h")
     phi = F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
     contrib = distinct.join(F.broadcast(grid.where((F.col("_h") > 0) & (F.col("_n") >= 2))), "column_name")

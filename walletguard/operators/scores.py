@@ -105,23 +105,21 @@ def rank_blend(scores: DataFrame, weights: Mapping[str, float] = RANK_BLEND_WEIG
                keys: Sequence[str] = ("split", S.ID)) -> DataFrame:
     """Weighted normalised-rank blend: rank each model within its split, average per family, weight families.
 
-    target = Σ_f w_f · mean_rank_f / Σ_f w_f over the families that scored the
-    row (families without a weight count 1), a ranking in (0, 1], not a
-    probability.  Any strictly increasing change of one model's scores leaves
-    the blend unchanged.
+    Returns the keys, `<family>_rank` (mean rank over the family's models that
+    scored the row, NULL if none did) for each weighted family, and target =
+    Σ_f w_f · rank_f / Σ_f w_f over the families that scored the row: a ranking
+    in (0, 1], not a probability.  Families without a weight are ignored.  Any
+    strictly increasing change of one model's scores leaves the blend unchanged.
     """
     keys = list(keys)
-    ranked = rank_normalise(scores, by=["split", *MODEL])
-    w = F.lit(1.0)
-    for fam, wt in weights.items():
-        w = F.when(F.col("model_family") == F.lit(fam), F.lit(float(wt))).otherwise(w)
-    per_family = ranked.groupBy(*keys, "model_family").agg(
-        F.avg("rank_score").alias("_fam_rank"), F.count(F.lit(1)).alias("_fam_models"))
-    per_family = per_family.withColumn("_w", w)
-    return per_family.groupBy(*keys).agg(
-        F.sum("_fam_models").cast("int").alias("n_models"),
-        (F.sum(F.col("_w") * F.col("_fam_rank")) / F.sum("_w")).alias(S.TARGET),
-    )
+    weighted = scores.where(F.col("model_family").isin(list(weights)))
+    ranked = rank_normalise(weighted, by=["split", *MODEL])
+    means = ranked.groupBy(*keys).agg(*[
+        F.avg(F.when(F.col("model_family") == f, F.col("rank_score"))).alias(f"{f}_rank") for f in weights])
+    total = sum((F.coalesce(F.lit(float(w)) * F.col(f"{f}_rank"), F.lit(0.0)) for f, w in weights.items()), F.lit(0.0))
+    given = sum((F.when(F.col(f"{f}_rank").isNotNull(), F.lit(float(w))).otherwise(0.0) for f, w in weights.items()),
+                F.lit(0.0))
+    return means.withColumn(S.TARGET, total / given)
 
 
 def compare_models(scores: DataFrame, train: DataFrame, persist=None) -> DataFrame:

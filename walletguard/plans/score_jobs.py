@@ -94,7 +94,7 @@ FROM ms GROUP BY split, id
 
 def rank_blend(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted normalised-rank blend: rank per model, mean per family, 0.6 primary + 0.4 secondary."""
-    return SC.rank_blend(_scores(spark, folder)).select("split", S.ID, "n_models", S.TARGET)
+    return SC.rank_blend(_scores(spark, folder)).select("split", S.ID, "primary_rank", "secondary_rank", S.TARGET)
 
 
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import glob
-import os
-import shutil
 import uuid
 
 from pyspark.sql import DataFrame
@@ -18,7 +15,8 @@ def write_submission(scores: DataFrame, path: str, single_file: bool = True) ->
 
     With `single_file` the rows are written by one task into a folder made
     for this call and the part file is moved to `path` (a score file has one
-    row per test transfer).  Otherwise `path` is a folder of part files.
+    row per test transfer), all through Spark's file systems, so `path` may be
+    a URI.  Otherwise `path` is a folder of part files.
     Returns the written path.
     """
     out = scores.select(F.col(S.ID).cast("string"), F.col(S.TARGET).cast("double"))
@@ -27,12 +25,20 @@ def write_submission(scores: DataFrame, path: str, single_file: bool = True) ->
         return path
     work = f"{path}.parts-{uuid.uuid4().hex[:8]}"
     out.coalesce(1).write.mode("error").option("header", True).csv(work)
-    parts = sorted(glob.glob(os.path.join(work, "part-*.csv")))
+    spark = scores.sparkSession
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    folder, target = hadoop.Path(work), hadoop.Path(path)
+    fs = folder.getFileSystem(conf)
+    parts = fs.globStatus(hadoop.Path(folder, "part-*.csv"))
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {work}")
-    os.makedirs(os.path.dirname(os.path.abspath(path)), exist_ok=True)
-    shutil.move(parts[0], path)
-    shutil.rmtree(work)
+    fs.setWriteChecksum(False)  # a local folder would get a checksum file beside the score file
+    try:
+        if not hadoop.FileUtil.copy(fs, parts[0].getPath(), fs, target, True, True, conf):
+            raise RuntimeError(f"could not move the score file to {path}")
+    finally:
+        fs.setWriteChecksum(True)
+    fs.delete(folder, True)
     return path
 
 
