@@ -32,6 +32,8 @@ from walletguard.llm.staging import staged
 
 TEXT_SLICE = 1_000_000
 CHUNKS_AT_ONCE = 200
+#: Chunks that a Python worker remembers, at about 200 bytes each.
+REMEMBERED_CHUNKS = 1_000_000
 #: What byte-level vocabularies write for a space and for a line feed.
 SPACE_LETTERS = "\u0120\u010a"
 BLOCK_BYTES = 1 << 20
@@ -77,7 +79,7 @@ def encoder_of(path: str) -> ChunkCache:
                 found += encode_one_by_one(some)
             return found
 
-        _encoders[path] = ChunkCache(encode_chunks)
+        _encoders[path] = ChunkCache(encode_chunks, REMEMBERED_CHUNKS)
     return _encoders[path]
 
 
