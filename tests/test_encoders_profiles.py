@@ -49,6 +49,13 @@ def test_median_impute_interpolates(spark):
     assert sorted(r[0] for r in E.median_impute(tgt, src, [S.AMOUNT]).collect()) == [3.0, 7.0]
 
 
+def test_medians_of_columns_without_values_are_null(spark):
+    src = spark.createDataFrame([(1.0, None), (2.0, None)], "amount double, gap double")
+    assert E.column_medians(src, ["amount", "gap"]).collect() == [(1.5, None)]
+    assert E.column_medians(src.limit(0), ["amount", "gap"]).collect() == [(None, None)]
+    assert E.quantile_threshold(src.limit(0), "amount").collect() == [(None,)]
+
+
 def test_one_row_profile_has_zero_std(spark):
     df = transfers(spark, [{S.ORIGIN: "solo", S.AMOUNT: 5.0, S.DESTINATION: "d"}])
     row = P.origin_profile(df).first()

@@ -32,6 +32,12 @@ def test_ranks_do_not_gather_into_one_partition(spark, folder, job):
     assert "SinglePartition" not in plan(job(spark, folder))
 
 
+@pytest.mark.parametrize("job", [FJ.median_impute, FJ.big_amount_flag, RJ.amount_quantiles_by_class])
+def test_quantiles_do_not_buffer_a_group(spark, folder, job):
+    text = plan(job(spark, folder)).lower()
+    assert "percentile(" not in text and "median(" not in text
+
+
 def test_period_filter_reaches_the_scan(spark, folder):
     text = plan(FJ.amount_vs_sender_max(spark, folder))
     assert "PushedFilters: [IsNotNull(period), LessThan(period,90)" in text or "LessThan(period,90)" in text

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletguard.operators.joins import attach_scalar
+from walletguard.operators.ordering import exact_quantiles
 from walletguard.sources import schema as S
 
 
@@ -111,17 +112,24 @@ def one_hot_encode(target: DataFrame, source: DataFrame, col: str = S.OPERATION,
     return out.drop(*[f"_seen_{l}" for l in levels])
 
 
+def column_medians(source: DataFrame, cols: Sequence[str], prefix: str = "_med_") -> DataFrame:
+    """One-row table with the exact, interpolated median of the non-null values of each column; NULL if it has none."""
+    cells = source.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("_column"), F.col(c).cast("double").alias("_value")) for c in cols])))
+    medians = exact_quantiles(cells, ["_column"], "_value", [0.5], "_median")
+    return medians.agg(*[F.max(F.when(F.col("_column") == c, F.col("_median"))).alias(f"{prefix}{c}") for c in cols])
+
+
 def median_impute(target: DataFrame, source: DataFrame, cols: Sequence[str] = S.NUMERIC_INPUTS) -> DataFrame:
     """Fill NULLs of `cols` with the interpolated median of the non-null source values."""
-    medians = source.agg(*[F.median(F.col(c)).alias(f"_med_{c}") for c in cols])
-    out = attach_scalar(target, medians)
+    out = attach_scalar(target, column_medians(source, cols))
     out = out.withColumns({c: F.coalesce(F.col(c), F.col(f"_med_{c}")) for c in cols})
     return out.drop(*[f"_med_{c}" for c in cols])
 
 
 def quantile_threshold(source: DataFrame, col: str = S.AMOUNT, q: float = 0.95, name: str = "_q") -> DataFrame:
     """One-row table with the exact, linearly interpolated `q` quantile of the non-null `col`."""
-    return source.agg(F.percentile(F.col(col), F.lit(q)).alias(name))
+    return exact_quantiles(source, [], col, [q], name).select(name)
 
 
 def quantile_flag(target: DataFrame, source: DataFrame, col: str = S.AMOUNT, q: float = 0.95,

@@ -31,9 +31,6 @@ VALUES_PER_BUCKET = 1_000_000
 MAX_BUCKETS = BLOCK * BLOCK
 # Typical ratio of in-memory to on-disk size of columnar files.
 COMPRESSION = 4
-# Below this estimated size exact quantiles use Spark's buffering `percentile` (one aggregate);
-# above it they use the distributed ranking, which never holds a group in one task.
-BUFFERED_QUANTILE_ROWS = 5_000_000
 
 
 def estimated_rows(df: DataFrame) -> int:
@@ -194,17 +191,13 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, qs: Se
 
     The q quantile of n sorted values sits at position q·(n − 1), counted from
     0; between two order statistics it interpolates linearly (1, 2, 4, 10 give
-    1.75, 3 and 9.1 for 0.25, 0.5 and 0.95).  Small inputs use `percentile`
-    in one aggregate.  For large inputs no task holds a whole group: values
-    are counted per distinct value, positioned by `running_totals`, and only
-    the 2·len(qs) order statistics per group are looked up.  Passing
-    `buckets` forces the distributed path.  Returns group columns,
-    `quantile`, `out` and `n`.
+    1.75, 3 and 9.1 for 0.25, 0.5 and 0.95).  Values are counted per distinct
+    value, positioned by `running_totals`, and only the 2·len(qs) order
+    statistics per group are looked up.  Returns group columns, `quantile`,
+    `out` and `n`.
     """
     group_cols = list(group_cols)
     vals = df.where(F.col(value).isNotNull()).select(*group_cols, F.col(value).cast("double").alias("_v"))
-    if buckets is None and row_bound(vals, BUFFERED_QUANTILE_ROWS) <= BUFFERED_QUANTILE_ROWS:
-        return _buffered_quantiles(vals, group_cols, qs, out)
     totals = running_totals(vals, group_cols, "_v", {"_c": F.lit(1)}, buckets=buckets)
     sizes = totals.groupBy(*group_cols).agg(F.sum("_c").alias("n"))
     qarr = F.array(*[F.lit(float(q)) for q in qs])
@@ -228,15 +221,6 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, qs: Se
     )
 
 
-def _buffered_quantiles(vals: DataFrame, group_cols: list[str], qs: Sequence[float], out: str) -> DataFrame:
-    """The same quantiles with Spark's exact `percentile`, which buffers each group's values in one task."""
-    agg = vals.groupBy(*group_cols).agg(
-        F.percentile(F.col("_v"), F.array(*[F.lit(float(q)) for q in qs])).alias("_qv"), F.count("_v").alias("n"))
-    qarr = F.array(*[F.lit(float(q)) for q in qs])
-    return agg.select(*group_cols, F.posexplode("_qv").alias("_i", out), "n").select(
-        *group_cols, F.element_at(qarr, F.col("_i") + 1).alias("quantile"), out, "n")
-
-
 def wide_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, qs: dict[str, float],
                    buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """`exact_quantiles` pivoted to one row per group with one column per name in `qs`, plus n."""
