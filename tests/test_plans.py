@@ -1,6 +1,7 @@
 """Physical-plan properties: no Python UDFs, pushed-down filters, no single-partition shuffles for ranks."""
 
 import os
+import re
 
 import pytest
 
@@ -47,3 +48,16 @@ def test_projection_prunes_scan_columns(spark, folder):
     text = plan(FJ.no_move_flags_loose(spark, folder))
     scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
     assert "fraud_flag" not in scan and "operation" not in scan
+
+
+@pytest.mark.parametrize("job", [RJ.amount_log_histogram, SJ.rank_normalise_scores, SJ.precision_recall_curve])
+def test_rows_do_not_meet_by_class_or_model_alone(spark, folder, job):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    limit = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        joins = re.findall(r"SortMergeJoin \[(.*?)\], \[", plan(job(spark, folder)))
+    finally:
+        spark.conf.set(setting, limit)
+    keys = [set(re.findall(r"(\w+)#", j)) for j in joins]
+    assert keys and not [k for k in keys if k <= {"fraud_flag", "split", "model_family", "model_run"}]

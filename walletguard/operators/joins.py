@@ -9,23 +9,13 @@ Only tables of exactly one row are broadcast by hand.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def attach_profile(df: DataFrame, profile: DataFrame, key: str | Sequence[str],
-                   fill: Mapping[str, object] | None = None) -> DataFrame:
-    """Many-to-one left join of `profile` on `key`; columns in `fill` replace NULL by a default.
-
-    A NULL key never matches.  `profile` must hold at most one row per key.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    out = df.join(profile, keys, "left")
-    if fill:
-        out = out.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in fill.items()})
-    return out
+# Tasks that may share the rows of one group.
+SPREAD = 256
 
 
 def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -33,13 +23,16 @@ def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(one_row))
 
 
-def lookup_with_default(df: DataFrame, table: DataFrame, key: str, value: str, default) -> DataFrame:
-    """Left-join `table` (key, value) on `key`; unseen keys get `default` (a literal or Column)."""
-    default_col = default if not isinstance(default, (int, float, str, bool)) else F.lit(default)
-    return df.join(table.select(key, value), key, "left").withColumn(
-        value, F.coalesce(F.col(value), default_col))
+def attach_group_values(rows: DataFrame, groups: DataFrame, by: Sequence[str], spread_by: str) -> DataFrame:
+    """Inner join of `groups`, which has one row per group of `by`, to the rows of those groups.
 
-
-def align_by_id(left: DataFrame, right: DataFrame, key: str = "id", how: str = "inner") -> DataFrame:
-    """Pair rows of two tables by their id."""
-    return left.join(right, key, how)
+    A class, an operation or a model may hold a large share of all rows, so each
+    group is cut into SPREAD parts by a hash of `spread_by` and its row of
+    `groups` is repeated for every part.  `spread_by` should differ between rows.
+    Without `by`, `groups` is a single row.
+    """
+    if not by:
+        return attach_scalar(rows, groups)
+    parts = groups.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    part = F.pmod(F.xxhash64(spread_by), F.lit(SPREAD)).cast("int")
+    return rows.withColumn("_part", part).join(parts, [*by, "_part"], "inner").drop("_part")

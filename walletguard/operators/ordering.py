@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from walletguard.operators.joins import attach_group_values
 from walletguard.session import materialise
 
 DEFAULT_BUCKETS = None
@@ -74,10 +75,7 @@ def _bucketed(distinct: DataFrame, group_cols: Sequence[str], order_col: str, bu
     bounds = bounds.withColumn("_coarse", F.filter(F.col("_bounds"), lambda b, i: (i + 1) % BLOCK == 0))
     value = F.col(order_col).cast("double")
     bucket = _count_below(value)
-    if group_cols:
-        tagged = distinct.join(bounds, list(group_cols), "inner")
-    else:
-        tagged = distinct.crossJoin(F.broadcast(bounds))
+    tagged = attach_group_values(distinct, bounds, group_cols, order_col)
     tagged = tagged.withColumn("_bucket", bucket).drop("_bounds", "_coarse")
     # Sampled boundaries may differ if a lost stage is recomputed; pin one assignment for every branch.
     return materialise(tagged)
@@ -168,6 +166,23 @@ def seeded_positions(df: DataFrame, group_cols: Sequence[str], key: str, seed: i
         "_h", "_n", "_n_before")
 
 
+def global_positions(df: DataFrame, order: Sequence[Column], out: str = "position") -> DataFrame:
+    """Add `out`: the 1-based place of each row of the whole table in `order`.
+
+    Rows are cut into ranges of the order, so many equal leading values are no
+    hot spot as long as later columns of `order` tell the rows apart.  Ranges are
+    numbered by partition and written once: a repeated task can't move a row.
+    """
+    ranged = materialise(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per range, of which there are as many as shuffle partitions.
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranged.join(F.broadcast(offsets), "_range").withColumn(
+        out, (F.col("_before") + place).cast("long")).drop("_range", "_before")
+
+
 def average_ranks(df: DataFrame, group_cols: Sequence[str], score: str, out: str = "rank_score",
                   buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Normalised average rank of `score` within each group: (below + (equal + 1) / 2) / n.
@@ -179,7 +194,7 @@ def average_ranks(df: DataFrame, group_cols: Sequence[str], score: str, out: str
     scored = df.where(F.col(score).isNotNull())
     totals = running_totals(scored, group_cols, score, {"_c": F.lit(1)}, buckets=buckets)
     sizes = totals.groupBy(*group_cols).agg(F.sum("_c").alias("_n"))
-    stats = totals.join(sizes, group_cols, "inner") if group_cols else totals.crossJoin(F.broadcast(sizes))
+    stats = attach_group_values(totals, sizes, group_cols, score)
     stats = stats.select(*group_cols, score,
                          ((F.col("_c_before") + (F.col("_c") + 1) / 2.0) / F.col("_n")).alias(out))
     return scored.join(stats, [*group_cols, score], "inner")

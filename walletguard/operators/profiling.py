@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from walletguard.functions import ledger as L
-from walletguard.operators.ordering import exact_quantiles, wide_quantiles
+from walletguard.operators.joins import attach_group_values
+from walletguard.operators.ordering import exact_quantiles, running_totals, wide_quantiles
 from walletguard.sources import schema as S
 
 DESCRIBE_COLUMNS = [S.PERIOD, S.AMOUNT, S.OB, S.OA, S.DB, S.DA, S.LABEL]
@@ -213,7 +214,8 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = (), dens
         return F.col("_lo") + i.cast("double") * F.col("_w")
 
     est = F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("int")
-    tagged = (vals.join(rng, by, "inner") if by else vals.crossJoin(F.broadcast(rng))).withColumn("_w", width)
+    distinct = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_m"))
+    tagged = attach_group_values(distinct, rng, by, "_v").withColumn("_w", width)
     tagged = tagged.withColumn("_b", F.when(F.col("_w") == 0, F.lit(0)).otherwise(
         F.least(F.greatest(est, F.lit(0)), F.lit(bins - 1))))
     # Correct floating-point rounding against the reported edges.
@@ -222,7 +224,7 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = (), dens
     tagged = tagged.withColumn("_b", F.when((F.col("_w") > 0) & (F.col("_b") < bins - 1)
                                             & (F.col("_v") >= edge(F.col("_b") + 1)), F.col("_b") + 1)
                                .otherwise(F.col("_b")))
-    counts = tagged.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias(count_name))
+    counts = tagged.groupBy(*by, "_b").agg(F.sum("_m").alias(count_name))
     grid = rng.withColumn("_w", width).select(*by, "_lo", "_hi", "_w", "_nv",
                                                F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("_b"))
     out = grid.join(counts, [*by, "_b"], "left").select(
@@ -242,6 +244,18 @@ def amount_log_histogram(df: DataFrame, bins: int = 80, label: str = S.LABEL) ->
     return histogram(series, "_x", bins, [label], density=True, count_name="n")
 
 
+def change_ratio_histogram(df: DataFrame, bins: int = 100, limit: float = 5.0, label: str = S.LABEL) -> DataFrame:
+    """Per side and class, densities of balance change / amount, clipped to ±`limit`, over the series' own range."""
+    ratios = []
+    for side, before, after in (("origin", S.OB, S.OA), ("destination", S.DB, S.DA)):
+        ratio = L.ratio(F.col(after) - F.col(before), F.col(S.AMOUNT) + L.EPS)
+        ratios.append(F.struct(F.lit(side).alias("side"), ratio.alias("_r")))
+    series = df.select(F.col(label).cast("int").alias(label), F.explode(F.array(*ratios)).alias("_s")).select(
+        "_s.side", label, "_s._r").where(F.col("_r").isNotNull())
+    clipped = series.withColumn("_r", F.least(F.greatest(F.col("_r"), F.lit(-limit)), F.lit(limit)))
+    return histogram(clipped, "_r", bins, ["side", label], density=True)
+
+
 def density_curves(df: DataFrame, cols: Sequence[str] = S.NUMERIC_INPUTS, points: int = 200) -> DataFrame:
     """Gaussian kernel density per column on `points` evenly spaced x from min to max (Scott bandwidth).
 
@@ -276,11 +290,13 @@ def box_stats(df: DataFrame, value: Column, by: Sequence[str]) -> DataFrame:
     q = q.withColumn("iqr", F.col("q3") - F.col("q1")).withColumns({
         "_lo_f": F.col("q1") - 1.5 * F.col("iqr"), "_hi_f": F.col("q3") + 1.5 * F.col("iqr")})
     fences = q.select(*by, "_lo_f", "_hi_f")
-    tagged = series.join(fences, by, "inner")
+    distinct = series.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_m"))
+    tagged = attach_group_values(distinct, fences, by, "_x")
     w = tagged.groupBy(*by).agg(
         F.min(F.when(F.col("_x") >= F.col("_lo_f"), F.col("_x"))).alias("whisker_low"),
         F.max(F.when(F.col("_x") <= F.col("_hi_f"), F.col("_x"))).alias("whisker_high"),
-        F.count_if((F.col("_x") < F.col("_lo_f")) | (F.col("_x") > F.col("_hi_f"))).alias("n_outliers"))
+        F.sum(F.when((F.col("_x") < F.col("_lo_f")) | (F.col("_x") > F.col("_hi_f")), F.col("_m")).otherwise(0))
+        .alias("n_outliers"))
     return q.join(w, by, "inner").select(*by, "n", "q1", "median", "q3", "whisker_low", "whisker_high",
                                          F.col("n_outliers").cast("long"))
 
@@ -541,3 +557,51 @@ def segment_drilldown(df: DataFrame, op: str = S.FRAUD_OPERATION, bins: int = 50
         "amount_quantiles": amount_quantiles_by_class(typed, label),
         "rate_by_period": rate_by_period(seg, label),
     }
+
+
+# ------------------------------------------------------- features over time
+
+# Features that subtract balances: their rounding error depends on the balances, not on the result.
+DIFFERENCES = ("orig_chg", "orig_error_ratio")
+
+
+def _without_rounding_error(value: Column) -> Column:
+    """`value` to ten significant digits."""
+    size = F.pow(F.lit(10.0), F.floor(F.log10(F.abs(value))))
+    return F.when(value == 0, F.lit(0.0)).otherwise(F.round(value / size, 9) * size)
+
+
+def distribution_shift(df: DataFrame, features: Sequence[str], before: Column, after: Column,
+                       names: tuple[str, str]) -> DataFrame:
+    """How far each feature's distribution differs between the rows of `before` and those of `after`.
+
+    Per feature: mean and share of zeros on either side, and `max_gap`, the
+    largest difference between the two cumulative distributions (the two-sample
+    Kolmogorov-Smirnov statistic).  Values that differ only by rounding error are equal.
+    """
+    first, second = names
+    items = []
+    for c in features:
+        value = F.col(c).cast("double")
+        items.append(F.struct(F.lit(c).alias("feature"),
+                              _without_rounding_error(F.round(value, 9) if c in DIFFERENCES else value).alias("_v")))
+    long = df.where(before | after).select(before.alias("_before"), F.explode(F.array(*items)).alias("_f")).select(
+        "_before", "_f.feature", "_f._v")
+    counts = running_totals(long, ["feature"], "_v", {"_a": F.col("_before").cast("long"),
+                                                      "_b": (~F.col("_before")).cast("long")})
+
+    def mean(n: str) -> Column:
+        return F.try_divide(F.sum(F.col("_v") * F.col(n)), F.sum(n))
+
+    def zeros(n: str) -> Column:
+        return F.try_divide(F.sum(F.when(F.col("_v") == 0, F.col(n)).otherwise(0)).cast("double"), F.sum(n))
+
+    sides = counts.groupBy("feature").agg(
+        F.sum("_a").alias("_na"), F.sum("_b").alias("_nb"), mean("_a").alias(f"{first}_mean"),
+        mean("_b").alias(f"{second}_mean"), zeros("_a").alias(f"{first}_zero_share"),
+        zeros("_b").alias(f"{second}_zero_share"))
+    gap = F.abs(F.try_divide((F.col("_a_before") + F.col("_a")).cast("double"), F.col("_na"))
+                - F.try_divide((F.col("_b_before") + F.col("_b")).cast("double"), F.col("_nb")))
+    gaps = attach_group_values(counts, sides.select("feature", "_na", "_nb"), ["feature"], "_v").groupBy(
+        "feature").agg(F.max(gap).alias("max_gap"))
+    return sides.join(gaps, "feature").drop("_na", "_nb")

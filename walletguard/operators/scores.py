@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletguard.operators.cleaning import clip_scores
+from walletguard.operators.joins import attach_group_values
 from walletguard.operators.ordering import average_ranks, exact_quantiles, running_totals
 from walletguard.sources import schema as S
 
@@ -54,7 +55,7 @@ def precision_recall_curve(labelled: DataFrame, by: Sequence[str] = MODEL, score
     tot = running_totals(labelled, by, score, {"_p": F.col(label).cast("long"), "_c": F.lit(1).cast("long")},
                          descending=True)
     positives = labelled.groupBy(*by).agg(F.sum(F.col(label).cast("long")).alias("_npos"))
-    joined = tot.join(positives, by, "inner") if by else tot.crossJoin(F.broadcast(positives))
+    joined = attach_group_values(tot, positives, by, score)
     curve = joined.select(
         *by,
         (F.col("distinct_before") + 1).cast("int").alias("point"),
@@ -73,15 +74,17 @@ def precision_recall_curve(labelled: DataFrame, by: Sequence[str] = MODEL, score
 
 
 def average_precision(labelled: DataFrame, by: Sequence[str] = MODEL, score: str = "score",
-                      label: str = "label") -> DataFrame:
+                      label: str = "label", rows: str | None = None) -> DataFrame:
     """AP = Σ (recall_t − recall_prev) · precision_t over distinct thresholds t, descending.
 
     One row per group: n_scored, n_positive, average_precision (NULL without
     positives).  Ties are one threshold, so any strictly increasing change of
-    the scores leaves AP unchanged.
+    the scores leaves AP unchanged.  With `rows`, each row stands for that many
+    scored rows and `label` holds the number of positives among them.
     """
     by = list(by)
-    tot = running_totals(labelled, by, score, {"_p": F.col(label).cast("long"), "_c": F.lit(1).cast("long")},
+    count = F.col(rows) if rows else F.lit(1)
+    tot = running_totals(labelled, by, score, {"_p": F.col(label).cast("long"), "_c": count.cast("long")},
                          descending=True)
     ap = tot.groupBy(*by).agg(
         F.sum(F.col("_p") * (F.col("_p_before") + F.col("_p")) / (F.col("_c_before") + F.col("_c"))).alias("_num"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletguard.functions import ledger as L
@@ -22,7 +22,9 @@ from walletguard.operators.encoders import label_encode, quantile_threshold
 from walletguard.operators.profiles import (destination_behaviour_profile, origin_behaviour_profile,
                                             period_profile)
 from walletguard.operators.splits import VALIDATION_START
+from walletguard.session import file_exists
 from walletguard.sources import schema as S
+from walletguard.sources.sinks import write_stage
 
 SMOOTHING = 100.0
 
@@ -129,6 +131,28 @@ class AccountStatistics:
         self.tables = {k: persist(v) for k, v in self.tables.items()}
         return self
 
+    def save(self, path: str) -> None:
+        """Write the statistics tables below `path`; the rate table comes last and marks a complete copy."""
+        for key, table in self.tables.items():
+            write_stage(table, f"{path}/{key}")
+        write_stage(self.rate, f"{path}/rate")
+
+    @staticmethod
+    def saved(spark: SparkSession, path: str) -> bool:
+        """Whether `path` holds a complete copy."""
+        return file_exists(spark, f"{path}/rate/_SUCCESS")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str,
+             keys: Sequence[str] = (S.ORIGIN, S.DESTINATION, S.OPERATION)) -> "AccountStatistics":
+        """Statistics that `save` wrote."""
+        stats = cls.__new__(cls)
+        stats.keys = tuple(keys)
+        stats.rate = spark.read.parquet(f"{path}/rate")
+        stats.versioned = VERSION in stats.rate.columns
+        stats.tables = {key: spark.read.parquet(f"{path}/{key}") for key in keys}
+        return stats
+
     def attach(self, target: DataFrame) -> DataFrame:
         # The rate table has one row per source version, so broadcasting it is bounded.
         if self.versioned:

@@ -7,6 +7,7 @@ run them on DuckDB and compare with the Spark job.
 from __future__ import annotations
 
 from walletguard.plans import feature_jobs as FJ
+from walletguard.plans import history_jobs as HJ
 from walletguard.plans import report_jobs as RJ
 from walletguard.plans import score_jobs as SJ
 from walletguard.plans import stream_jobs as TJ
@@ -73,4 +74,8 @@ REFERENCE_SQL = {
     "validate_submission": SJ.VALIDATE_SUBMISSION_SQL,
     "mean_fold_importance": SJ.MEAN_FOLD_IMPORTANCE_SQL,
     "top_features": SJ.TOP_FEATURES_SQL,
+    "point_in_time_account_history": HJ.POINT_IN_TIME_ACCOUNT_HISTORY_SQL,
+    "onward_transfers": HJ.ONWARD_TRANSFERS_SQL,
+    "transfer_version_history": HJ.TRANSFER_VERSION_HISTORY_SQL,
+    "stream_feed_quarantine_report": TJ.STREAM_FEED_QUARANTINE_REPORT_SQL,
 }

@@ -318,6 +318,17 @@ FRAUD_OPERATION_AMOUNT_QUANTILES_SQL = " UNION ALL ".join(
     for q in (0.05, 0.25, 0.5, 0.75, 0.95))
 
 
+def fraud_operation_amount_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Within op_03, per class, 80-bin density histogram of ln(1 + amount) over the class's own range."""
+    train = tables.read_train(spark, folder)
+    return R.amount_log_histogram(train.where(F.col(S.OPERATION) == S.FRAUD_OPERATION))
+
+
+def balance_change_ratio_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Per side and class, 100-bin density histogram of balance change over amount, clipped to ±5."""
+    return R.change_ratio_histogram(tables.read_train(spark, folder))
+
+
 def top_fraud_destinations(spark: SparkSession, folder: str) -> DataFrame:
     """The fifteen receivers with most frauds among those with at least ten transfers."""
     return R.top_fraud_destinations(tables.read_train(spark, folder))
@@ -446,7 +457,8 @@ def eda_report(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
             correlation_matrix, rate_by_amount_quantile, account_risk, rate_by_activity_band,
             account_activity_histogram, active_sender_risk, active_receiver_rate_histogram,
             top_fraud_destinations, test_accounts_seen_in_train, fraud_operation_rate_by_period,
-            fraud_operation_amount_quantiles, sample_per_class, numeric_density_curves, describe_numeric,
+            fraud_operation_amount_quantiles, fraud_operation_amount_histogram,
+            balance_change_ratio_histogram, sample_per_class, numeric_density_curves, describe_numeric,
             null_counts, duplicate_count, column_cardinalities]
     return {job.__name__: job(spark, folder) for job in jobs}
 
