@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from walletguard.operators import ordering
 from walletguard.plans import feature_jobs as FJ
 from walletguard.plans import report_jobs as RJ
 from walletguard.plans import score_jobs as SJ
@@ -51,7 +52,9 @@ def test_projection_prunes_scan_columns(spark, folder):
 
 
 @pytest.mark.parametrize("job", [RJ.amount_log_histogram, SJ.rank_normalise_scores, SJ.precision_recall_curve])
-def test_rows_do_not_meet_by_class_or_model_alone(spark, folder, job):
+def test_rows_do_not_meet_by_class_or_model_alone(spark, folder, job, monkeypatch):
+    # Small ranges give these few rows the plan of a table with many millions of distinct values.
+    monkeypatch.setattr(ordering, "VALUES_PER_BUCKET", 100)
     setting = "spark.sql.autoBroadcastJoinThreshold"
     limit = spark.conf.get(setting)
     spark.conf.set(setting, "-1")
