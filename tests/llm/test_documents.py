@@ -51,6 +51,21 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_one_very_long_document_leaves_no_gap_in_a_mix(spark):
+    # Made-up sources: `a` gives two fifths of its words, `c` nearly all, which takes its long document, and `b` the others.
+    rows = [(i, 50 + i * 37 % 850, "ab"[i % 2]) for i in range(4000)] + [(5000, 1_000_000, "a")]
+    rows += [(10_000 + i, 50 + i * 37 % 850, "c") for i in range(250)] + [(15_000, 1_000_000, "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, n int, source string").selectExpr("doc_id", "repeat('w ', n) as text", "source")
+    size = {s: sum(n for _, n, x in rows if x == s) for s in "abc"}
+    weights = {"a": 0.4 * size["a"], "c": 0.95 * size["c"]}
+    weights["b"] = sum(size.values()) - sum(weights.values())
+    for seed in range(3):
+        _, plan = mixing.plan_mix(docs, lambda _: weights, seed)
+        taken = mixing.copies(docs, plan, seed).selectExpr("source", "mix_target as target", "size(mix_shards) * regexp_count(text, 'w') as words")
+        sums = taken.groupBy("source", "target").sum("words").collect()
+        assert len(sums) == 3 and all(0 <= r.target - r["sum(words)"] <= 0.001 * r.target for r in sums), sums
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("a.org", "/x", "block"), ("a.org", "/xy/", "allow"), (None, "/", "block")], "host string, path string, verdict string")
     urls = ["http://A.org/x?q", "http://b.a.org/xy/1", "http://ba.org/x", "http://a.org", "a.org/x", None, "http://net/", "http://b.a.org/x#/"]
