@@ -32,6 +32,18 @@ def test_branches_that_repeat_over_a_site_go(spark):
     assert all(r.text == f"Story {r.page_id} of {r.page_id ** 2} and what came after it" for r in got)
 
 
+def test_wrappers_named_after_side_matter_keep_the_article(spark):
+    side = "<nav>Home</nav><div class=ad>Buy</div>"
+    pages = [f'<body>{side}<div id="page" class="{c}"><article><p>The story</p></article></div></body>' for c in ("with-header", "header-wide", "content has-sidebar", "sidebar-left")]
+    pages += [f"<body>{side}<form><p>The story of a page that is one form</p></form></body>"]
+    rows = [(i, f"http://{i}.b/c", page) for i, page in enumerate(pages)]
+    # Of equal class words, the texts that differ from page to page stay.
+    rows += [(10 + i, "http://w.b/c", f"<body><div class='widget x'>Same words</div><div class='widget y'>Part {i}</div><div class='widget z'>And part {i * i}</div></body>") for i in range(20)]
+    got = {r.page_id: r.text for r in site_style.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(5)] == ["The story"] * 4 + ["The story of a page that is one form"]
+    assert all(got[10 + i] == f"Part {i}\nAnd part {i * i}" for i in range(20))
+
+
 def test_shares_stop_at_three_times_a_source():
     got = mixing.share_out({"a": 10, "b": 1000, "c": 1000}, {"a": 1.0, "b": 1.0, "c": 2.0})
     assert got["a"] == 30 and abs(got["c"] - 2 * got["b"]) < 1e-6 and abs(sum(got.values()) - 2010) < 1e-6

@@ -29,6 +29,8 @@ LEAST_IMPORTANCE, LEAST_PAGES = 0.5, 8
 TEXT_PART = 0.9
 #: The part of the importance that the markup decides where it names an element's purpose.
 PURPOSE_PART = 0.6
+#: Pages on which entropy counts as much as a class word of `REPEATED_WORDS`.
+EVEN_PAGES = 3
 
 #: Beyond this many characters the outer part of a branch's name is given by its hash.
 LONGEST_BRANCH = 300
@@ -46,6 +48,10 @@ SIDE_WORDS = {
     "disqus", "footer", "header", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related",
     "replies", "search", "share", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Those of them whose texts are the same on every page where they do stand beside the article.
+REPEATED_WORDS = {"banner", "consent", "cookie", "cookies", "footer", "header", "login", "masthead", "menu", "modal", "newsletter", "notice", "popup", "search", "signup", "subscribe", "toolbar", "widget"}
+#: Classes such as has-sidebar tell what else is on the page, not what the element is.
+OTHER_PARTS = re.compile(r"(?<![^\s])(?:has|with|without|no)[-_]\S+")
 COMMENT_WORDS = {"comment", "comments", "reply", "replies"}
 
 
@@ -53,7 +59,9 @@ class Page:
     """The containers of a page and its blocks of text.
 
     `parents`, `branches` and `purposes` are by container: the one around it, its place
-    in the site's tree, and 1 for an article, 0 for what stands beside one, else None.
+    in the site's tree, and 1 for an article, 0 for what stands beside one, 2 for what does
+    so by its class unless its texts differ from page to page, else None.  What holds an
+    article, or most of the text of a page without one elsewhere, is not beside it.
     `blocks` are (container, text) in the order of the page.
     """
 
@@ -79,6 +87,26 @@ class Page:
                 else:
                     self._start(name, tag[3])
         self._break()
+        if 0 in self.purposes or 2 in self.purposes:
+            self._clear_wrappers()
+
+    def _clear_wrappers(self) -> None:
+        """Forget the purpose of containers that are named as side matter but hold the main text."""
+        sizes, articles = self.sizes(), [0] * len(self.parents)
+        for k in range(len(self.parents) - 1, 0, -1):
+            articles[self.parents[k]] += sizes[k] if self.purposes[k] == 1 else articles[k]
+        for k, purpose in enumerate(self.purposes):
+            if purpose in (0, 2) and (articles[k] or not articles[0] and 2 * sizes[k] > sizes[0]):
+                self.purposes[k] = None
+
+    def sizes(self) -> list[int]:
+        """Characters in each container."""
+        sizes = [0] * len(self.parents)
+        for k, text in self.blocks:
+            sizes[k] += len(text)
+        for k in range(len(self.parents) - 1, 0, -1):
+            sizes[self.parents[k]] += sizes[k]
+        return sizes
 
     def _break(self) -> None:
         if text := " ".join(html.unescape("".join(self._held)).split()):
@@ -96,13 +124,14 @@ class Page:
         self._open.append((name, self._here))
         if name in CONTAINERS:
             marks = " ".join(m.strip("\"'") for m in ATTRIBUTE.findall(attributes)).lower() if attributes else ""
-            words = set(re.findall(r"[a-z]+", marks))
+            words = set(re.findall(r"[a-z]+", OTHER_PARTS.sub("", marks)))
             if name in ("html", "body"):
                 purpose = None
             elif name in ("main", "article"):
                 purpose = 0 if words & COMMENT_WORDS else 1
             else:
-                purpose = 0 if name in SIDE_TAGS or words & SIDE_WORDS else None
+                side = words & SIDE_WORDS
+                purpose = 0 if name in SIDE_TAGS or side - REPEATED_WORDS else 2 if side else None
             self.parents.append(self._here)
             around = self.branches[self._here]
             around = around if len(around) <= LONGEST_BRANCH else xxhash.xxh64_hexdigest(around.encode("utf-8", "replace"))
@@ -138,22 +167,19 @@ class Page:
                 seen[around] = True
                 yield self.branches[k], self.purposes[k], signed(texts[k].intdigest()), signed(makes[k].intdigest())
 
-    def main_text(self, unimportant: dict[str, bool]) -> str:
+    def main_text(self, unimportant: set[tuple[str, int]]) -> str:
         """The blocks outside unimportant branches.
 
-        `unimportant` tells of each such branch whether its purpose is known.  One that is
+        `unimportant` has each such branch with its purpose, -1 for none.  One that is
         only known for looking alike stays where it holds most of what the page has to say.
         """
-        sizes = [0] * len(self.parents)
-        for k, text in self.blocks:
-            sizes[k] += len(text)
-        for k in range(len(self.parents) - 1, 0, -1):
-            sizes[self.parents[k]] += sizes[k]
+        sizes = self.sizes()
         gone, article = [False] * len(self.parents), [False] * len(self.parents)
         for k in range(1, len(self.parents)):
             article[k] = article[self.parents[k]] or self.purposes[k] == 1
-            sure = unimportant.get(self.branches[k])
-            gone[k] = gone[self.parents[k]] or sure is True or sure is False and 2 * sizes[k] <= sizes[0] and not article[k]
+            purpose = -1 if self.purposes[k] is None else self.purposes[k]
+            low = (self.branches[k], purpose) in unimportant
+            gone[k] = gone[self.parents[k]] or low and (purpose >= 0 or 2 * sizes[k] <= sizes[0] and not article[k])
         return "\n".join(text for k, text in self.blocks if not gone[k])
 
 
@@ -185,7 +211,8 @@ def branch_importance(pages: DataFrame) -> DataFrame:
 
     both = entropy("text").join(entropy("make").drop("n_pages"), ["host", "branch", "purpose"])
     spread = TEXT_PART * F.col("text") + (1 - TEXT_PART) * F.col("make")
-    importance = F.when(F.col("purpose") >= 0, PURPOSE_PART * F.col("purpose") + (1 - PURPOSE_PART) * spread).when(F.col("n_pages") < LEAST_PAGES, 1.0).otherwise(spread)
+    weight = F.col("n_pages") / (F.col("n_pages") + EVEN_PAGES)
+    importance = F.when(F.col("purpose") == 2, weight * spread).when(F.col("purpose") >= 0, PURPOSE_PART * F.col("purpose") + (1 - PURPOSE_PART) * spread).when(F.col("n_pages") < LEAST_PAGES, 1.0).otherwise(spread)
     return both.select("host", "branch", "purpose", "n_pages", importance.alias("importance"))
 
 
@@ -199,11 +226,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     named = pages.select("page_id", "url", "html", host_and_path(F.col("url"))[0].alias("host"))
     named = named.withColumn("host", F.coalesce("host", F.lit("")))
     low = branch_importance(named).where(F.col("importance") < LEAST_IMPORTANCE)
-    low = staged(low.groupBy("host").agg(F.collect_list(F.struct("branch", (F.col("purpose") >= 0).alias("sure"))).alias("low")), "unimportant-branches")
+    low = staged(low.groupBy("host").agg(F.collect_list(F.struct("branch", "purpose")).alias("low")), "unimportant-branches")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [Page(source or "").main_text({b["branch"]: b["sure"] for b in low or []})
+            texts = [Page(source or "").main_text({(b["branch"], b["purpose"]) for b in low or []})
                      for source, low in zip(batch["html"].to_pylist(), batch["low"].to_pylist(), strict=True)]
             yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string())})
 
