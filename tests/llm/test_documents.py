@@ -44,6 +44,21 @@ def test_wrappers_named_after_side_matter_keep_the_article(spark):
     assert all(got[10 + i] == f"Part {i}\nAnd part {i * i}" for i in range(20))
 
 
+def test_hidden_elements_without_end_tag_hide_no_article():
+    # Made-up pages, some with markup left open on purpose.
+    for page, text in {
+        "<p>a<svg class='x'/>b<p>c": "ab\nc",
+        "<div><button>Menu</div><p>a</p><button>More</button><p>b": "a\nb",
+        "<body>x<button>Menu<article><p>a</p></article><button>More</button><p>b": "x\na\nb",
+        "<select><option>1<option>2<p>a<p>b": "a\nb",
+        "<object data=x><div>a</div>b": "a\nb",
+        "a <button><div>x</div><p>y</p></button> b": "a b",
+        "<p>a<svg><title>t</title><g><svg><text>u</text></svg></g>v</svg>b": "ab",
+        "<noscript><div>x</noscript>a<script>if(a<b)'</p>'</script>b": "ab",
+    }.items():
+        assert site_style.Page(page).main_text(set()) == text, page
+
+
 def test_shares_stop_at_three_times_a_source():
     got = mixing.share_out({"a": 10, "b": 1000, "c": 1000}, {"a": 1.0, "b": 1.0, "c": 2.0})
     assert got["a"] == 30 and abs(got["c"] - 2 * got["b"]) < 1e-6 and abs(sum(got.values()) - 2010) < 1e-6

@@ -37,7 +37,8 @@ LONGEST_BRANCH = 300
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s<>/]*+)((?:[^<>"']|"[^"]*+"|'[^']*+')*+)>|<[!?/][^<>]*+>""", re.S)
 ATTRIBUTE = re.compile(r"""\b(?:class|id)\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'>]++)""", re.I)
-NOT_SHOWN = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "select", "button", "object"}
+#: Elements without main text: those that hold no markup and last until their end tag, and those that hold elements.
+RAW_TEXT, NOT_SHOWN = {"script", "style", "title", "textarea", "iframe"}, {"noscript", "template", "svg", "select", "button", "object"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "nav", "header", "footer", "aside", "form", "dialog", "menu", "ul", "ol", "dl", "table", "figure", "details", "fieldset"}
 BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "caption", "figcaption", "blockquote", "pre", "address", "hr", "summary", "legend", "center"}
@@ -69,6 +70,8 @@ class Page:
         self.parents, self.branches, self.purposes = [-1], [""], [None]
         self.blocks: list[tuple[int, str]] = []
         self._open: list[tuple[str, int]] = []  # elements that are open, with the container that they stand in
+        # Open elements of NOT_SHOWN: place in `_open`, text held before, first block, and where the first block element in it began.
+        self._hidden: list[tuple[int, list[str], int, int | None]] = []
         self._held: list[str] = []
         self._here = 0
         at, end = 0, len(source)
@@ -79,7 +82,7 @@ class Page:
                 break
             at = tag.end()
             if name := (tag[2] or "").lower():
-                if name in NOT_SHOWN and not tag[1]:
+                if name in RAW_TEXT and not tag[1]:
                     close = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(source, at)
                     at = close.end() if close else end
                 elif tag[1]:
@@ -87,6 +90,8 @@ class Page:
                 else:
                     self._start(name, tag[3])
         self._break()
+        self._close(0)
+        self._break()
         if 0 in self.purposes or 2 in self.purposes:
             self._clear_wrappers()
 
@@ -119,8 +124,19 @@ class Page:
             return
         if name in BLOCKS:
             self._break()
+            if self._hidden:
+                self._hidden = [(at, held, first, len(self.blocks) if inner is None else inner) for at, held, first, inner in self._hidden]
         if name in VOID or attributes.endswith("/") and name not in BLOCKS:
             return
+        if name in NOT_SHOWN:
+            if name in ("button", "select"):  # these don't nest: a second one ends the first
+                for at, *_ in self._hidden:
+                    if self._open[at][0] == name:
+                        self._break()
+                        self._close(at)
+                        break
+            self._hidden.append((len(self._open), self._held, len(self.blocks), None))
+            self._held = []
         self._open.append((name, self._here))
         if name in CONTAINERS:
             marks = " ".join(m.strip("\"'") for m in ATTRIBUTE.findall(attributes)).lower() if attributes else ""
@@ -144,12 +160,34 @@ class Page:
             self._break()
         for k in range(len(self._open) - 1, -1, -1):
             if self._open[k][0] == name:
-                self._here = self._open[k][1]
-                del self._open[k:]
+                self._close(k, name in NOT_SHOWN)
+                if name in BLOCKS:
+                    self._break()
                 return
-            if name not in BLOCKS and self._open[k][0] in BLOCKS:
+            if name not in BLOCKS and name not in NOT_SHOWN and self._open[k][0] in BLOCKS:
                 return
 
+    def _close(self, k: int, hidden: bool = False) -> None:
+        """End the open elements from the k-th on; `hidden` if that one is of NOT_SHOWN and has an end tag.
+
+        Without an end tag only what comes before the first block element in it is
+        taken for its own.
+        """
+        while self._hidden and self._hidden[-1][0] >= k:
+            at, held, first, inner = self._hidden.pop()
+            if inner is None or hidden and at == k:
+                del self.blocks[first:]
+                self._held = held
+                self._hidden = [(a, h, f, None if i is not None and i > first else i) for a, h, f, i in self._hidden]
+            else:
+                self._break()
+                before = " ".join(html.unescape("".join(held)).split())
+                self.blocks[first:inner] = [(self._open[at][1], before)] if before else []
+            self._here = self._open[at][1]
+        if k < len(self._open):
+            self._here = self._open[k][1]
+            del self._open[k:]
+
     def summaries(self) -> Iterator[tuple[str, int | None, int, int]]:
         """Of each container with text: branch, purpose, and hashes of its text and of its make-up."""
         texts = [xxhash.xxh64() for _ in self.parents]
