@@ -59,6 +59,13 @@ def test_hidden_elements_without_end_tag_hide_no_article():
         assert site_style.Page(page).main_text(set()) == text, page
 
 
+def test_entropy_counts_more_on_more_pages(spark):
+    rows = [(f"{n}.b", f"<body><div class=x>Same words</div><div class=y>Story {i}</div></body>") for n in (1, 2, 5, 7, 8, 40) for i in range(n)]
+    tree = site_style.branch_importance(spark.createDataFrame(rows, "host string, html string")).where("branch like '%.x'").collect()
+    same = [r.importance for r in sorted(tree, key=lambda r: r.n_pages)]
+    assert same == sorted(same, reverse=True) and len(set(same)) == 6 and same[1] >= 0.5 > same[2] and same[3] - same[4] < 0.05
+
+
 def test_shares_stop_at_three_times_a_source():
     got = mixing.share_out({"a": 10, "b": 1000, "c": 1000}, {"a": 1.0, "b": 1.0, "c": 2.0})
     assert got["a"] == 30 and abs(got["c"] - 2 * got["b"]) < 1e-6 and abs(sum(got.values()) - 2010) < 1e-6

@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 from walletguard.llm.staging import staged
 from walletguard.llm.url_rules import host_and_path
 
-#: Below this importance a branch goes.  Entropy says little about a branch on fewer pages than this.
-LEAST_IMPORTANCE, LEAST_PAGES = 0.5, 8
+#: Below this importance a branch goes.
+LEAST_IMPORTANCE = 0.5
 #: The part of a branch's entropy that is due to its texts; the rest is due to its make-up.
 TEXT_PART = 0.9
 #: The part of the importance that the markup decides where it names an element's purpose.
 PURPOSE_PART = 0.6
-#: Pages on which entropy counts as much as a class word of `REPEATED_WORDS`.
+#: Pages on which entropy counts half; it counts more the more pages have the branch.
 EVEN_PAGES = 3
 
 #: Beyond this many characters the outer part of a branch's name is given by its hash.
@@ -250,7 +250,7 @@ def branch_importance(pages: DataFrame) -> DataFrame:
     both = entropy("text").join(entropy("make").drop("n_pages"), ["host", "branch", "purpose"])
     spread = TEXT_PART * F.col("text") + (1 - TEXT_PART) * F.col("make")
     weight = F.col("n_pages") / (F.col("n_pages") + EVEN_PAGES)
-    importance = F.when(F.col("purpose") == 2, weight * spread).when(F.col("purpose") >= 0, PURPOSE_PART * F.col("purpose") + (1 - PURPOSE_PART) * spread).when(F.col("n_pages") < LEAST_PAGES, 1.0).otherwise(spread)
+    importance = F.when(F.col("purpose") == 2, weight * spread).when(F.col("purpose") >= 0, PURPOSE_PART * F.col("purpose") + (1 - PURPOSE_PART) * spread).otherwise(1 - weight * (1 - spread))
     return both.select("host", "branch", "purpose", "n_pages", importance.alias("importance"))
 
 
