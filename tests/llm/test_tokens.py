@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from walletguard.llm import bpe, token_store
 from walletguard.llm.staging import shared_path
 
@@ -42,6 +43,13 @@ def test_ids_and_decoded_text_equal_the_library(spark, tokenizer_file, library,
         assert r.back == (r.text or "")
 
 
+def test_last_stage_decodes_its_ids(spark, tokenizer_file, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    coded = corpus_pipeline.tokenise(spark, docs, "")
+    assert coded.columns == ["doc_id", "token_ids", "lossless"]
+    assert coded.where("lossless").count() == len(texts)
+
+
 def test_new_columns_replace_those_of_the_same_name(spark, tokenizer_file):
     docs = spark.createDataFrame([(1, "a b", "old")], "doc_id long, text string, token_ids string")
     assert bpe.encode_documents(docs, tokenizer_file).dtypes == [("doc_id", "bigint"), ("text", "string"), ("token_ids", "binary")]
