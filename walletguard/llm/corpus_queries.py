@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletguard.llm import bpe, exact_dedup, lattice_dedup, mixing, quality, simhash, site_style, token_store
+from walletguard.llm import bpe, byte_model, collocations, exact_dedup, lattice_dedup, mixing, quality, simhash, site_style, token_store
 from walletguard.llm.staging import shared_path
 
 END_OF_DOCUMENT = 2
@@ -66,3 +66,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.simhash_groups(documents(spark, folder))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a byte model of the four fifths of them that are not held out."""
+    return byte_model.score_documents(documents(spark, folder), F.crc32(F.col("doc_id").cast("string")) % 5 == 1)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language that occur more often than their parts explain."""
+    return collocations.find_collocations(documents(spark, folder))
