@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from walletguard.llm import collocations
 
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -41,8 +43,11 @@ def made_up_rows():
 def test_equals_counting_all(spark):
     rows = made_up_rows()
     docs = spark.createDataFrame(rows, "text string, lang string").repartition(5)
-    for least, most in ((3, 10 ** 6), (20, 15)):
-        assert sorted(map(tuple, collocations.find_collocations(docs, least, most).collect())) == by_counting_all(rows, least, most)
+    assert sorted(map(tuple, collocations.find_collocations(docs, 3).collect())) == by_counting_all(rows, 3, 2000)
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    assert sorted(map(tuple, collocations.find_collocations(docs, 20, 15).collect())) == by_counting_all(rows, 20, 15)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
 
 
 def test_counters_that_pass_counts_on_early(spark, monkeypatch):
@@ -52,7 +57,7 @@ def test_counters_that_pass_counts_on_early(spark, monkeypatch):
     monkeypatch.setattr(collocations, "MOST_COUNTS", 64)
     got = Counter()
     for t in texts:
-        counter.add([b" ".join(w for w in t.translate(collocations.PLAIN).replace(b"\n", b" \n ").split(b" ") if w)], collocations.np.array([2]))
+        counter.add([t.translate(collocations.PLAIN).replace(collocations.PIECE_END, b" \xff ")], np.array([2]))
         if counter.full():
             for batch in counter.result():
                 got.update(dict(zip(batch["phrase"].to_pylist(), batch["f"].to_pylist())))

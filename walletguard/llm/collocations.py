@@ -32,10 +32,12 @@ SLICE_BYTES, BATCH_ROWS = 4 << 20, 1 << 16
 MOST_HELD, MOST_COUNTS = 1 << 20, 1 << 23
 #: Bits of the filter of frequent phrases, 16 MB at every size.  A fuller filter lets more phrases be counted; the result is the same.
 FILTER_BITS, BUCKET_BITS = 1 << 27, 1 << 15
+#: The hash of a pair is that of its second word, mixed with that of the first shifted by so many bits.
+PAIR_SHIFT = 3
 
-# Between the words of a chunk: the end of a piece, the start of what belongs to the next chunk, the end of the chunk.  Words can't hold these.
-PIECE_END, OVERLAP, CHUNK_END = b"\n", b"\r", b"\v"
-PLAIN = bytes.maketrans(b"\t.,;:!?\x0b\x0c\r", b" " + 9 * PIECE_END)
+# Between the words of a chunk: the end of a piece, the start of what belongs to the next chunk, the end of the chunk.  No UTF-8 text has these bytes.
+PIECE_END, OVERLAP, CHUNK_END = b"\xff", b"\xfe", b"\xfd"
+PLAIN = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", 10 * PIECE_END)
 
 
 class Hashes(dict):
@@ -50,7 +52,7 @@ def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [(t or "").encode().lower() for t in batch["text"].to_pylist()]
         for a, b in slices(list(map(len, texts)), SLICE_BYTES):
-            cut = [[w for w in t.translate(PLAIN).replace(PIECE_END, b" \n ").split(b" ") if w] for t in texts[a:b]]
+            cut = [t.translate(PLAIN).replace(PIECE_END, b" \xff ").split() for t in texts[a:b]]
             if len(hashes) > MOST_HELD:
                 hashes.clear()
             langs, chunks = [], []
@@ -65,10 +67,29 @@ def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"lang": pa.array(langs, pa.string()), "chunk": pa.array(chunks, pa.binary())})
 
 
+class WordNumbers(dict):
+    """The number of each word of a counter: 0 for the end of a piece and for words that can't be frequent, below that for other marks."""
+
+    def __init__(self, counter: PhraseCounter):
+        super().__init__({PIECE_END: 0, CHUNK_END: -1, OVERLAP: -2})
+        self.counter = counter
+
+    def __missing__(self, word: bytes) -> int:
+        c, self[word] = self.counter, 0
+        value = xxhash.xxh64_intdigest(word, c.seed)
+        place = value % FILTER_BITS
+        if not c.tested or c.bits[place >> 3] >> (place & 7) & 1:
+            self[word] = len(c.names)
+            c.names.append(word)
+            c.hashes.append(value)
+        return self[word]
+
+
 class PhraseCounter:
     """Counts phrases of one language in chunks, through numbers for its words and phrases.
 
-    Only phrases that `allowed` lets through, for the lengths up to `tested`, are parts of longer ones.
+    Only words, and pairs of words, that the filter `bits` lets through are parts of longer phrases; `tested` tells up to
+    how many words it knows.
     """
 
     def __init__(self, lang: str, shortest: int, longest: int, tested: int, bits: np.ndarray | None):
@@ -77,30 +98,22 @@ class PhraseCounter:
         self.clear()
 
     def clear(self) -> None:
-        self.names = [b""]
-        self.words: dict[bytes, int] = {PIECE_END: 0, CHUNK_END: 0}
+        self.names, self.hashes = [b""], [0]
+        self.words = WordNumbers(self)
         self.phrases: dict[int, int] = {}
         self.found: list[tuple[np.ndarray, np.ndarray]] = []
         self.held = 0
 
-    def number(self, name: bytes, words: int) -> int:
-        """A new number for a word or phrase, 0 if it can't be frequent."""
-        if words <= self.tested:
-            place = xxhash.xxh64_intdigest(name, self.seed) % FILTER_BITS
-            if not self.bits[place >> 3] >> (place & 7) & 1:
-                return 0
-        self.names.append(name)
-        return len(self.names) - 1
-
-    def word_numbers(self, words: list[bytes]) -> np.ndarray:
-        for w in set(words) - self.words.keys():
-            self.words[w] = self.number(w, 1)
-        return np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
-
-    def phrase_numbers(self, codes: np.ndarray, words: int) -> np.ndarray:
+    def may_be_frequent(self, hashes: np.ndarray) -> np.ndarray:
+        place = hashes & np.uint64(FILTER_BITS - 1)
+        return (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+    def phrase_numbers(self, codes: np.ndarray) -> np.ndarray:
         for c in codes.tolist():
             if c not in self.phrases:
-                self.phrases[c] = self.number(self.name(c), words)
+                self.phrases[c] = len(self.names)
+                self.names.append(self.name(c))
+                self.hashes.append(0)
         return np.fromiter(map(self.phrases.__getitem__, codes.tolist()), np.int64, len(codes))
 
     def name(self, code: int) -> bytes:
@@ -108,24 +121,27 @@ class PhraseCounter:
         return self.names[code >> 32] + b" " + self.names[code & 0xFFFFFFFF] if code >> 32 else self.names[code]
 
     def add(self, chunks: list[bytes], times: np.ndarray) -> None:
-        words = b" \v ".join([*chunks, b""]).split(b" ")[:-1]
-        marks = np.fromiter((len(w) == 1 and (w == CHUNK_END) + 2 * (w == OVERLAP) for w in words), np.int8, len(words))
-        place = np.arange(len(words))
-        ended = np.maximum.accumulate(np.where(marks == 1, place, -1))
-        own = np.maximum.accumulate(np.where(marks == 2, place, -2)) <= ended
-        weight = np.where(own, times[np.minimum(np.cumsum(marks == 1), len(times) - 1)], 0)[marks != 2]
-        last = self.word_numbers([w for w in words if w != OVERLAP])
-        part = last
+        words = b" \xfd ".join([*chunks, b""]).split()
+        last = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+        place = np.arange(len(last))
+        ends, overlaps = last == self.words[CHUNK_END], last == self.words[OVERLAP]
+        own = np.maximum.accumulate(np.where(overlaps, place, -2)) <= np.maximum.accumulate(np.where(ends, place, -1))
+        weight = np.where(own, times[np.minimum(np.cumsum(ends), len(times) - 1)], 0)[~overlaps]
+        last = last[~overlaps]
         if self.shortest == 1:
             self.keep(last, weight)
+        part = last
         for n in range(2, self.longest + 1):
             at = np.flatnonzero((part[:-1] > 0) & (part[1:] > 0))
+            if n == 2 and self.tested >= 2:
+                hashes = np.array(self.hashes, np.uint64)
+                at = at[self.may_be_frequent(hashes[last[at]] >> np.uint64(PAIR_SHIFT) ^ hashes[last[at + 1]])]
             codes, which = np.unique(part[at] << 32 | last[at + n - 1], return_inverse=True)
             if n >= self.shortest:
                 self.keep(codes, np.bincount(which, weight[at], len(codes)).astype(np.int64))
             if n < self.longest:
                 part = np.zeros(max(0, len(part) - 1), np.int64)
-                part[at] = self.phrase_numbers(codes, n)[which]
+                part[at] = self.phrase_numbers(codes)[which]
 
     def keep(self, codes: np.ndarray, counts: np.ndarray) -> None:
         fits = (codes > 0) & (counts > 0)
@@ -154,7 +170,7 @@ class PhraseCounter:
 def count_phrases(chunks: DataFrame, shortest: int, longest: int, frequent: DataFrame | None = None, tested: int = 0) -> DataFrame:
     """How often each phrase of `shortest` to `longest` words occurs: lang, phrase and f.
 
-    With `frequent`, which holds the frequent phrases of up to `tested` words, only phrases made of these are counted.
+    With `frequent`, which holds the frequent phrases of up to `tested` words (1 or 2), only phrases made of these are counted.
     """
     shared = chunks.sparkSession.sparkContext.broadcast(phrase_filter(frequent)) if frequent else None  # FILTER_BITS / 8 bytes
 
@@ -176,8 +192,10 @@ def count_phrases(chunks: DataFrame, shortest: int, longest: int, frequent: Data
 
 
 def phrase_filter(frequent: DataFrame) -> np.ndarray:
-    """One bit for each hash of a frequent phrase, least significant bits first."""
-    place = F.pmod(F.xxhash64("lang", "phrase"), F.lit(FILTER_BITS)) + 1
+    """One bit for each hash of a frequent word or pair of words, least significant bits first."""
+    hashed = F.transform(F.split("phrase", " "), lambda w: F.xxhash64("lang", w))
+    both = F.shiftrightunsigned(hashed[0], PAIR_SHIFT).bitwiseXOR(F.try_element_at(hashed, F.lit(2)))
+    place = F.pmod(F.coalesce(both, hashed[0]), F.lit(FILTER_BITS)) + 1
     parts = frequent.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bits = np.zeros((FILTER_BITS // BUCKET_BITS, BUCKET_BITS // 8), np.uint8)
     for row in parts.toLocalIterator():
