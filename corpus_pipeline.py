@@ -8,7 +8,6 @@ back, so a lost executor repeats part of one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from walletguard.llm import bpe, exact_dedup, mixing, quality, simhash
 from walletguard.llm.corpus_queries import documents, tokenizer_file
@@ -37,8 +36,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document of the mix, and whether they decode to its text (`lossless`)."""
-    coded = bpe.encode_documents(docs, tokenizer_file(), decoded="decoded")
-    return coded.withColumn("lossless", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("text", "decoded")
+    return bpe.encode_documents(docs, tokenizer_file(), lossless="lossless", without=("text",))
 
 
 STAGES = [

@@ -44,6 +44,24 @@ def test_wrappers_named_after_side_matter_keep_the_article(spark):
     assert all(got[10 + i] == f"Part {i}\nAnd part {i * i}" for i in range(20))
 
 
+def test_long_side_matter_is_not_the_story(spark):
+    # Made-up pages whose menus, footers and comments are longer than the story.
+    long = "<p>" + "Great read, thanks a lot! " * 20 + "{}</p>"
+    pages = {
+        "<body><nav>" + "<a>Section</a> " * 50 + "</nav><p>The story</p></body>": "The story",
+        "<body><p>The story</p><footer>" + "All rights reserved. " * 50 + "</footer></body>": "The story",
+        "<body><div><p>The story</p></div><div class=comments><article>" + long + "</article></div></body>": "The story",
+        "<body><main><p>The story</p><section id=replies><article>" + long + "</article></section></main></body>": "The story",
+        "<body><article><p>The story</p></article><aside><article>" + long + "</article></aside></body>": "The story",
+        "<body class='post comments-open'><div class='post comments-open'><article><p>The story</p></article></div></body>": "The story",
+    }
+    rows = [(i, f"http://{i}.b/c", page.format(i)) for i, page in enumerate(pages)]
+    rows += [(100 + i, "http://w.b/c", f"<body><div><p>Story {i}</p></div><div class=comments>{long.format(i)}</div></body>") for i in range(30)]
+    got = {r.page_id: r.text for r in site_style.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(len(pages))] == list(pages.values())
+    assert all(got[100 + i] == f"Story {i}" for i in range(30))
+
+
 def test_hidden_elements_without_end_tag_hide_no_article():
     # Made-up pages, some with markup left open on purpose.
     for page, text in {

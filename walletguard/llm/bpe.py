@@ -248,28 +248,33 @@ def table_of(path: str) -> tuple[MergeTable, ChunkCache]:
     return _tables[path]
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text", to: str = "token_ids", decoded: str | None = None) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text", to: str = "token_ids", decoded: str | None = None, lossless: str | None = None,
+                     without: tuple[str, ...] = ()) -> DataFrame:
     """`docs` with the token ids of each whole text in column `to`: a binary of little-endian unsigned 32-bit integers.
 
     Null counts as the empty text, whose ids are the empty binary.  Text that
     spells a special token gets that token's id.  `tokenizer_file` is a byte-level
     BPE file of the tokenizers library that every worker can read.  With
-    `decoded`, a column of that name gets the text that the ids decode to.  New columns
-    replace those that had their names.
+    `decoded`, a column of that name gets the text that the ids decode to; with `lossless`, one
+    tells whether that is the text itself.  New columns replace those that had their names, and columns
+    named in `without` are left out.
     """
-    new = {to: "binary"} | ({decoded: "string"} if decoded else {})
-    kept = [f for f in docs.schema.fields if f.name not in new]
-    schema = T.StructType([*kept, *(T.StructField(n, T.BinaryType() if k == "binary" else T.StringType()) for n, k in new.items())])
+    new = {to: T.BinaryType()} | ({decoded: T.StringType()} if decoded else {}) | ({lossless: T.BooleanType()} if lossless else {})
+    kept = [f for f in docs.schema.fields if f.name not in new and f.name not in without]
+    schema = T.StructType([*kept, *(T.StructField(n, k) for n, k in new.items())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, cache = table_of(tokenizer_file)
         for batch in batches:
             texts = batch[text]
             for a, b in slices(pc.fill_null(pc.binary_length(texts), 0).to_pylist(), TEXT_SLICE):
-                ids = cache.encode([t or "" for t in texts[a:b].to_pylist()])
+                given = [t or "" for t in texts[a:b].to_pylist()]
+                ids = cache.encode(given)
                 columns = [batch[f.name][a:b] for f in kept] + [pa.array(ids, pa.binary())]
                 if decoded:
                     columns.append(pa.array([table.decode(x) for x in ids], pa.string()))
+                if lossless:
+                    columns.append(pa.array([table.decode(x) == t for x, t in zip(ids, given, strict=True)], pa.bool_()))
                 yield pa.record_batch(columns, names=schema.names)
 
     return docs.mapInArrow(encode, schema)

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,9 @@ from walletguard.llm.staging import staged
 
 #: Bytes of context at most.  A node has one more and a mark above them, which fits a long up to 6.
 ORDER = 5
-BLOCK_BYTES, SLICE_BYTES, BATCH_ROWS = 64 << 20, 4 << 20, 1 << 16
+BLOCK_BYTES, SLICE_BYTES, BATCH_ROWS = 56 << 20, 2 << 20, 1 << 16
+#: Words whose terms are remembered.
+MOST_WORDS = 1 << 18
 #: Stands for the end of a text and for what lies before its start; no UTF-8 text has this byte.
 END = b"\xff"
 #: 256 bytes could follow, or the end; END itself is one of the 256.
@@ -65,9 +68,8 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def parts(batch: pa.RecordBatch) -> Iterator[tuple[int, int, list[bytes]]]:
     """Row ranges of a batch with their texts as lower-case bytes."""
-    texts = [t.encode().lower() for t in batch["text"].to_pylist()]
-    for a, b in slices(list(map(len, texts)), SLICE_BYTES):
-        yield a, b, texts[a:b]
+    for a, b in slices(pc.binary_length(batch["text"]).to_pylist(), SLICE_BYTES):
+        yield a, b, [t.encode().lower() for t in batch["text"][a:b].to_pylist()]
 
 
 def count_block(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,6 +176,8 @@ class WordTerms(dict):
         self.unseen = math.log10(0.5) - self.below
 
     def __missing__(self, word: bytes) -> float:
+        if len(self) >= MOST_WORDS:
+            self.clear()
         count = self.counts.of(np.array([word_key(word)]))[0]
         self[word] = term = math.log10(count + 0.5) - self.below
         return term

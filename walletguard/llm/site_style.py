@@ -52,8 +52,10 @@ SIDE_WORDS = {
 #: Those of them whose texts are the same on every page where they do stand beside the article.
 REPEATED_WORDS = {"banner", "consent", "cookie", "cookies", "footer", "header", "login", "masthead", "menu", "modal", "newsletter", "notice", "popup", "search", "signup", "subscribe", "toolbar", "widget"}
 #: Classes such as has-sidebar tell what else is on the page, not what the element is.
-OTHER_PARTS = re.compile(r"(?<![^\s])(?:has|with|without|no)[-_]\S+")
-COMMENT_WORDS = {"comment", "comments", "reply", "replies"}
+OTHER_PARTS = re.compile(r"(?<![^\s])(?:(?:has|with|without|no)[-_]\S+|comments?[-_](?:status[-_])?(?:open|closed)(?![^\s]))")
+COMMENT_WORDS = {"comment", "comments", "disqus", "reply", "replies"}
+#: Tags and words of what stays beside the article however long it is.
+FIRM_TAGS, FIRM_WORDS = {"nav", "footer", "aside", "menu"}, {"breadcrumb", "breadcrumbs", "footer", "menu", "nav", "navbar", "navigation"}
 
 
 class Page:
@@ -61,13 +63,15 @@ class Page:
 
     `parents`, `branches` and `purposes` are by container: the one around it, its place
     in the site's tree, and 1 for an article, 0 for what stands beside one, 2 for what does
-    so by its class unless its texts differ from page to page, else None.  What holds an
-    article, or most of the text of a page without one elsewhere, is not beside it.
+    so by its class unless its texts differ from page to page, else None.  What holds the
+    main article is not beside it, and nor is what holds most of the text of a page without articles, unless it is a menu
+    or a footer.  Comments are never the article, also where each is marked up as one.
     `blocks` are (container, text) in the order of the page.
     """
 
     def __init__(self, source: str):
         self.parents, self.branches, self.purposes = [-1], [""], [None]
+        self._comments, self._firm = [False], [False]
         self.blocks: list[tuple[int, str]] = []
         self._open: list[tuple[str, int]] = []  # elements that are open, with the container that they stand in
         # Open elements of NOT_SHOWN: place in `_open`, text held before, first block, and where the first block element in it began.
@@ -100,9 +104,16 @@ class Page:
         sizes, articles = self.sizes(), [0] * len(self.parents)
         for k in range(len(self.parents) - 1, 0, -1):
             articles[self.parents[k]] += sizes[k] if self.purposes[k] == 1 else articles[k]
+        # Articles that stand in nothing named as side matter.
+        free, inside = 0, [False] * len(self.parents)
+        for k in range(1, len(self.parents)):
+            inside[k] = inside[self.parents[k]] or self.purposes[k] is not None
+            if self.purposes[k] == 1 and not inside[self.parents[k]]:
+                free += sizes[k]
         for k, purpose in enumerate(self.purposes):
-            if purpose in (0, 2) and (articles[k] or not articles[0] and 2 * sizes[k] > sizes[0]):
-                self.purposes[k] = None
+            if purpose in (0, 2) and not self._comments[k]:
+                if articles[k] > (free and sizes[0] if self._firm[k] else free) or not articles[0] and not self._firm[k] and 2 * sizes[k] > sizes[0]:
+                    self.purposes[k] = None
 
     def sizes(self) -> list[int]:
         """Characters in each container."""
@@ -141,10 +152,11 @@ class Page:
         if name in CONTAINERS:
             marks = " ".join(m.strip("\"'") for m in ATTRIBUTE.findall(attributes)).lower() if attributes else ""
             words = set(re.findall(r"[a-z]+", OTHER_PARTS.sub("", marks)))
+            comments = self._comments[self._here] or name not in ("html", "body") and bool(words & COMMENT_WORDS)
             if name in ("html", "body"):
                 purpose = None
             elif name in ("main", "article"):
-                purpose = 0 if words & COMMENT_WORDS else 1
+                purpose = 0 if comments else 1
             else:
                 side = words & SIDE_WORDS
                 purpose = 0 if name in SIDE_TAGS or side - REPEATED_WORDS else 2 if side else None
@@ -153,6 +165,8 @@ class Page:
             around = around if len(around) <= LONGEST_BRANCH else xxhash.xxh64_hexdigest(around.encode("utf-8", "replace"))
             self.branches.append(f"{around}>{name}" + "".join("." + re.sub(r"\d+", "0", m) for m in marks.split()))
             self.purposes.append(purpose)
+            self._comments.append(comments)
+            self._firm.append(name in FIRM_TAGS or bool(words & FIRM_WORDS))
             self._here = len(self.parents) - 1
 
     def _end(self, name: str) -> None:
