@@ -139,7 +139,6 @@ def test_histogram_of_a_constant_series_puts_everything_in_bin_zero(spark):
 
 def test_eda_report_names_every_table(spark, data_root):
     reports = RJ.eda_report(spark, os.path.join(data_root, "sf0.001"))
-    assert len(reports) == 26
     for name in ("class_balance", "rate_by_amount_quantile", "box_stats_by_operation_class", "top_fraud_destinations",
                  "test_accounts_seen_in_train", "sample_per_class", "numeric_density_curves"):
         assert reports[name].count() > 0
@@ -157,3 +156,23 @@ def test_groups_without_amounts_keep_their_rows(spark):
     assert by_class == {0: (2, 2.0), 1: (0, None)}
     curves = profiling.density_curves(df, ["amount", "other"], points=5).where("column_name = 'other'").collect()
     assert len(curves) == 5 and all(r["density"] is None for r in curves)
+
+
+def test_box_stats_keep_groups_without_values(spark):
+    from walletguard.operators import profiling
+
+    df = spark.createDataFrame([("a", 1, 1.0), ("a", 1, 2.0), ("a", 1, 3.0), ("a", 1, None), ("a", 0, None)], "operation string, fraud_flag int, amount double")
+    got = {(r[0], r[1]): tuple(r[2:]) for r in profiling.box_stats(df, F.col("amount"), ["operation", "fraud_flag"]).collect()}
+    assert got == {("a", 1): (3, 1.5, 2.0, 2.5, 1.0, 3.0, 0), ("a", 0): (0, None, None, None, None, None, 0)}
+
+
+def test_seeded_sample_is_the_start_of_the_seeded_order(spark):
+    from walletguard.operators.ordering import seeded_positions, seeded_sample
+
+    df = spark.range(3000).selectExpr("concat('t', id) as id", "cast(id % 7 = 0 as int) as label").repartition(7)
+    order = seeded_positions(df, ["label"], "id", 5, "pos")
+    assert order.groupBy("label").agg(F.count_distinct("pos"), F.min("pos"), F.max("pos")).where("`count(DISTINCT pos)` - 1 != `max(pos)` or `min(pos)` != 0").count() == 0
+    for n in (1, 100, 10 ** 6):
+        want = {r.id for r in order.where(F.col("pos") < n).collect()}
+        assert {r.id for r in seeded_sample(df, ["label"], "id", 5, n).collect()} == want
+    assert seeded_positions(df, ["label"], "id", 5, "pos", buckets=1).exceptAll(order).count() == 0

@@ -154,16 +154,38 @@ def seeded_positions(df: DataFrame, group_cols: Sequence[str], key: str, seed: i
     depend only on the seed and the key values, never on partitioning.
     """
     group_cols = list(group_cols)
-    hashed = df.withColumn("_h", seeded_hash(seed, key))
     # Hashes are uniform, so their top bits cut the order into equal ranges without sampling.
     bits = 0 if buckets == 1 else max(0, min(16, (buckets or -(-row_bound(df, VALUES_PER_BUCKET)
                                                           // VALUES_PER_BUCKET)).bit_length()))
-    bucket = F.shiftright(F.col("_h"), 64 - bits) if bits else F.lit(0)
-    totals = running_totals(hashed, group_cols, "_h", {"_n": F.lit(1)}, bucket_of=bucket)
-    tie = Window.partitionBy(*group_cols, "_h").orderBy(F.col(key))
-    joined = hashed.join(totals, [*group_cols, "_h"], "inner")
-    return joined.withColumn(out, (F.col("_n_before") + F.row_number().over(tie) - 1).cast("long")).drop(
-        "_h", "_n", "_n_before")
+    hashed = df.withColumn("_h", seeded_hash(seed, key)).withColumn("_range", hash_range("_h", bits))
+    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = hashed.groupBy(*group_cols, "_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        *group_cols, "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*group_cols, "_range").orderBy("_h", key))
+    return hashed.withColumn("_place", place).join(offsets, [*group_cols, "_range"]).withColumn(
+        out, (F.col("_before") + F.col("_place") - 1).cast("long")).drop("_h", "_range", "_place", "_before")
+
+
+def hash_range(hashed: str, bits: int) -> Column:
+    """The range of a 64-bit hash among 2^bits equal ones, in the order of the hashes."""
+    return F.shiftright(F.col(hashed), 64 - bits) if bits else F.lit(0).cast("long")
+
+
+def seeded_sample(df: DataFrame, group_cols: Sequence[str], key: str, seed: int, n: int) -> DataFrame:
+    """The first `n` rows of each group in the order of `seeded_positions`.
+
+    Hashes are first counted in 2^16 ranges.  Only rows in the ranges that the first `n` rows
+    reach are ranked; all others are dropped where they are read.
+    """
+    group_cols = list(group_cols)
+    hashed = df.withColumn("_range", F.shiftright(seeded_hash(seed, key), 48))
+    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    reached = hashed.groupBy(*group_cols, "_range").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).where(F.col("_before") < n)
+    # The last range that the sample reaches: one row per group.
+    last = reached.groupBy(*group_cols).agg(F.max("_range").alias("_last"))
+    few = hashed.join(last, group_cols).where("_range <= _last").drop("_range", "_last")
+    return seeded_positions(few, group_cols, key, seed, "_pos", buckets=1).where(F.col("_pos") < n).drop("_pos")
 
 
 def global_positions(df: DataFrame, order: Sequence[Column], out: str = "position") -> DataFrame:

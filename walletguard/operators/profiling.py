@@ -297,8 +297,11 @@ def box_stats(df: DataFrame, value: Column, by: Sequence[str]) -> DataFrame:
         F.max(F.when(F.col("_x") <= F.col("_hi_f"), F.col("_x"))).alias("whisker_high"),
         F.sum(F.when((F.col("_x") < F.col("_lo_f")) | (F.col("_x") > F.col("_hi_f")), F.col("_m")).otherwise(0))
         .alias("n_outliers"))
-    return q.join(w, by, "inner").select(*by, "n", "q1", "median", "q3", "whisker_low", "whisker_high",
-                                         F.col("n_outliers").cast("long"))
+    # A group whose values are all missing has a row without figures.
+    groups = df.select(*by).distinct()
+    return groups.join(q.join(w, by), by, "left").select(
+        *by, F.coalesce("n", F.lit(0)).cast("long").alias("n"), "q1", "median", "q3", "whisker_low", "whisker_high",
+        F.coalesce("n_outliers", F.lit(0)).cast("long").alias("n_outliers"))
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:

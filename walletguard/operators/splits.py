@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletguard.operators.ordering import seeded_positions
+from walletguard.operators.ordering import seeded_positions, seeded_sample
 from walletguard.sources import schema as S
 
 VALIDATION_START = 90
@@ -73,5 +73,4 @@ def stratified_holdout(df: DataFrame, share: float = 0.2, seed: int = 42, label:
 def sample_per_class(df: DataFrame, n: int = 5000, seed: int = 42, label: str = S.LABEL,
                      key: str = S.ID) -> DataFrame:
     """min(n, class rows) rows per class, uniformly at random without replacement (seeded)."""
-    pos = seeded_positions(df, [label], key, seed, "_pos")
-    return pos.where(F.col("_pos") < n).drop("_pos")
+    return seeded_sample(df, [label], key, seed, n)
