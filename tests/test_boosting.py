@@ -68,22 +68,32 @@ def test_starter_pipeline_imputes_exact_medians_and_scores(spark, data_root):
         spark.createDataFrame([(1.0,), (2.0,), (4.0,), (10.0,), (None,)], "amount double"))
     assert imputer.getOrDefault(imputer.medians) == [3.0]
 
-    def freq_only(target):
-        from walletguard.operators import encoders as E
-        from walletguard.functions import ledger as L
-        rows = target.withColumns({
-            "amount_log1p": L.log1p_clipped(F.col("amount")),
-            "origin_balance_change": F.col("origin_balance_after") - F.col("origin_balance_before"),
-            "destination_balance_change": F.col("destination_balance_after") - F.col("destination_balance_before"),
-            "amount_to_origin_before": L.ratio(F.col("amount"), F.abs("origin_balance_before") + L.EPS),
-            "amount_to_destination_before": L.ratio(F.col("amount"), F.abs("destination_balance_before") + L.EPS)})
-        return E.frequency_encode(rows, train, ["origin_account", "destination_account"])
-
-    model = PL.fit_pipeline(freq_only(train), STARTER_NUMERIC, rounds=5)
-    scores = PL.pipeline_scores(model, freq_only(test))
+    model = PL.fit_pipeline(train, STARTER_NUMERIC, rounds=5)
+    scores = PL.pipeline_scores(model, test)
     assert scores.count() == test.count()
     assert scores.where("target is null or target < 0 or target > 1").count() == 0
-    assert starter_features is not None
+    # The stages learn what the recipe's own features hold.
+    staged = PL.PipelineModel(model.stages[:3]).transform(test).select("id", *STARTER_NUMERIC)
+    want = {r.id: r for r in starter_features(test, train).select("id", *STARTER_NUMERIC).collect()}
+    assert all(tuple(want[r.id]) == pytest.approx(tuple(r)) for r in staged.limit(200).collect())
+
+
+def test_saved_pipeline_scores_as_before(spark, data_root, tmp_path):
+    from walletguard.plans.model_jobs import saved_model_scoring
+    from walletguard.plans import pipeline as PL
+    folder = os.path.join(data_root, "sf0.001")
+    got = saved_model_scoring(spark, folder, rounds=5, path=f"{tmp_path}/model").collect()
+    assert len(got) == tables.read_test(spark, folder).count()
+    assert all(r.target == r.target_before_save and 0 <= r.target <= 1 for r in got)
+    # A loaded copy reads nothing but its own files, and scores rows with gaps and unseen values.
+    loaded = PL.PipelineModel.load(f"{tmp_path}/model")
+    odd = tables.read_test(spark, folder).limit(3).selectExpr(
+        "id", "period", "'op_99' as operation", "cast(null as double) as amount", "'new' as origin_account", "cast(null as double) as origin_balance_before",
+        "origin_balance_after", "cast(null as string) as destination_account", "destination_balance_before", "destination_balance_after")
+    scored = PL.pipeline_scores(loaded, odd)
+    assert scored.where("target is not null").count() == 3
+    read = {f.split("/sf0.001/")[1] for f in scored.inputFiles() if "/sf0.001/" in f}
+    assert all("train_transfers" not in f for f in read)
 
 
 def test_speculative_stopping_matches_sequential(spark, matrix):

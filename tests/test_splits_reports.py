@@ -137,13 +137,12 @@ def test_histogram_of_a_constant_series_puts_everything_in_bin_zero(spark):
     assert out[0]["bin_low"] == 7.0 and out[0]["bin_high"] == 7.0 and out[0]["density"] is None
 
 
-def test_eda_report_names_every_table(spark, data_root):
-    reports = RJ.eda_report(spark, os.path.join(data_root, "sf0.001"))
-    for name in ("class_balance", "rate_by_amount_quantile", "box_stats_by_operation_class", "top_fraud_destinations",
-                 "test_accounts_seen_in_train", "sample_per_class", "numeric_density_curves"):
-        assert reports[name].count() > 0
-    index = RJ.eda_report_index(spark, os.path.join(data_root, "sf0.001")).collect()
-    assert {r["table_name"] for r in index} == set(reports)
+def test_eda_report_saves_every_table(spark, data_root, tmp_path):
+    index = {r.table_name: r for r in RJ.save_eda_report(spark, os.path.join(data_root, "sf0.001"), f"{tmp_path}/report").collect()}
+    assert set(index) == {job.__name__ for job in RJ.EDA_REPORTS}
+    for r in index.values():
+        saved = spark.read.parquet(r.path)
+        assert saved.count() == r.n_rows > 0 and ",".join(saved.columns) == r["columns"]
 
 
 def test_groups_without_amounts_keep_their_rows(spark):

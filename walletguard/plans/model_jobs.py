@@ -23,6 +23,7 @@ from walletguard.operators.scores import assert_valid_submission, average_precis
 from walletguard.operators.splits import stratified_folds, stratified_holdout
 from walletguard.plans import boosting as B
 from walletguard.plans import matrices as M
+from walletguard.plans import pipeline as P
 from walletguard.plans.common import train_test
 from walletguard.session import materialise, scratch_path
 from walletguard.sources import schema as S
@@ -275,7 +276,8 @@ def temporal_recipe(spark: SparkSession, folder: str, seed: int = 42, out_path:
     fit, valid = m.where(F.col("split") == "fit"), m.where(F.col("split") == "valid")
     family = _family("leafwise_regularised", overrides)
     weight = B.positive_weight(fit)
-    res = B.early_stopping(fit, valid, M.TEMPORAL_FEATURES, family, seed, weight, speculate=True)
+    # Rounds are fitted from the start each time, so the first fit is long enough for most seeds to stop in it.
+    res = B.early_stopping(fit, valid, M.TEMPORAL_FEATURES, family, seed, weight, first_chunk=3 * family.patience)
     v = B.truncated_scores(res.model, valid, M.TEMPORAL_FEATURES, res.best, keep=(S.ID, S.LABEL))
     model = B.fit_booster(m.where(F.col("split") == "refit"), M.TEMPORAL_FEATURES, family, seed,
                           B.refit_rounds(res.best), weight)
@@ -399,17 +401,8 @@ STARTER_FEATURES = STARTER_NUMERIC + [f"operation_{l}" for l in S.OPERATION_LEVE
 
 def starter_features(target: DataFrame, source: DataFrame) -> DataFrame:
     """The starter recipe's features of `target` with encodings and medians fitted on `source` only."""
-    def rows(df):
-        amt = F.col(S.AMOUNT)
-        return df.withColumns({
-            "amount_log1p": L.log1p_clipped(amt),
-            "origin_balance_change": F.col(S.OA) - F.col(S.OB),
-            "destination_balance_change": F.col(S.DA) - F.col(S.DB),
-            "amount_to_origin_before": L.ratio(amt, F.abs(S.OB) + L.EPS),
-            "amount_to_destination_before": L.ratio(amt, F.abs(S.DB) + L.EPS),
-        })
-    tgt = E.frequency_encode(rows(target), source, S.ACCOUNTS)
-    src = E.frequency_encode(rows(source), source, S.ACCOUNTS)
+    tgt = E.frequency_encode(P.starter_row_features(target), source, S.ACCOUNTS)
+    src = E.frequency_encode(P.starter_row_features(source), source, S.ACCOUNTS)
     tgt = E.median_impute(tgt, src, STARTER_NUMERIC)
     return E.one_hot_encode(tgt, source, S.OPERATION, S.OPERATION_LEVELS)
 
@@ -435,6 +428,20 @@ def starter_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return starter_recipe(spark, folder).scores
 
 
+def saved_model_scoring(spark: SparkSession, folder: str, seed: int = 42, rounds: int = B.PRESETS["starter"].max_rounds,
+                        path: str | None = None) -> DataFrame:
+    """The starter recipe fitted as one object, saved, loaded back and applied to the raw unlabelled transfers.
+
+    Returns id, target (from the loaded copy) and target_before_save (from the object that was saved), which are equal.
+    """
+    train, test = train_test(spark, folder)
+    fitted = P.fit_pipeline(train, STARTER_NUMERIC, seed, rounds)
+    path = path or scratch_path(spark, "starter-model")
+    fitted.save(path)
+    before = P.pipeline_scores(fitted, test, "target_before_save")
+    return P.pipeline_scores(P.PipelineModel.load(path), test).join(before, S.ID)
+
+
 # --------------------------------------------------------------- wide recipe
 
 def wide_recipe(spark: SparkSession, folder: str, seed: int = 42, out_path: str | None = None,

@@ -7,6 +7,8 @@ beside a job state the same result in portable SQL for the tests.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from walletguard.operators.ordering import exact_quantiles
 from walletguard.operators.splits import sample_per_class as sample_rows, temporal_split_report as split_report
 from walletguard.operators.splits import stratified_folds as folds
 from walletguard.operators.splits import stratified_holdout as holdout
+from walletguard.plans.boosting import run_parallel
 from walletguard.plans.common import train_test
+from walletguard.session import scratch_path
 from walletguard.sources import schema as S
 from walletguard.sources import tables
 
@@ -450,29 +454,38 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return R.approx_amount_quantiles(tables.read_train(spark, folder))
 
 
+EDA_REPORTS = [
+    table_overview, class_balance, rate_by_operation, rate_by_period, rate_by_anomaly_flag,
+    amount_quantiles_by_class, amount_log_histogram, negative_balance_report, box_stats_by_operation_class,
+    correlation_matrix, rate_by_amount_quantile, account_risk, rate_by_activity_band,
+    account_activity_histogram, active_sender_risk, active_receiver_rate_histogram,
+    top_fraud_destinations, test_accounts_seen_in_train, fraud_operation_rate_by_period,
+    fraud_operation_amount_quantiles, fraud_operation_amount_histogram,
+    balance_change_ratio_histogram, sample_per_class, numeric_density_curves, describe_numeric,
+    null_counts, duplicate_count, column_cardinalities]
+
+
 def eda_report(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Every profiling table of the exploratory report, by name."""
-    jobs = [table_overview, class_balance, rate_by_operation, rate_by_period, rate_by_anomaly_flag,
-            amount_quantiles_by_class, amount_log_histogram, negative_balance_report, box_stats_by_operation_class,
-            correlation_matrix, rate_by_amount_quantile, account_risk, rate_by_activity_band,
-            account_activity_histogram, active_sender_risk, active_receiver_rate_histogram,
-            top_fraud_destinations, test_accounts_seen_in_train, fraud_operation_rate_by_period,
-            fraud_operation_amount_quantiles, fraud_operation_amount_histogram,
-            balance_change_ratio_histogram, sample_per_class, numeric_density_curves, describe_numeric,
-            null_counts, duplicate_count, column_cardinalities]
-    return {job.__name__: job(spark, folder) for job in jobs}
-
-
-def eda_report_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The exploratory report as one table: (table_name, n_rows, columns) per result table."""
-    reports = eda_report(spark, folder)
-    parts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-        F.lit(name).alias("table_name"), "n_rows", F.lit(",".join(df.columns)).alias("columns"))
-        for name, df in reports.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return {job.__name__: job(spark, folder) for job in EDA_REPORTS}
+
+
+def save_eda_report(spark: SparkSession, folder: str, out: str | None = None, parallelism: int = 4) -> DataFrame:
+    """Write every table of the exploratory report below `out` and return the list of them.
+
+    One row per table: table_name, n_rows, columns and path, where the table can be read as Parquet.  Without `out` the
+    tables go to a new folder below the shared checkpoint folder.  Several tables are made at a time.
+    """
+    root = out or scratch_path(spark, "eda-report")
+
+    def save(job) -> tuple[str, int, str, str]:
+        path = f"{root}/{job.__name__}"
+        job(spark, folder).write.parquet(path)
+        saved = spark.read.parquet(path)
+        return job.__name__, saved.count(), ",".join(saved.columns), path
+
+    rows = run_parallel([partial(save, job) for job in EDA_REPORTS], parallelism)
+    return spark.createDataFrame(rows, "table_name string, n_rows long, columns string, path string")
 
 
 def account_behaviour_drift(spark: SparkSession, folder: str, cutoff: int = 90) -> DataFrame:
