@@ -28,7 +28,7 @@ from walletguard.llm.staging import staged
 
 #: Bytes of context at most.  A node has one more and a mark above them, which fits a long up to 6.
 ORDER = 5
-BLOCK_BYTES, SLICE_BYTES, BATCH_ROWS = 56 << 20, 2 << 20, 1 << 16
+BLOCK_BYTES, SLICE_BYTES, BATCH_ROWS = 48 << 20, 2 << 20, 1 << 16
 #: Words whose terms are remembered.
 MOST_WORDS = 1 << 18
 #: Stands for the end of a text and for what lies before its start; no UTF-8 text has this byte.
