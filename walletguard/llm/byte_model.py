@@ -28,9 +28,9 @@ from walletguard.llm.staging import staged
 
 #: Bytes of context at most.  A node has one more and a mark above them, which fits a long up to 6.
 ORDER = 5
-BLOCK_BYTES, SLICE_BYTES, BATCH_ROWS = 48 << 20, 2 << 20, 1 << 16
-#: Words whose terms are remembered.
-MOST_WORDS = 1 << 18
+BLOCK_BYTES, SLICE_BYTES, BATCH_ROWS = 48 << 20, 1 << 19, 1 << 16
+#: Words whose terms are remembered, and counts that are held before equal keys are added up.
+MOST_WORDS, MOST_COUNTS = 1 << 17, 1 << 20
 #: Stands for the end of a text and for what lies before its start; no UTF-8 text has this byte.
 END = b"\xff"
 #: 256 bytes could follow, or the end; END itself is one of the 256.
@@ -75,7 +75,7 @@ def parts(batch: pa.RecordBatch) -> Iterator[tuple[int, int, list[bytes]]]:
 def count_block(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every node and word of a block's documents, with how often the training documents among them have it."""
     words: Counter[bytes] = Counter()
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    found, held_back = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
     for batch in batches:
         held = batch["held_out"].to_numpy(zero_copy_only=False)
         for a, b, texts in parts(batch):
@@ -90,8 +90,9 @@ def count_block(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
                 else:
                     words.update(text.split())
                     words[b""] += 1
-        if len(found) > 16:
-            found = [summed(*map(np.concatenate, zip(*found)))]
+            held_back += len(known) + len(new)
+            if held_back > MOST_COUNTS:
+                found, held_back = [summed(*map(np.concatenate, zip(*found)))], 0
     found.append((np.fromiter(map(word_key, words), np.int64, len(words)), np.fromiter(words.values(), np.int64, len(words))))
     keys, counts = summed(*map(np.concatenate, zip(*found)))
     for a in range(0, len(keys), BATCH_ROWS):
@@ -144,28 +145,23 @@ def node_costs(counts: DataFrame) -> DataFrame:
 
 
 class Costs:
-    """Values by key, for whole arrays of keys: a hash table of one place per key, and a search for those whose place is taken."""
+    """Values by key, for whole arrays of keys: a hash table with one place for each hash, and a search for keys whose place is taken."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         order = np.argsort(keys)
         self.keys, self.values = keys[order], values[order]
-        self.shift = np.uint64(63 - max(1, len(keys)).bit_length())
-        self.places = np.zeros(1 << (64 - int(self.shift)), np.int64)
-        self.costs = np.zeros(len(self.places))
-        at = self.place(self.keys)
-        self.places[at] = self.keys
-        mine = self.places[at] == self.keys
-        self.costs[at[mine]] = self.values[mine]
+        self.bits = 1 + len(keys).bit_length()
+        self.rows = np.zeros(1 << self.bits, np.int32)
+        self.rows[self.place(self.keys)] = np.arange(len(keys))
 
     def place(self, keys: np.ndarray) -> np.ndarray:
-        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)
 
     def of(self, keys: np.ndarray) -> np.ndarray:
-        at = self.place(keys)
-        found = self.costs[at]
-        taken = np.flatnonzero(self.places[at] != keys)
-        found[taken] = self.values[np.searchsorted(self.keys, keys[taken])]
-        return found
+        at = self.rows[self.place(keys)]
+        taken = np.flatnonzero(self.keys[at] != keys)
+        at[taken] = np.searchsorted(self.keys, keys[taken])
+        return self.values[at]
 
 
 class WordTerms(dict):
