@@ -12,6 +12,7 @@ costs are joined to these.  No task ever needs the whole trie.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import Counter
 from collections.abc import Iterator
@@ -28,7 +29,7 @@ from walletguard.llm.staging import staged
 
 #: Bytes of context at most.  A node has one more and a mark above them, which fits a long up to 6.
 ORDER = 5
-BLOCK_BYTES, SLICE_BYTES, BATCH_ROWS = 48 << 20, 1 << 19, 1 << 16
+BLOCK_BYTES, SLICE_BYTES, BATCH_ROWS = 40 << 20, 1 << 18, 1 << 16
 #: Words whose terms are remembered, and counts that are held before equal keys are added up.
 MOST_WORDS, MOST_COUNTS = 1 << 17, 1 << 20
 #: Stands for the end of a text and for what lies before its start; no UTF-8 text has this byte.
@@ -169,14 +170,17 @@ class WordTerms(dict):
 
     def __init__(self, counts: Costs, tokens: int, distinct: int):
         self.counts, self.below = counts, math.log10(tokens + 0.5 * (distinct + 1))
-        self.unseen = math.log10(0.5) - self.below
+        self.unseen = float(np.log10(0.5) - self.below)
 
-    def __missing__(self, word: bytes) -> float:
-        if len(self) >= MOST_WORDS:
+    def of(self, texts: list[bytes]) -> list[list[float]]:
+        """The terms of all words of each text and of its end."""
+        told = [[*t.split(), b""] for t in texts]
+        if len(self) > MOST_WORDS:
             self.clear()
-        count = self.counts.of(np.array([word_key(word)]))[0]
-        self[word] = term = math.log10(count + 0.5) - self.below
-        return term
+        new = list(set(itertools.chain.from_iterable(told)) - self.keys())
+        counts = self.counts.of(np.fromiter(map(word_key, new), np.int64, len(new)))
+        self.update(zip(new, (np.log10(counts + 0.5) - self.below).tolist()))
+        return [list(map(self.__getitem__, words)) for words in told]
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -208,7 +212,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
                 nodes, counts, starts = nodes_of(held)
                 each = np.zeros(len(nodes))
                 each[counts] = costs.of(nodes[counts])
-                told = [list(map(terms.__getitem__, [*t.split(), b""])) for t in held]
+                told = terms.of(held)
                 out.append(pa.record_batch({
                     "doc_id": batch["doc_id"][a:b], "held_out": batch["held_out"][a:b], "n_tokens": pa.array(map(len, told), pa.int64()),
                     "n_known": pa.array([len(t) - t.count(terms.unseen) for t in told], pa.int64()), "train_tokens": pa.array([tokens] * len(told), pa.int64()),
