@@ -40,6 +40,16 @@ def test_truncated_scores_at_full_length_equal_probabilities(matrix, fitted):
     assert all(trunc[k] == pytest.approx(full[k], abs=1e-9) for k in full)
 
 
+def test_a_long_fit_cut_short_equals_a_short_fit(matrix, fitted):
+    fit, valid = matrix.where(F.col("split") == "fit"), matrix.where(F.col("split") == "valid")
+    short = B.fit_booster(fit, M.LEDGER_FEATURES, B.preset("leafwise_seeded"), 42, 5, B.positive_weight(fit))
+    expected = {r["id"]: r["score"] for r in B.score(short, valid, M.LEDGER_FEATURES).collect()}
+    cut = {r["id"]: r["score"] for r in B.truncated_scores(fitted, valid, M.LEDGER_FEATURES, 5).collect()}
+    assert cut == {k: pytest.approx(v, abs=1e-9) for k, v in expected.items()}
+    assert sum(B.split_counts(fitted, M.LEDGER_FEATURES, matrix.sparkSession, 5).values()) == sum(
+        B.split_counts(short, M.LEDGER_FEATURES, matrix.sparkSession).values())
+
+
 def test_stop_point_uses_earliest_best_and_patience():
     values = [(1, 0.1), (2, 0.3), (3, 0.3), (4, 0.2), (5, 0.25), (6, 0.1)]
     assert B._stop_point(values, 3, True, 100) == (2, 5)

@@ -6,11 +6,10 @@ of MLlib's distributed `GBTClassifier` (leaf counts map to depths: 31, 63 and
 
 Early stopping by average precision needs the score of the model truncated
 to its first r trees, for every r.  MLlib exposes the fitted trees, so the
-fitted model is written to the shared checkpoint folder, its node table is
-read back, and each tree becomes a CASE WHEN expression over the feature
-columns.  Staged margins are running sums over the trees per row (a window
-partitioned by row id), and AP per round is the grouped, distributed
-average precision.  Only the model itself, never data, reaches the driver.
+fitted model is written to the shared checkpoint folder and its node table is
+read back for the output of each leaf.  Staged margins are running sums over
+the leaves that a row reaches (a window partitioned by row id), and AP per
+round is the grouped, distributed average precision.  Only the model itself, never data, reaches the driver.
 """
 
 from __future__ import annotations
@@ -158,24 +157,12 @@ def _root(nodes: dict[int, dict]) -> int:
     return roots[0] if roots else min(nodes)
 
 
-def tree_expression(nodes: dict[int, dict], features: Sequence[str]) -> Column:
-    """A CASE WHEN expression equal to the tree's prediction (continuous splits go left when <= threshold)."""
-
-    def build(i: int) -> Column:
-        n = nodes[i]
-        if n["left"] is None or n["left"] < 0:
-            return F.lit(float(n["prediction"]))
-        c = F.col(features[n["feature"]]).cast("double")
-        return F.when(c <= F.lit(float(n["threshold"])), build(n["left"])).otherwise(build(n["right"]))
-
-    return build(_root(nodes))
-
-
-def split_counts(model: GBTClassificationModel, features: Sequence[str], spark: SparkSession) -> dict[str, int]:
-    """Number of tree splits on each feature (0 for unused features)."""
+def split_counts(model: GBTClassificationModel, features: Sequence[str], spark: SparkSession,
+                 rounds: int | None = None) -> dict[str, int]:
+    """Number of splits on each feature (0 for unused features) in the first `rounds` trees, or in all."""
     trees, _ = tree_nodes(model, spark)
     counts = {f: 0 for f in features}
-    for nodes in trees:
+    for nodes in trees[:rounds]:
         for n in nodes.values():
             if n["left"] is not None and n["left"] >= 0:
                 counts[features[n["feature"]]] += 1
@@ -184,26 +171,28 @@ def split_counts(model: GBTClassificationModel, features: Sequence[str], spark:
 
 # ---------------------------------------------------------- staged scoring
 
-def leaf_values(model: GBTClassificationModel, spark: SparkSession) -> DataFrame:
-    """(tree, leaf, value): each leaf's weighted output, leaves numbered in pre-order per tree.
+def leaf_outputs(model: GBTClassificationModel, spark: SparkSession) -> list[list[float]]:
+    """The weighted output of each leaf of each tree, leaves in pre-order.
 
-    This is MLlib's numbering of `leafCol`; the table has one row per leaf of
-    the model, so its size is bounded by the model, not by the data.
+    This is MLlib's numbering of `leafCol`; the size is that of the model, not of the data.
     """
     trees, weights = tree_nodes(model, spark)
-    rows = []
-    for t, (nodes, w) in enumerate(zip(trees, weights)):
-        stack = [_root(nodes)]
-        leaf = 0
+    outputs = []
+    for nodes, weight in zip(trees, weights):
+        stack, leaves = [_root(nodes)], []
         while stack:
-            i = stack.pop()
-            n = nodes[i]
+            n = nodes[stack.pop()]
             if n["left"] is None or n["left"] < 0:
-                rows.append((t, leaf, float(w) * float(n["prediction"])))
-                leaf += 1
+                leaves.append(float(weight) * float(n["prediction"]))
             else:
-                stack.append(n["right"])
-                stack.append(n["left"])
+                stack += [n["right"], n["left"]]
+        outputs.append(leaves)
+    return outputs
+
+
+def leaf_values(model: GBTClassificationModel, spark: SparkSession) -> DataFrame:
+    """(tree, leaf, value): `leaf_outputs` as a table."""
+    rows = [(t, leaf, value) for t, leaves in enumerate(leaf_outputs(model, spark)) for leaf, value in enumerate(leaves)]
     return spark.createDataFrame(rows, "tree int, leaf int, value double")
 
 
@@ -343,16 +332,15 @@ def truncated_scores(model: GBTClassificationModel, df: DataFrame, features: Seq
                      out: str = "score", keep: Sequence[str] = (S.ID,)) -> DataFrame:
     """Probability of class 1 from the model truncated to its first `rounds` trees.
 
-    Each row's reached leaves in trees 1..rounds are summed with a grouped
-    aggregate; the probability is sigmoid(2 · margin).
+    Each row gets the one row of the model's leaf outputs and adds up those of
+    the leaves that it reaches, without a shuffle; the probability is sigmoid(2 · margin).
     """
-    keep = list(keep)
-    leaves = F.broadcast(leaf_values(model, df.sparkSession).where(F.col("tree") < int(rounds)))
+    keep, spark = list(keep), df.sparkSession
+    outputs = spark.createDataFrame([(leaf_outputs(model, spark)[:int(rounds)],)], "_outputs array<array<double>>")
     frame = VectorAssembler(inputCols=list(features), outputCol="features").transform(
         df.select(*keep, *[F.col(c).cast("double").alias(c) for c in features]))
     leafy = model.copy().setLeafCol("_leaves").setPredictionCol("_pred").setProbabilityCol(
-        "_prob").setRawPredictionCol("_raw").transform(frame)
-    exploded = leafy.select(*keep, F.posexplode(vector_to_array("_leaves")).alias("tree", "_leaf")).where(
-        F.col("tree") < int(rounds)).select(*keep, "tree", F.col("_leaf").cast("int").alias("leaf"))
-    margin = exploded.join(leaves, ["tree", "leaf"], "inner").groupBy(*keep).agg(F.sum("value").alias("_m"))
-    return margin.select(*keep, (F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * F.col("_m")))).alias(out))
+        "_prob").setRawPredictionCol("_raw").transform(frame).crossJoin(F.broadcast(outputs))
+    reached = F.zip_with("_outputs", F.slice(vector_to_array("_leaves"), 1, int(rounds)), lambda values, leaf: F.get(values, leaf.cast("int")))
+    margin = F.aggregate(reached, F.lit(0.0), lambda total, value: total + value)
+    return leafy.select(*keep, (F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))).alias(out))

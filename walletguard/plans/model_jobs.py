@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -276,18 +277,26 @@ def temporal_recipe(spark: SparkSession, folder: str, seed: int = 42, out_path:
     fit, valid = m.where(F.col("split") == "fit"), m.where(F.col("split") == "valid")
     family = _family("leafwise_regularised", overrides)
     weight = B.positive_weight(fit)
-    # Rounds are fitted from the start each time, so the first fit is long enough for most seeds to stop in it.
-    res = B.early_stopping(fit, valid, M.TEMPORAL_FEATURES, family, seed, weight, first_chunk=3 * family.patience)
+    refit, first = m.where(F.col("split") == "refit"), 3 * family.patience
+
+    def fit_all(rounds: int) -> GBTClassificationModel:
+        return B.fit_booster(refit, M.TEMPORAL_FEATURES, family, seed, rounds, weight)
+
+    # The first trees of a long fit are those of a shorter one.  So the refit runs beside the search for the best round,
+    # for as many rounds as the first step of the search can find, and is cut to the best one afterwards.
+    res, model = B.run_parallel([
+        lambda: B.early_stopping(fit, valid, M.TEMPORAL_FEATURES, family, seed, weight, first_chunk=first),
+        lambda: fit_all(min(family.max_rounds, first - family.patience))])
+    if res.best > model.getNumTrees:
+        model = fit_all(res.best)
     v = B.truncated_scores(res.model, valid, M.TEMPORAL_FEATURES, res.best, keep=(S.ID, S.LABEL))
-    model = B.fit_booster(m.where(F.col("split") == "refit"), M.TEMPORAL_FEATURES, family, seed,
-                          B.refit_rounds(res.best), weight)
-    importances = B.split_counts(model, M.TEMPORAL_FEATURES, spark)
+    importances = B.split_counts(model, M.TEMPORAL_FEATURES, spark, res.best)
     metrics = {"best": res.best, "valid_ap": scored_average_precision(v), "importances": importances}
     log.info("temporal recipe: best %d, validation AP %s", res.best, metrics["valid_ap"])
     imp = spark.createDataFrame([(f, float(c)) for f, c in sorted(importances.items())],
                                 "feature string, importance double")
     imp.write.mode("overwrite").parquet(scratch_path(spark, "importances"))
-    scored = clip_scores(B.score(model, m.where(F.col("split") == "test"), M.TEMPORAL_FEATURES, out=S.TARGET))
+    scored = clip_scores(B.truncated_scores(model, m.where(F.col("split") == "test"), M.TEMPORAL_FEATURES, res.best, out=S.TARGET))
     return RecipeResult(_submit(spark, folder, scored, out_path), metrics)
 
 
