@@ -66,7 +66,7 @@ def test_density_curve_matches_direct_sum(spark, train):
     vals = np.array([r[0] for r in train.select("amount").where("amount is not null").collect()])
     out = sorted((r for r in R.density_curves(train, ["amount"]).collect()), key=lambda r: r["point"])
     h = vals.std(ddof=1) * len(vals) ** (-0.2)
-    for r in out[::50]:
+    for r in out:
         want = np.exp(-0.5 * ((r["x"] - vals) / h) ** 2).sum() / (len(vals) * h * math.sqrt(2 * math.pi))
         assert r["density"] == pytest.approx(want, rel=1e-9)
 

@@ -259,27 +259,37 @@ def change_ratio_histogram(df: DataFrame, bins: int = 100, limit: float = 5.0, l
 def density_curves(df: DataFrame, cols: Sequence[str] = S.NUMERIC_INPUTS, points: int = 200) -> DataFrame:
     """Gaussian kernel density per column on `points` evenly spaced x from min to max (Scott bandwidth).
 
-    Values are first reduced to (value, multiplicity), then each distinct value
-    contributes to the fixed grid; the grid (len(cols) × points rows) is the
-    only broadcast side.
+    Values are summed up in cells an eighth of a bandwidth wide.  With t and u the distances of x and of a value from
+    the middle of a cell, in bandwidths, the kernel is exp(-t²/2) · exp(-u²/2) · exp(t·u), and the last factor is a
+    power series.  So a cell needs only the sums of exp(-u²/2) · u^k / k! to give its part at every x.  As |u| is at most
+    1/16, and the kernel is zero in double precision for |t| above 39, 24 terms leave a relative error below 1e-12.
     """
     long = _long_form(df, cols)
     stats = long.groupBy("column_name").agg(
         F.count("value").alias("_n"), F.stddev_samp("value").alias("_s"),
         F.min("value").alias("_lo"), F.max("value").alias("_hi"))
-    h = F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))
-    grid = stats.withColumn("_h", h).select(
-        "column_name", "_n", "_h", "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    stats = stats.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
+    curved = (F.col("_h") > 0) & (F.col("_n") >= 2)
+    placed = long.where(F.col("value").isNotNull()).join(
+        F.broadcast(stats.where(curved).select("column_name", "_lo", "_h")), "column_name")
+    placed = placed.withColumn("_cell", F.floor((F.col("value") - F.col("_lo")) / F.col("_h") * 8))
+    middle = F.col("_lo") + (F.col("_cell") + 0.5) * F.col("_h") / 8
+    placed = placed.withColumn("_u", (F.col("value") - middle) / F.col("_h"))
+    weight = F.exp(-0.5 * F.col("_u") * F.col("_u"))
+    terms = [f"_m{k}" for k in range(24)]
+    cells = placed.groupBy("column_name", "_cell").agg(
+        *[F.sum(weight * F.pow("_u", F.lit(float(k))) / F.lit(float(math.factorial(k)))).alias(m) for k, m in enumerate(terms)])
+    grid = stats.select("column_name", "_n", "_h", "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     grid = grid.withColumn("x", F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("point") / F.lit(points - 1))
-    distinct = long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_m"))
-    z = (F.col("x") - F.col("value")) / F.col("_h")
-    phi = F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
-    contrib = distinct.join(F.broadcast(grid.where((F.col("_h") > 0) & (F.col("_n") >= 2))), "column_name")
-    sums = contrib.groupBy("column_name", "point").agg(F.sum(F.col("_m") * phi).alias("_sum"))
+    near = cells.join(F.broadcast(grid.where(curved)), "column_name").withColumn("_t", (F.col("x") - middle) / F.col("_h")).where("abs(_t) < 39")
+    series = F.col(terms[-1])
+    for m in reversed(terms[:-1]):
+        series = series * F.col("_t") + F.col(m)
+    sums = near.groupBy("column_name", "point").agg(
+        F.sum(F.exp(-0.5 * F.col("_t") * F.col("_t")) * series / F.lit(math.sqrt(2 * math.pi))).alias("_sum"))
     return grid.join(sums, ["column_name", "point"], "left").select(
         "column_name", F.col("point").cast("int").alias("point"), "x",
-        F.when((F.col("_h") > 0) & (F.col("_n") >= 2), F.coalesce(F.col("_sum"), F.lit(0.0)) / (F.col("_n") * F.col("_h")))
-        .alias("density"))
+        F.when(curved, F.coalesce(F.col("_sum"), F.lit(0.0)) / (F.col("_n") * F.col("_h"))).alias("density"))
 
 
 def box_stats(df: DataFrame, value: Column, by: Sequence[str]) -> DataFrame:

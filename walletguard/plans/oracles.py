@@ -9,6 +9,7 @@ from __future__ import annotations
 from walletguard.plans import feature_jobs as FJ
 from walletguard.plans import history_jobs as HJ
 from walletguard.plans import report_jobs as RJ
+from walletguard.plans import risk_jobs as KJ
 from walletguard.plans import score_jobs as SJ
 from walletguard.plans import stream_jobs as TJ
 
@@ -77,5 +78,6 @@ REFERENCE_SQL = {
     "point_in_time_account_history": HJ.POINT_IN_TIME_ACCOUNT_HISTORY_SQL,
     "onward_transfers": HJ.ONWARD_TRANSFERS_SQL,
     "transfer_version_history": HJ.TRANSFER_VERSION_HISTORY_SQL,
+    "circular_transfers": KJ.CIRCULAR_TRANSFERS_SQL,
     "stream_feed_quarantine_report": TJ.STREAM_FEED_QUARANTINE_REPORT_SQL,
 }
