@@ -1,60 +1,18 @@
-"""Boosted-tree helpers: staged scores equal the fitted model's, stopping and refit arithmetic."""
+"""Stopping and refit arithmetic, and the starter recipe as one pipeline."""
 
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
-from walletguard.operators.scores import average_precision
 from walletguard.plans import boosting as B
-from walletguard.plans import matrices as M
 from walletguard.sources import tables
 
 
-@pytest.fixture(scope="module")
-def matrix(spark, data_root):
-    folder = os.path.join(data_root, "sf0.01")
-    return M.ledger_feature_matrix(tables.read_train(spark, folder), tables.read_test(spark, folder)).cache()
-
-
-@pytest.fixture(scope="module")
-def fitted(matrix):
-    fit = matrix.where(F.col("split") == "fit")
-    return B.fit_booster(fit, M.LEDGER_FEATURES, B.preset("leafwise_seeded"), 42, 8, B.positive_weight(fit))
-
-
-def test_staged_average_precision_ends_at_the_model_score(matrix, fitted):
-    valid = matrix.where(F.col("split") == "valid")
-    staged = B.staged_average_precision(fitted, valid, M.LEDGER_FEATURES)
-    assert [r for r, _ in staged] == list(range(1, 9))
-    scored = B.score(fitted, valid, M.LEDGER_FEATURES, keep=("id", "fraud_flag")).withColumnRenamed(
-        "fraud_flag", "label")
-    assert staged[-1][1] == pytest.approx(average_precision(scored, by=[]).first()["average_precision"])
-
-
-def test_truncated_scores_at_full_length_equal_probabilities(matrix, fitted):
-    valid = matrix.where(F.col("split") == "valid")
-    full = {r["id"]: r["score"] for r in B.score(fitted, valid, M.LEDGER_FEATURES).collect()}
-    trunc = {r["id"]: r["score"] for r in B.truncated_scores(fitted, valid, M.LEDGER_FEATURES, 8).collect()}
-    assert trunc.keys() == full.keys()
-    assert all(trunc[k] == pytest.approx(full[k], abs=1e-9) for k in full)
-
-
-def test_a_long_fit_cut_short_equals_a_short_fit(matrix, fitted):
-    fit, valid = matrix.where(F.col("split") == "fit"), matrix.where(F.col("split") == "valid")
-    short = B.fit_booster(fit, M.LEDGER_FEATURES, B.preset("leafwise_seeded"), 42, 5, B.positive_weight(fit))
-    expected = {r["id"]: r["score"] for r in B.score(short, valid, M.LEDGER_FEATURES).collect()}
-    cut = {r["id"]: r["score"] for r in B.truncated_scores(fitted, valid, M.LEDGER_FEATURES, 5).collect()}
-    assert cut == {k: pytest.approx(v, abs=1e-9) for k, v in expected.items()}
-    assert sum(B.split_counts(fitted, M.LEDGER_FEATURES, matrix.sparkSession, 5).values()) == sum(
-        B.split_counts(short, M.LEDGER_FEATURES, matrix.sparkSession).values())
-
-
 def test_stop_point_uses_earliest_best_and_patience():
     values = [(1, 0.1), (2, 0.3), (3, 0.3), (4, 0.2), (5, 0.25), (6, 0.1)]
-    assert B._stop_point(values, 3, True, 100) == (2, 5)
-    assert B._stop_point(values[:3], 3, True, 100) == (2, None)
-    assert B._stop_point([(1, 0.5), (2, 0.4)], 5, False, 2) == (2, 2)
+    assert B.stop_point(values, 3, True, 100) == (2, 5)
+    assert B.stop_point(values[:3], 3, True, 100) == (2, None)
+    assert B.stop_point([(1, 0.5), (2, 0.4)], 5, False, 2) == (2, 2)
 
 
 def test_refit_rounds():
@@ -64,11 +22,6 @@ def test_refit_rounds():
     assert B.refit_rounds(0) == 1
 
 
-def test_split_counts_cover_every_feature(spark, fitted):
-    counts = B.split_counts(fitted, M.LEDGER_FEATURES, spark)
-    assert set(counts) == set(M.LEDGER_FEATURES) and sum(counts.values()) > 0
-
-
 def test_starter_pipeline_imputes_exact_medians_and_scores(spark, data_root):
     from walletguard.plans import pipeline as PL
     from walletguard.plans.model_jobs import STARTER_NUMERIC, starter_features
@@ -104,16 +57,3 @@ def test_saved_pipeline_scores_as_before(spark, data_root, tmp_path):
     assert scored.where("target is not null").count() == 3
     read = {f.split("/sf0.001/")[1] for f in scored.inputFiles() if "/sf0.001/" in f}
     assert all("train_transfers" not in f for f in read)
-
-
-def test_speculative_stopping_matches_sequential(spark, matrix):
-    fit, valid = matrix.where(F.col("split") == "fit"), matrix.where(F.col("split") == "valid")
-    family = B.preset("leafwise_seeded", patience=2, max_rounds=24)
-    weight = B.positive_weight(fit)
-    plain = B.early_stopping(fit, valid, M.LEDGER_FEATURES, family, 42, weight, first_chunk=3)
-    fast = B.early_stopping(fit, valid, M.LEDGER_FEATURES, family, 42, weight, first_chunk=3, speculate=True)
-    assert fast.best == plain.best
-    assert [r for r, _ in fast.rounds] == [r for r, _ in plain.rounds]
-    assert [v for _, v in fast.rounds] == pytest.approx([v for _, v in plain.rounds])
-    # No speculative job is left running once the result is returned.
-    assert not spark.sparkContext.statusTracker().getActiveJobsIds()

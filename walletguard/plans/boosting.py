@@ -1,40 +1,25 @@
-"""Class-weighted gradient-boosted trees on MLlib, with round-by-round validation.
-
-The recipes use several single-machine boosters; here each becomes a preset
-of MLlib's distributed `GBTClassifier` (leaf counts map to depths: 31, 63 and
-127 leaves to depth 5, 6 and 7; column share to a per-node feature subset).
-
-Early stopping by average precision needs the score of the model truncated
-to its first r trees, for every r.  MLlib exposes the fitted trees, so the
-fitted model is written to the shared checkpoint folder and its node table is
-read back for the output of each leaf.  Staged margins are running sums over
-the leaves that a row reaches (a window partitioned by row id), and AP per
-round is the grouped, distributed average precision.  Only the model itself, never data, reaches the driver.
+"""Booster families of the recipes, and their fits for a fixed number of rounds on MLlib.
+
+The families of leaf-wise boosters are stated by depth (31, 63 and 127 leaves as
+depth 5, 6 and 7).  Fits that stop early are in `walletguard.plans.resumable`.
 """
 
 from __future__ import annotations
 
-import logging
 import math
-import uuid
-from concurrent.futures import ThreadPoolExecutor, TimeoutError
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletguard.operators.scores import average_precision
-from walletguard.session import scratch_path
 from walletguard.sources import schema as S
 
 
-log = logging.getLogger("walletguard.boosting")
-
-
 @dataclass(frozen=True)
 class Preset:
     """Hyper-parameters of one booster family."""
@@ -128,124 +113,9 @@ def score(model: GBTClassificationModel, df: DataFrame, features: Sequence[str],
     return model.transform(frame).select(*keep, vector_to_array("probability")[1].alias(out))
 
 
-# --------------------------------------------------------------- tree nodes
-
-def tree_nodes(model: GBTClassificationModel, spark: SparkSession) -> tuple[list[dict[int, dict]], list[float]]:
-    """The fitted trees as node dictionaries, and the tree weights.
-
-    The model is written to a fresh folder under the shared checkpoint folder
-    and its node table read back; the size is that of the model.
-    """
-    path = scratch_path(spark, "booster")
-    model.write().save(path)
-    rows = spark.read.parquet(path + "/data").select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild", "nodeData.rightChild",
-        "nodeData.split.featureIndex", "nodeData.split.leftCategoriesOrThreshold").collect()
-    trees: list[dict[int, dict]] = [dict() for _ in range(model.getNumTrees)]
-    for r in rows:
-        trees[r["treeID"]][r["id"]] = {
-            "prediction": r["prediction"], "left": r["leftChild"], "right": r["rightChild"],
-            "feature": r["featureIndex"],
-            "threshold": (r["leftCategoriesOrThreshold"] or [None])[0],
-        }
-    return trees, list(model.treeWeights)
-
-
-def _root(nodes: dict[int, dict]) -> int:
-    children = {n["left"] for n in nodes.values()} | {n["right"] for n in nodes.values()}
-    roots = [i for i in nodes if i not in children]
-    return roots[0] if roots else min(nodes)
-
-
-def split_counts(model: GBTClassificationModel, features: Sequence[str], spark: SparkSession,
-                 rounds: int | None = None) -> dict[str, int]:
-    """Number of splits on each feature (0 for unused features) in the first `rounds` trees, or in all."""
-    trees, _ = tree_nodes(model, spark)
-    counts = {f: 0 for f in features}
-    for nodes in trees[:rounds]:
-        for n in nodes.values():
-            if n["left"] is not None and n["left"] >= 0:
-                counts[features[n["feature"]]] += 1
-    return counts
-
-
-# ---------------------------------------------------------- staged scoring
-
-def leaf_outputs(model: GBTClassificationModel, spark: SparkSession) -> list[list[float]]:
-    """The weighted output of each leaf of each tree, leaves in pre-order.
-
-    This is MLlib's numbering of `leafCol`; the size is that of the model, not of the data.
-    """
-    trees, weights = tree_nodes(model, spark)
-    outputs = []
-    for nodes, weight in zip(trees, weights):
-        stack, leaves = [_root(nodes)], []
-        while stack:
-            n = nodes[stack.pop()]
-            if n["left"] is None or n["left"] < 0:
-                leaves.append(float(weight) * float(n["prediction"]))
-            else:
-                stack += [n["right"], n["left"]]
-        outputs.append(leaves)
-    return outputs
-
-
-def leaf_values(model: GBTClassificationModel, spark: SparkSession) -> DataFrame:
-    """(tree, leaf, value): `leaf_outputs` as a table."""
-    rows = [(t, leaf, value) for t, leaves in enumerate(leaf_outputs(model, spark)) for leaf, value in enumerate(leaves)]
-    return spark.createDataFrame(rows, "tree int, leaf int, value double")
-
-
-def staged_margins(model: GBTClassificationModel, df: DataFrame, features: Sequence[str],
-                   keep: Sequence[str] = (S.ID, "label")) -> DataFrame:
-    """(keep..., round, margin): the model truncated to its first `round` trees, for every round.
-
-    MLlib reports the leaf each row reaches in every tree (`leafCol`); leaf
-    outputs come from the broadcast, model-sized leaf table, and margins are
-    running sums over the trees per row.  The probability is
-    sigmoid(2 · margin), monotone in the margin, so ranks and average
-    precision can use the margin directly.
-    """
-    keep = list(keep)
-    leaves = F.broadcast(leaf_values(model, df.sparkSession))
-    frame = VectorAssembler(inputCols=list(features), outputCol="features").transform(
-        df.select(*keep, *[F.col(c).cast("double").alias(c) for c in features]))
-    leafy = model.copy().setLeafCol("_leaves").setPredictionCol("_pred").setProbabilityCol(
-        "_prob").setRawPredictionCol("_raw").transform(frame)
-    exploded = leafy.select(*keep, F.posexplode(vector_to_array("_leaves")).alias("tree", "_leaf")).select(
-        *keep, "tree", F.col("_leaf").cast("int").alias("leaf"))
-    valued = exploded.join(leaves, ["tree", "leaf"], "inner")
-    running = Window.partitionBy(keep[0]).orderBy("tree").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return valued.select(*keep, (F.col("tree") + 1).cast("int").alias("round"),
-                         F.sum("value").over(running).alias("margin"))
-
-
-def staged_average_precision(model: GBTClassificationModel, valid: DataFrame, features: Sequence[str],
-                             label: str = S.LABEL) -> list[tuple[int, float | None]]:
-    """[(round, AP of the truncated model on `valid`)] for every round of `model`."""
-    rows = valid.select(S.ID, F.col(label).cast("int").alias("label"), *features)
-    margins = staged_margins(model, rows, features)
-    ap = average_precision(margins, by=["round"], score="margin").select("round", "average_precision")
-    return sorted((r["round"], r["average_precision"]) for r in ap.collect())
-
-
-def staged_log_loss(model: GBTClassificationModel, valid: DataFrame, features: Sequence[str],
-                    label: str = S.LABEL) -> list[tuple[int, float]]:
-    """[(round, validation log-loss)] from MLlib's evaluateEachIteration (unweighted)."""
-    frame = training_frame(valid, features, label, None)
-    losses = model.evaluateEachIteration(frame)
-    return [(i + 1, float(v)) for i, v in enumerate(losses)]
-
-
-@dataclass
-class StoppingResult:
-    rounds: list[tuple[int, float | None]]
-    best: int
-    model: GBTClassificationModel
-    metric: str
-
-
-def _stop_point(values: list[tuple[int, float | None]], patience: int, higher_better: bool,
+# --------------------------------------------------- stopping and refitting
+
+def stop_point(values: list[tuple[int, float | None]], patience: int, higher_better: bool,
                 max_rounds: int) -> tuple[int, int | None]:
     """(best round so far, round where patience ran out or None)."""
     best_r, best_v = None, None
@@ -258,63 +128,6 @@ def _stop_point(values: list[tuple[int, float | None]], patience: int, higher_be
     return best_r or 1, None
 
 
-def early_stopping(fit: DataFrame, valid: DataFrame, features: Sequence[str], family: Preset, seed: int,
-                   pos_weight: float | None, label: str = S.LABEL, first_chunk: int | None = None,
-                   speculate: bool = False) -> StoppingResult:
-    """Fit, score every round on `valid`, and stop `patience` rounds after the best.
-
-    Fits grow geometrically (patience + 100 rounds, then doubled) until the
-    patience runs out or the preset's maximum is reached; only rounds up to
-    the stopping point are reported.  Boosting is deterministic for a seed,
-    so a longer fit repeats the shorter one's first trees.  With `speculate`
-    the next, doubled fit already runs while the current one is judged, and
-    is cancelled (by its Spark job group) when it is not needed.
-    """
-    higher = family.stop_metric == "ap"
-    rounds = min(family.max_rounds, first_chunk or (family.patience + 100))
-    sc = fit.sparkSession.sparkContext
-    tag = uuid.uuid4().hex[:12]
-
-    def fit_rounds(n: int) -> GBTClassificationModel:
-        if speculate:
-            sc.setJobGroup(f"{tag}-{n}", f"boosting {family.name} for {n} rounds", True)
-        return fit_booster(fit, features, family, seed, n, pos_weight, label)
-
-    pool = ThreadPoolExecutor(max_workers=2) if speculate else None
-    futures = {}
-    try:
-        while True:
-            following = min(family.max_rounds, rounds * 2)
-            if speculate:
-                for n in (rounds, following):
-                    if n not in futures:
-                        futures[n] = pool.submit(fit_rounds, n)
-                model = futures[rounds].result()
-            else:
-                model = fit_rounds(rounds)
-            if higher:
-                values = staged_average_precision(model, valid, features, label)
-            else:
-                values = staged_log_loss(model, valid, features, label)
-            best, stop = _stop_point(values, family.patience, higher, family.max_rounds)
-            log.info("%s seed %d: %d rounds fitted, best so far %d, stopped at %s", family.name, seed, rounds, best,
-                     stop)
-            if stop is not None or rounds >= family.max_rounds:
-                last = stop if stop is not None else rounds
-                return StoppingResult([(r, v) for r, v in values if r <= last], best, model, family.stop_metric)
-            rounds = following
-    finally:
-        if pool is not None:
-            for n, fut in futures.items():
-                while not fut.done():
-                    sc.cancelJobGroup(f"{tag}-{n}")
-                    try:
-                        fut.exception(timeout=0.5)
-                    except TimeoutError:
-                        pass
-            pool.shutdown(wait=True)
-
-
 def refit_rounds(best: int, scale: float = 1.0, floor: int = 1) -> int:
     """Rounds of the final fit: floor(best · scale), at least `floor`."""
     return max(int(math.floor(best * scale + 1e-9)), floor)
@@ -326,21 +139,3 @@ def run_parallel(tasks: Sequence[Callable[[], object]], parallelism: int = 4) ->
         return [t() for t in tasks]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         return list(pool.map(lambda t: t(), tasks))
-
-
-def truncated_scores(model: GBTClassificationModel, df: DataFrame, features: Sequence[str], rounds: int,
-                     out: str = "score", keep: Sequence[str] = (S.ID,)) -> DataFrame:
-    """Probability of class 1 from the model truncated to its first `rounds` trees.
-
-    Each row gets the one row of the model's leaf outputs and adds up those of
-    the leaves that it reaches, without a shuffle; the probability is sigmoid(2 · margin).
-    """
-    keep, spark = list(keep), df.sparkSession
-    outputs = spark.createDataFrame([(leaf_outputs(model, spark)[:int(rounds)],)], "_outputs array<array<double>>")
-    frame = VectorAssembler(inputCols=list(features), outputCol="features").transform(
-        df.select(*keep, *[F.col(c).cast("double").alias(c) for c in features]))
-    leafy = model.copy().setLeafCol("_leaves").setPredictionCol("_pred").setProbabilityCol(
-        "_prob").setRawPredictionCol("_raw").transform(frame).crossJoin(F.broadcast(outputs))
-    reached = F.zip_with("_outputs", F.slice(vector_to_array("_leaves"), 1, int(rounds)), lambda values, leaf: F.get(values, leaf.cast("int")))
-    margin = F.aggregate(reached, F.lit(0.0), lambda total, value: total + value)
-    return leafy.select(*keep, (F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))).alias(out))

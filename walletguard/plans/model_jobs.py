@@ -2,9 +2,8 @@
 
 Every recipe follows the same leakage rule: statistics for validation rows
 come from earlier periods (or other folds) only.  Independent fits (seeds,
-families, folds) run side by side from driver threads; each is a
-distributed MLlib job over the cached, checkpointed feature matrix.
-Validation metrics are logged and returned with the scores.
+families, folds) run side by side from driver threads over one checkpointed
+feature matrix.  Validation metrics are logged and returned with the scores.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from walletguard.operators.splits import stratified_folds, stratified_holdout
 from walletguard.plans import boosting as B
 from walletguard.plans import matrices as M
 from walletguard.plans import pipeline as P
+from walletguard.plans import resumable as R
 from walletguard.plans.common import train_test
 from walletguard.session import materialise, scratch_path
 from walletguard.sources import schema as S
@@ -80,18 +80,17 @@ def fit_and_score_booster(spark: SparkSession, folder: str, seed: int = 42, roun
     train, test = train_test(spark, folder)
     m = _matrix(M.ledger_feature_matrix(train, test))
     fit, valid = m.where(F.col("split") == "fit"), m.where(F.col("split") == "valid")
-    model = B.fit_booster(fit, M.LEDGER_FEATURES, _family("leafwise_seeded", overrides), seed, rounds,
-                          B.positive_weight(fit))
-    return B.score(model, valid, M.LEDGER_FEATURES)
+    booster = R.Booster(fit, M.LEDGER_FEATURES, _family("leafwise_seeded", overrides), seed, B.positive_weight(fit))
+    return R.score(booster.grow(rounds), valid)
 
 
 def early_stopping_curve(spark: SparkSession, folder: str, seed: int = 42,
-                         overrides: dict | None = None) -> B.StoppingResult:
+                         overrides: dict | None = None) -> R.Stopped:
     train, test = train_test(spark, folder)
     m = _matrix(M.ledger_feature_matrix(train, test))
     fit, valid = m.where(F.col("split") == "fit"), m.where(F.col("split") == "valid")
-    return B.early_stopping(fit, valid, M.LEDGER_FEATURES, _family("leafwise_seeded", overrides), seed,
-                            B.positive_weight(fit), speculate=True)
+    return R.stop_early(R.Booster(fit, M.LEDGER_FEATURES, _family("leafwise_seeded", overrides), seed,
+                                  B.positive_weight(fit)), valid)
 
 
 def early_stopping_round(spark: SparkSession, folder: str, seed: int = 42, overrides: dict | None = None) -> DataFrame:
@@ -109,10 +108,10 @@ def refit_full_and_score(spark: SparkSession, folder: str, seed: int = 42, overr
     fit, valid = m.where(F.col("split") == "fit"), m.where(F.col("split") == "valid")
     family = _family("leafwise_seeded", overrides)
     weight = B.positive_weight(fit)
-    res = B.early_stopping(fit, valid, M.LEDGER_FEATURES, family, seed, weight, speculate=True)
+    res = R.stop_early(R.Booster(fit, M.LEDGER_FEATURES, family, seed, weight), valid)
     rounds = B.refit_rounds(res.best, REFIT_SCALE, 1)
-    model = B.fit_booster(m.where(F.col("split") == "refit"), M.LEDGER_FEATURES, family, seed, rounds, weight)
-    scored = B.score(model, m.where(F.col("split") == "test"), M.LEDGER_FEATURES, out=S.TARGET)
+    model = R.Booster(m.where(F.col("split") == "refit"), M.LEDGER_FEATURES, family, seed, weight).grow(rounds)
+    scored = R.score(model, m.where(F.col("split") == "test"), out=S.TARGET)
     return scored.withColumn("refit_rounds", F.lit(rounds).cast("int"))
 
 
@@ -138,11 +137,13 @@ def signal_families(overrides: dict | None = None) -> tuple[Family, Family]:
 
 
 def seed_ensemble(matrix: DataFrame, features: list[str], families=None, seeds=SEEDS,
-                  parallelism: int = 8) -> tuple[DataFrame, dict]:
+                  parallelism: int = 8, journal: str | None = None) -> tuple[DataFrame, dict]:
     """Per (family, seed): stop early on 'valid', refit on 'refit' with scaled rounds, score.
 
     Returns the long score table (model_family, seed, split, id, score) and
-    the validation AP and best round of every model.
+    the validation AP and best round of every model.  `journal` is a folder that
+    keeps every model's trees: a run that was stopped goes on from there when it is
+    started again on the same rows, and returns the same scores.
     """
     families = families or seed_families()
     fit, valid = matrix.where(F.col("split") == "fit"), matrix.where(F.col("split") == "valid")
@@ -151,12 +152,12 @@ def seed_ensemble(matrix: DataFrame, features: list[str], families=None, seeds=S
 
     def task(fam: Family, seed: int):
         def run():
-            res = B.early_stopping(fit, valid, features, fam.preset, seed, weight)
-            v = B.truncated_scores(res.model, valid, features, res.best, keep=(S.ID, S.LABEL))
+            kept = [f"{journal}/{fam.label}-{seed}-{part}" if journal else None for part in ("fit", "refit")]
+            res = R.stop_early(R.Booster(fit, features, fam.preset, seed, weight, journal=kept[0]), valid)
+            v = R.score(res.model, valid, keep=(S.ID, S.LABEL))
             ap = scored_average_precision(v)
             rounds = B.refit_rounds(res.best, REFIT_SCALE, fam.refit_floor)
-            final = B.fit_booster(refit, features, fam.preset, seed, rounds, weight)
-            t = B.score(final, test, features)
+            t = R.score(R.Booster(refit, features, fam.preset, seed, weight, journal=kept[1]).grow_to(rounds), test)
             long = (v.drop(S.LABEL).withColumn("split", F.lit("valid"))
                     .unionByName(t.withColumn("split", F.lit("test")))
                     .withColumns({"model_family": F.lit(fam.label), "seed": F.lit(seed).cast("int")}))
@@ -195,10 +196,11 @@ def _blend_valid_ap(scores: DataFrame, matrix: DataFrame) -> float | None:
 
 
 def seed_rank_recipe(spark: SparkSession, folder: str, out_path: str | None = None, seeds=SEEDS,
-                     overrides: dict | None = None) -> RecipeResult:
+                     overrides: dict | None = None, journal: str | None = None) -> RecipeResult:
+    """As `seed_rank_ensemble`, with the validation figures; `journal` as in `seed_ensemble`."""
     train, test = train_test(spark, folder)
     m = _matrix(M.ledger_feature_matrix(train, test))
-    scores, metrics = seed_ensemble(m, M.LEDGER_FEATURES, seed_families(overrides), seeds)
+    scores, metrics = seed_ensemble(m, M.LEDGER_FEATURES, seed_families(overrides), seeds, journal=journal)
     scores = materialise(scores)
     metrics["blend_valid_ap"] = _blend_valid_ap(scores, m)
     sub = _submit(spark, folder, _rank_blend_test(scores), out_path)
@@ -237,10 +239,10 @@ def _two_model_mean(spark: SparkSession, folder: str, matrix: DataFrame, feature
 
     def task(family: B.Preset):
         def run():
-            res = B.early_stopping(fit, valid, features, family, seed, weight, speculate=True)
-            v = B.truncated_scores(res.model, valid, features, res.best, keep=(S.ID, S.LABEL))
+            res = R.stop_early(R.Booster(fit, features, family, seed, weight), valid)
+            v = R.score(res.model, valid, keep=(S.ID, S.LABEL))
             rounds = B.refit_rounds(res.best, scale, 1)
-            t = B.score(B.fit_booster(refit, features, family, seed, rounds, weight), test, features)
+            t = R.score(R.Booster(refit, features, family, seed, weight).grow(rounds), test)
             return materialise(v), materialise(t), {"family": family.name, "best": res.best, "refit": rounds,
                                                      "valid_ap": scored_average_precision(v)}
         return run
@@ -276,18 +278,16 @@ def temporal_recipe(spark: SparkSession, folder: str, seed: int = 42, out_path:
     fit, valid = m.where(F.col("split") == "fit"), m.where(F.col("split") == "valid")
     family = _family("leafwise_regularised", overrides)
     weight = B.positive_weight(fit)
-    # Rounds are fitted from the start each time, so the first fit is long enough for most seeds to stop in it.
-    res = B.early_stopping(fit, valid, M.TEMPORAL_FEATURES, family, seed, weight, first_chunk=3 * family.patience)
-    v = B.truncated_scores(res.model, valid, M.TEMPORAL_FEATURES, res.best, keep=(S.ID, S.LABEL))
-    model = B.fit_booster(m.where(F.col("split") == "refit"), M.TEMPORAL_FEATURES, family, seed,
-                          B.refit_rounds(res.best), weight)
-    importances = B.split_counts(model, M.TEMPORAL_FEATURES, spark)
+    res = R.stop_early(R.Booster(fit, M.TEMPORAL_FEATURES, family, seed, weight), valid)
+    v = R.score(res.model, valid, keep=(S.ID, S.LABEL))
+    model = R.Booster(m.where(F.col("split") == "refit"), M.TEMPORAL_FEATURES, family, seed, weight).grow(res.best)
+    importances = model.split_counts()
     metrics = {"best": res.best, "valid_ap": scored_average_precision(v), "importances": importances}
     log.info("temporal recipe: best %d, validation AP %s", res.best, metrics["valid_ap"])
     imp = spark.createDataFrame([(f, float(c)) for f, c in sorted(importances.items())],
                                 "feature string, importance double")
     imp.write.mode("overwrite").parquet(scratch_path(spark, "importances"))
-    scored = clip_scores(B.score(model, m.where(F.col("split") == "test"), M.TEMPORAL_FEATURES, out=S.TARGET))
+    scored = materialise(clip_scores(R.score(model, m.where(F.col("split") == "test"), out=S.TARGET)))
     return RecipeResult(_submit(spark, folder, scored, out_path), metrics)
 
 
@@ -336,11 +336,10 @@ def cross_validate(matrix: DataFrame, k: int = 5, seed: int = 42, parallelism: i
         def run():
             inside, held = train.where(F.col("fold") != fold), train.where(F.col("fold") == fold)
             weight = B.positive_weight(inside)
-            res = B.early_stopping(inside, held, OOF_FEATURES, family, seed, weight)
-            model = res.model
-            oof = materialise(B.truncated_scores(model, held, OOF_FEATURES, res.best, keep=(S.ID, "fold", S.LABEL)))
-            tst = materialise(B.truncated_scores(model, test, OOF_FEATURES, res.best))
-            counts = B.split_counts(model, OOF_FEATURES, matrix.sparkSession)
+            res = R.stop_early(R.Booster(inside, OOF_FEATURES, family, seed, weight), held)
+            oof = materialise(R.score(res.model, held, keep=(S.ID, "fold", S.LABEL)))
+            tst = materialise(R.score(res.model, test))
+            counts = res.model.split_counts()
             return oof, tst, {"fold": fold, "best": res.best, "ap": scored_average_precision(oof)}, counts
         return run
 
@@ -454,10 +453,9 @@ def wide_recipe(spark: SparkSession, folder: str, seed: int = 42, out_path: str
     fit, hold = labelled.where(~F.col("holdout")), labelled.where(F.col("holdout"))
     family = _family("leafwise_wide", overrides)
     weight = B.positive_weight(fit)
-    res = B.early_stopping(fit, hold, M.WIDE_FEATURES, family, seed, weight, speculate=True)
-    hold_ap = scored_average_precision(B.truncated_scores(res.model, hold, M.WIDE_FEATURES, res.best, keep=(S.ID, S.LABEL)))
-    scored = clip_scores(B.truncated_scores(res.model, wide.where(F.col("split") == "test"), M.WIDE_FEATURES,
-                                            res.best, out=S.TARGET))
+    res = R.stop_early(R.Booster(fit, M.WIDE_FEATURES, family, seed, weight), hold)
+    hold_ap = scored_average_precision(R.score(res.model, hold, keep=(S.ID, S.LABEL)))
+    scored = materialise(clip_scores(R.score(res.model, wide.where(F.col("split") == "test"), out=S.TARGET)))
     log.info("wide recipe: best %d, holdout AP %s", res.best, hold_ap)
     return RecipeResult(_submit(spark, folder, scored, out_path), {"best": res.best, "holdout_ap": hold_ap,
                                                                   "stage": stage})
