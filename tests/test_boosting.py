@@ -57,3 +57,10 @@ def test_saved_pipeline_scores_as_before(spark, data_root, tmp_path):
     assert scored.where("target is not null").count() == 3
     read = {f.split("/sf0.001/")[1] for f in scored.inputFiles() if "/sf0.001/" in f}
     assert all("train_transfers" not in f for f in read)
+
+
+def test_rows_for_training_are_spread_over_enough_partitions(spark, monkeypatch):
+    monkeypatch.setattr(B, "ROWS_PER_PARTITION", 100)
+    for rows, before, after in ((250, 1, 3), (250, 8, 3), (20, 1, 1)):
+        sized = B.sized_for_training(spark.range(0, rows, 1, before))
+        assert (sized.rdd.getNumPartitions(), sized.count()) == (after, rows)
