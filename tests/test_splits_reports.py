@@ -175,3 +175,14 @@ def test_seeded_sample_is_the_start_of_the_seeded_order(spark):
         want = {r.id for r in order.where(F.col("pos") < n).collect()}
         assert {r.id for r in seeded_sample(df, ["label"], "id", 5, n).collect()} == want
     assert seeded_positions(df, ["label"], "id", 5, "pos", buckets=1).exceptAll(order).count() == 0
+
+
+def test_sample_leaves_rows_of_a_class_where_they_are_read(spark, capsys):
+    df = spark.range(100).selectExpr("cast(id as string) id", "int(id % 2) fraud_flag")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")    # no table counts as small
+    try:
+        SP.sample_per_class(df, 5).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin [fraud_flag" in capsys.readouterr().out
