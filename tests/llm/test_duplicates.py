@@ -53,6 +53,13 @@ def test_exact_copies_with_repeated_rows_and_clashing_columns(spark):
     assert sorted(r.text for r in kept.collect()) == ["a", "b", "c"]
 
 
+def test_exact_copies_need_one_python_worker_a_task(spark, capsys):
+    docs = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "doc_id long, text string")
+    exact_dedup.keep_last_copy(docs).explain()
+    # The rows that are unique for certain, and those that may be repeated.
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 2
+
+
 def test_fingerprint_groups(spark):
     rows = made_up_documents()
     got = {r.doc_id: r for r in simhash.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
