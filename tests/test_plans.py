@@ -7,8 +7,10 @@ import pytest
 
 from walletguard.operators import ordering
 from walletguard.plans import feature_jobs as FJ
+from walletguard.plans import matrices as M
 from walletguard.plans import report_jobs as RJ
 from walletguard.plans import score_jobs as SJ
+from walletguard.plans.common import train_test
 
 
 def plan(df) -> str:
@@ -64,3 +66,20 @@ def test_rows_do_not_meet_by_class_or_model_alone(spark, folder, job, monkeypatc
         spark.conf.set(setting, limit)
     keys = [set(re.findall(r"(\w+)#", j)) for j in joins]
     assert keys and not [k for k in keys if k <= {"fraud_flag", "split", "model_family", "model_run"}]
+
+
+def join_keys(spark, df_of) -> list[set[str]]:
+    """Key columns of each shuffled join when no table counts as small."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    limit = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        joins = re.findall(r"SortMergeJoin \[(.*?)\], \[", plan(df_of()))
+    finally:
+        spark.conf.set(setting, limit)
+    return [set(re.findall(r"(\w+)#", j)) for j in joins]
+
+
+def test_rows_do_not_meet_by_period(spark, folder):
+    keys = join_keys(spark, lambda: M.wide_feature_tables(*train_test(spark, folder)))
+    assert keys and {"period"} not in keys
