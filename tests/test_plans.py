@@ -83,3 +83,9 @@ def join_keys(spark, df_of) -> list[set[str]]:
 def test_rows_do_not_meet_by_period(spark, folder):
     keys = join_keys(spark, lambda: M.wide_feature_tables(*train_test(spark, folder)))
     assert keys and {"period"} not in keys
+
+
+def test_rows_do_not_meet_by_operation(spark, folder):
+    keys = join_keys(spark, lambda: M.ledger_feature_matrix(*train_test(spark, folder)))
+    # Per key one join puts the statistics of both sources side by side; the rows are joined by account only.
+    assert sorted(map(sorted, keys)) == 2 * [["destination_account"]] + [["operation"]] + 2 * [["origin_account"]]
