@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,3 +76,39 @@ def test_no_training_documents_and_no_documents(spark):
     got = {r.doc_id: r for r in byte_model.score_documents(docs, F.lit(True)).collect()}
     assert got[1].score == pytest.approx(-3 * math.log10(256)) and got[None].n_tokens == 1 and got[1].base_score == 0
     assert byte_model.score_documents(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_words_are_forgotten_while_a_block_is_counted(monkeypatch):
+    texts = [f"same w{i} w{i}" for i in range(50)]
+    monkeypatch.setattr(byte_model, "SLICE_BYTES", 40)
+    held = []
+    monkeypatch.setattr(byte_model, "MOST_WORDS", 8)
+    monkeypatch.setattr(byte_model, "Counter", lambda: held.append(Watched()) or held[-1])
+    batch = pa.record_batch({"text": texts, "held_out": [i % 5 == 1 for i in range(50)]})
+    counts = {}
+    for out in byte_model.count_block((pa.scalar(3),), iter([batch])):
+        counts |= dict(zip(out["key"].to_pylist(), out["n"].to_pylist(), strict=True))
+    assert held[0].most < 20
+    assert counts[byte_model.word_key(b"same")] == counts[byte_model.word_key(b"")] == 40
+    assert (counts[byte_model.word_key(b"w1")], counts[byte_model.word_key(b"w2")]) == (0, 2)
+
+
+class Watched(Counter):
+    """Remembers how many words it held at most."""
+
+    most = 0
+
+    def clear(self):
+        self.most = max(self.most, len(self))
+        super().clear()
+
+
+def test_texts_reach_python_in_small_batches(spark, monkeypatch):
+    monkeypatch.setattr(byte_model, "SENT_BYTES", 300)
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    seen, before, staged = [], spark.conf.get(name), byte_model.staged
+    monkeypatch.setattr(byte_model, "staged", lambda df, to: seen.append((to, spark.conf.get(name))) or staged(df, to))
+    docs = spark.createDataFrame([(i, "x" * 100) for i in range(20)], "doc_id long, text string")
+    assert byte_model.score_documents(docs, F.col("doc_id") % 5 == 0).count() == 20
+    at = dict(seen)
+    assert (at["asked-nodes"], at["text-scores"]) == ("3", "1000") and at["node-counts"] == before == spark.conf.get(name)
